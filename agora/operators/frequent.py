@@ -1,0 +1,75 @@
+"""Heavy hitters in one pass: mergeable Misra-Gries summaries per partition."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _summarize(column: str, k: int):
+    """Per-partition Misra-Gries summary with at most ``k`` counters.
+
+    Each Arrow batch is counted with ``value_counts`` and merged into the
+    running summary; when more than ``k`` counters remain, the (k+1)-th
+    largest count is subtracted from all and non-positive ones are dropped.
+    Every estimate undercounts by at most (rows seen) / (k + 1).
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        seen = 0
+        for pdf in batches:
+            values = pdf[column].dropna()
+            seen += len(values)
+            merged = counters.add(values.value_counts(), fill_value=0)
+            if len(merged) > k:
+                cut = merged.nlargest(k + 1).iloc[-1]
+                merged = merged[merged > cut] - cut
+            counters = merged.astype("int64")
+        keys = [None, *counters.index.tolist()]
+        yield pd.DataFrame(
+            {
+                column: keys,
+                "estimate": [0, *counters.tolist()],
+                "seen": [seen] + [0] * len(counters),
+            }
+        )
+
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Values of ``column`` on at least ``support`` of the non-null rows, with estimated counts.
+
+    One pass over the data: every partition keeps a Misra-Gries summary of
+    ``ceil(1/error)`` counters (bounded memory however skewed the values),
+    and the summaries are summed per value.  Guarantees, with N the number
+    of non-null rows: every value with count ≥ support·N is reported, none
+    with count < (support − error)·N is, and each estimate lies between the
+    true count − error·N and the true count.
+    """
+    if not 0 < error < support <= 1:
+        raise ValueError("need 0 < error < support <= 1")
+    k = math.ceil(1 / error)
+    key_type = df.schema[column].dataType
+    schema = T.StructType(
+        [
+            T.StructField(column, key_type, True),
+            T.StructField("estimate", T.LongType(), False),
+            T.StructField("seen", T.LongType(), False),
+        ]
+    )
+    summaries = df.select(column).mapInPandas(_summarize(column, k), schema)
+    n_rows = summaries.agg(F.sum("seen")).scalar()
+    threshold = n_rows.cast("double") * F.lit(support - error)
+    return (
+        summaries.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.sum("estimate").alias("estimate"))
+        .where(F.col("estimate") >= threshold)
+    )
