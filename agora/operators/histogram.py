@@ -44,22 +44,34 @@ def histogram(
         F.col("v").isNotNull() & (F.col("w") > 0)
     )
     stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
-    equal = lo == hi
-    lo2 = F.when(equal, lo * 2 - 1).otherwise(lo * 2)
-    hi2 = F.when(equal, hi * 2 + 1).otherwise(hi * 2)
+    equal = F.col("lo") == F.col("hi")
+    # One scalar subquery with the doubled range; it is referenced once per
+    # branch through a column so Spark evaluates it once instead of inlining
+    # it into every expression.
+    doubled = stats.select(
+        F.struct(
+            F.when(equal, F.col("lo") * 2 - 1).otherwise(F.col("lo") * 2).alias("lo2"),
+            F.when(equal, F.col("hi") * 2 + 1).otherwise(F.col("hi") * 2).alias("hi2"),
+        )
+    ).scalar()
+    lo2, hi2 = F.col("__range.lo2"), F.col("__range.hi2")
 
     offset = (F.col("v") * 2 - lo2) * F.lit(bins)
     bin_of = F.least(int_div(offset, hi2 - lo2), F.lit(bins - 1)).cast("int")
-    counts = vals.select(bin_of.alias("bin"), "w").groupBy("bin").agg(F.sum("w").alias("cnt"))
+    counts = (
+        vals.withColumn("__range", doubled)
+        .select(bin_of.alias("bin"), "w")
+        .groupBy("bin")
+        .agg(F.sum("w").alias("cnt"))
+    )
 
     lo_d = lo2.cast("double") / F.lit(2.0 * unit)
     hi_d = hi2.cast("double") / F.lit(2.0 * unit)
     step = (hi_d - lo_d) / F.lit(float(bins))
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"), doubled.alias("__range"))
     return (
-        all_bins.join(counts, "bin", "left")
-        .where(lo.isNotNull())
+        all_bins.where(F.col("__range.lo2").isNotNull())
+        .join(counts, "bin", "left")
         .select(
             F.col("bin"),
             (F.col("bin").cast("double") * step + lo_d).alias("lower"),

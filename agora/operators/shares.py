@@ -24,7 +24,10 @@ def share_of_total(
     100; a zero total gives null.
     """
     total = df.agg(F.sum(F.col(value)).alias("__total")).scalar()
-    return df.withColumn(out, ratio_half_up(F.col(value) * F.lit(100), total, scale, precision))
+    with_total = df.withColumn("__total", total)
+    return with_total.withColumn(
+        out, ratio_half_up(F.col(value) * F.lit(100), F.col("__total"), scale, precision)
+    ).drop("__total")
 
 
 def decimal_share(value: Column, total: Column, scale: int, precision: int) -> Column:

@@ -186,17 +186,19 @@ def delivery_delay_histogram(t: Tables, bins: int = 20) -> DataFrame:
 def category_gmv_share(t: Tables, n: int = 10, min_label_pct: float = 3) -> DataFrame:
     """Each pie row with its percent of the total and a label for slices ≥ ``min_label_pct``."""
     pie = pie_gmv_by_category(t, n)
-    total = pie.agg(F.sum("gmv").alias("total")).scalar()
+    total = F.col("__total")
     num = (F.col("gmv") * F.lit(100)).cast("decimal(38,0)") * F.lit(100)
     den = (total * F.lit(100)).cast("decimal(38,0)")
     pct = ratio_half_up(num, den, 1, 4)
     show = (F.col("gmv") * F.lit(100)) >= (total * F.lit(min_label_pct))
     return (
-        pie.withColumn("pct", pct)
+        pie.withColumn("__total", pie.agg(F.sum("gmv")).scalar())
+        .withColumn("pct", pct)
         .withColumn(
             "pct_label",
             F.when(show & F.col("pct").isNotNull(), F.concat(F.col("pct").cast("string"), F.lit("%"))).otherwise(
                 F.lit("")
             ),
         )
+        .drop("__total")
     )
