@@ -14,8 +14,10 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agora.jobs import clean, export, seed
 from agora.model import Tables
 from agora.plans import breakdowns, charts, delivery, geo, quality, reports, sketches
+from agora.sources.storage import scratch_path
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -30,6 +32,28 @@ def on_folder(fn: Callable[..., DataFrame]) -> Query:
     return query
 
 
+def writing_to_scratch(fn: Callable[..., DataFrame], purpose: str) -> Query:
+    """Wrap ``fn(tables, dest)`` as ``query(spark, folder)`` writing under the shared folder.
+
+    The destination is a fresh path under ``spark.checkpoint.dir``, which the
+    cluster names for data every executor can reach.
+    """
+
+    @wraps(fn)
+    def query(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(Tables.parquet(spark, folder), scratch_path(spark, purpose))
+
+    return query
+
+
+def seeded_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """100 synthetic delivered orders timed around a fixed reference time, seed 0."""
+    return seed.seed_orders(Tables.parquet(spark, folder), n=100, as_of=SEED_AS_OF, seed=0)
+
+
+# Reference time of the demonstration orders made by ``seeded_orders``.
+SEED_AS_OF = "2019-09-01 12:00:00"
+
 # Business reports and exploration.
 monthly_revenue = on_folder(reports.monthly_revenue)
 top_categories = on_folder(reports.top_categories)
@@ -97,3 +121,11 @@ validation_summary = on_folder(quality.validation_summary)
 column_null_profile = on_folder(quality.column_null_profile)
 untranslated_categories = on_folder(quality.untranslated_categories)
 payment_reconciliation = on_folder(quality.payment_reconciliation)
+
+# Jobs that write their results and return what was written.
+csv_export = writing_to_scratch(export.monthly_revenue_csv, "csv_export")
+report_exports = writing_to_scratch(export.export_reports, "report_exports")
+report_bundle = writing_to_scratch(export.export_bundle, "report_bundle")
+partitioned_order_lines_export = writing_to_scratch(export.export_order_lines_by_month, "order_lines_by_month")
+clean_fact_tables = writing_to_scratch(clean.clean_fact_tables, "clean_fact_tables")
+seed_orders = seeded_orders

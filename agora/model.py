@@ -126,9 +126,9 @@ LOAD_ORDER: tuple[str, ...] = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` with its fixed schema (no inference)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, suffix: str = ".parquet") -> DataFrame:
+    """Read ``{folder}/{name}{suffix}`` with its fixed schema (no inference)."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}{suffix}")
 
 
 @dataclass
@@ -148,6 +148,11 @@ class Tables:
     def parquet(cls, spark: SparkSession, folder: str) -> Tables:
         return cls(spark, loader=lambda name: read_table(spark, folder, name))
 
+    @classmethod
+    def folder(cls, spark: SparkSession, root: str) -> Tables:
+        """Tables stored as Parquet folders ``{root}/{name}`` (the layout the jobs write)."""
+        return cls(spark, loader=lambda name: read_table(spark, root, name, suffix=""))
+
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
         return cls(spark, frames=dict(frames))

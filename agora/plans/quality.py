@@ -142,3 +142,44 @@ def payment_reconciliation(t: Tables) -> DataFrame:
         .withColumn("diff", (F.col("paid") - F.col("gross")).cast(MONEY))
     )
     return joined.where(F.abs(F.col("diff")) > F.lit(0.01).cast("decimal(3,2)")).orderBy("order_id")
+
+
+def bad_row_counts(t: Tables, name: str) -> DataFrame:
+    """One row for table ``name``: its rows, and rows breaking a key rule.
+
+    A row is bad when a primary-key part is null, its key is shared with
+    another row, or a non-null foreign key has no parent.  Rows are first
+    combined per distinct key tuple, so repeated keys are counted map-side
+    and each rule is checked once per tuple rather than once per row.
+    """
+    df = t.table(name)
+    keys = PRIMARY_KEYS.get(name, ())
+    fks = [fk for fk in FOREIGN_KEYS if fk.child == name]
+    cols = list(dict.fromkeys([*keys, *[fk.column for fk in fks]]))
+    if not cols:
+        return df.agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+            F.lit(0).cast("bigint").alias("n_bad_rows"),
+        )
+    g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    bad = F.lit(False)
+    if keys:
+        per_key = g.groupBy(*keys).agg(F.sum("__n").alias("__key_rows"))
+        per_key = per_key.select(*[F.col(k).alias(f"__pk_{k}") for k in keys], "__key_rows")
+        g = g.join(per_key, [g[k].eqNullSafe(per_key[f"__pk_{k}"]) for k in keys], "left")
+        bad = bad | reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]) | (F.col("__key_rows") > 1)
+    for i, fk in enumerate(fks):
+        parent = (
+            t.table(fk.parent)
+            .select(F.col(fk.parent_column).alias(f"__parent_{i}"))
+            .distinct()
+            .withColumn(f"__found_{i}", F.lit(True))
+        )
+        g = g.join(parent, g[fk.column] == parent[f"__parent_{i}"], "left")
+        bad = bad | (F.col(fk.column).isNotNull() & F.col(f"__found_{i}").isNull())
+    return g.agg(
+        F.lit(name).alias("table_name"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(bad, F.col("__n"))), F.lit(0)).cast("bigint").alias("n_bad_rows"),
+    )
