@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from agora.functions.measures import duration_micros
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock_instant(ts: Column) -> Column:
@@ -17,13 +19,13 @@ def wall_clock_instant(ts: Column) -> Column:
     Watermarks need a zoned TIMESTAMP; mapping through UTC keeps day
     boundaries equal to the stored wall-clock days whatever the session zone.
     """
-    return F.timestamp_micros(duration_micros(_EPOCH, ts).cast("bigint"))
+    return F.timestamp_micros(duration_micros(_epoch(), ts).cast("bigint"))
 
 
 def instant_wall_clock(ts: Column) -> Column:
     """Inverse of :func:`wall_clock_instant`."""
     seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-    return _EPOCH + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def daily_order_counts(orders: DataFrame, lateness: str = "2 days") -> DataFrame:
