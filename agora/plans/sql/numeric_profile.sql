@@ -1,0 +1,13 @@
+-- Minimum, exact interpolated median and maximum of the basket columns.
+WITH i AS (SELECT order_id, count(*) AS n_items, sum(price) AS items_value FROM order_items GROUP BY 1),
+     p AS (SELECT order_id, sum(payment_value) AS pay_total FROM order_payments GROUP BY 1),
+     b AS (
+       SELECT CAST(i.n_items AS DOUBLE) AS n_items, CAST(i.items_value AS DOUBLE) AS items_value, CAST(p.pay_total AS DOUBLE) AS pay_total
+       FROM order_headers o JOIN i ON i.order_id = o.order_id JOIN p ON p.order_id = o.order_id
+       WHERE o.order_status IN ('invoiced', 'shipped', 'delivered', 'processing', 'approved')
+     )
+SELECT 'n_items' AS column_name, min(n_items) AS min, quantile_cont(n_items, 0.5) AS median, max(n_items) AS max FROM b
+UNION ALL
+SELECT 'items_value', min(items_value), quantile_cont(items_value, 0.5), max(items_value) FROM b
+UNION ALL
+SELECT 'pay_total', min(pay_total), quantile_cont(pay_total, 0.5), max(pay_total) FROM b

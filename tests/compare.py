@@ -33,7 +33,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return float(f"{v:.10g}")
     if isinstance(v, Decimal):
         return Decimal(v)
     if isinstance(v, dt.datetime):
