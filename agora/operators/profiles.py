@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agora.operators.quantiles import exact_quantile
+
 # Relative rank error 1/APPROX_ACCURACY of percentile_approx.
 APPROX_ACCURACY = 10_000
 
@@ -35,26 +37,37 @@ def numeric_profile(
     """Minimum, median and maximum of each numeric column, as doubles.
 
     Columns are picked by type unless given.  The exact median interpolates
-    linearly between the two middle values (``percentile``); it keeps a
-    value→count map per column, so its memory grows with the number of
-    distinct values.  With ``approx=True`` the median comes from
+    linearly between the two middle values and is found by distributed
+    selection (:func:`~agora.operators.quantiles.exact_quantile`): a few
+    aggregation rounds into a bounded number of buckets, so no task or the
+    driver ever holds a column's values.  The numeric columns are persisted
+    for those rounds.  With ``approx=True`` the median comes from
     ``percentile_approx`` (a fixed-size mergeable sketch with relative rank
-    error ``1/accuracy``), meant for very large inputs.  One aggregate pass
-    computes every column.  A column with no values gives nulls.
+    error ``1/accuracy``) in a single lazy aggregate.  A column with no
+    values gives nulls.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        median = (
-            F.percentile_approx(x, 0.5, accuracy) if approx else F.percentile(x, F.lit(0.5))
-        )
-        aggs += [
-            F.min(x).alias(f"{c}__min"),
-            median.cast("double").alias(f"{c}__median"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    return _stack(df.agg(*aggs), cols, ["min", "median", "max"])
+    if approx:
+        aggs = []
+        for c in cols:
+            x = F.col(c).cast("double")
+            aggs += [
+                F.min(x).alias(f"{c}__min"),
+                F.percentile_approx(x, 0.5, accuracy).cast("double").alias(f"{c}__median"),
+                F.max(x).alias(f"{c}__max"),
+            ]
+        return _stack(df.agg(*aggs), cols, ["min", "median", "max"])
+
+    data = df.select(*cols).persist()
+    try:
+        bounds = data.agg(
+            *[F.min(F.col(c).cast("double")).alias(f"{c}__min") for c in cols],
+            *[F.max(F.col(c).cast("double")).alias(f"{c}__max") for c in cols],
+        ).first()
+        rows = [(c, bounds[f"{c}__min"], exact_quantile(data, c, 0.5), bounds[f"{c}__max"]) for c in cols]
+    finally:
+        data.unpersist()
+    return df.sparkSession.createDataFrame(rows, "column_name string, min double, median double, max double")
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:

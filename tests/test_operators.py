@@ -159,3 +159,14 @@ def test_numeric_profile_matches_numpy(spark):
     approx = {r["column_name"]: r["median"] for r in numeric_profile(df, approx=True).collect()}
     ranks = sorted(b)
     assert abs(ranks.index(approx["b"]) - 150) <= 1
+
+
+def test_exact_quantile_refines_over_many_distinct_values(spark):
+    from agora.operators.quantiles import exact_quantile
+
+    rng = np.random.default_rng(8)
+    values = rng.normal(0, 1000, 20000).round(3).tolist() + [12.5] * 10000  # a hot value on a third of rows
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(8)
+    for p in (0.5, 0.1, 0.999):
+        assert abs(exact_quantile(df, "x", p) - float(np.quantile(values, p))) < 1e-9
+    assert exact_quantile(spark.createDataFrame([(None,)], "x double"), "x") is None
