@@ -61,10 +61,15 @@ def numeric_profile(
     data = df.select(*cols).persist()
     try:
         bounds = data.agg(
+            *[F.count(F.col(c)).alias(f"{c}__n") for c in cols],
             *[F.min(F.col(c).cast("double")).alias(f"{c}__min") for c in cols],
             *[F.max(F.col(c).cast("double")).alias(f"{c}__max") for c in cols],
         ).first()
-        rows = [(c, bounds[f"{c}__min"], exact_quantile(data, c, 0.5), bounds[f"{c}__max"]) for c in cols]
+        rows = []
+        for c in cols:
+            lo, hi = bounds[f"{c}__min"], bounds[f"{c}__max"]
+            median = exact_quantile(data, c, 0.5, (bounds[f"{c}__n"], lo, hi))
+            rows.append((c, lo, median, hi))
     finally:
         data.unpersist()
     return df.sparkSession.createDataFrame(rows, "column_name string, min double, median double, max double")

@@ -14,27 +14,30 @@ FINISH_AT = 4096
 MAX_ROUNDS = 64
 
 
-def _value_at(vals: DataFrame, rank: int, lo: float, hi: float, offset: int) -> float:
-    """The value of 0-based ``rank`` among ``vals``, knowing it lies in [lo, hi].
+def _values_at(vals: DataFrame, ranks: list[int], lo: float, hi: float, count: int) -> list[float]:
+    """The values of the 0-based ``ranks`` (close together) among ``vals``.
 
-    ``offset`` is the number of values below ``lo``.  Each round counts the
-    values of the current range per equal-width bucket (a partial and a
-    final aggregate into at most BUCKETS rows), keeps the bucket holding the
-    rank and narrows the range to that bucket's smallest and largest value.
-    When the range holds at most FINISH_AT distinct values they are brought
-    to the driver with their counts and walked in order.
+    The search range [lo, hi] holds ``count`` values and starts with no
+    values below it.  Each round counts the range's values per equal-width
+    bucket (a partial and a final aggregate into at most BUCKETS rows) and
+    narrows the range to the buckets holding the ranks.  Once the range
+    holds at most FINISH_AT values, or a single value, its values are
+    brought to the driver with their counts and walked in order.
     """
     v = F.col("v")
+    offset = 0
     for _ in range(MAX_ROUNDS):
         in_range = vals.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
-        distinct = in_range.select("v").distinct().limit(FINISH_AT + 1).count()
-        if distinct <= FINISH_AT:
-            seen = offset
+        if lo == hi:
+            return [lo for _ in ranks]
+        if count <= FINISH_AT:
+            found, seen = {}, offset
             for row in in_range.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect():
+                for r in ranks:
+                    if seen <= r < seen + row["c"]:
+                        found[r] = row["v"]
                 seen += row["c"]
-                if rank < seen:
-                    return row["v"]
-            raise ValueError("rank outside the range")
+            return [found[r] for r in ranks]
         width = (hi - lo) / BUCKETS
         bucket = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(BUCKETS - 1))
         stats = (
@@ -43,35 +46,44 @@ def _value_at(vals: DataFrame, rank: int, lo: float, hi: float, offset: int) ->
             .orderBy("b")
             .collect()
         )
-        seen = offset
+        seen, chosen, new_offset = offset, [], None
         for row in stats:
-            if rank < seen + row["c"]:
-                lo, hi, offset = row["lo"], row["hi"], seen
-                break
+            if any(seen <= r < seen + row["c"] for r in ranks):
+                if new_offset is None:
+                    new_offset = seen
+                chosen.append(row)
             seen += row["c"]
-        else:
-            raise ValueError("rank outside the range")
+        lo, hi = chosen[0]["lo"], chosen[-1]["hi"]
+        count = sum(row["c"] for row in stats if lo <= row["lo"] and row["hi"] <= hi)
+        offset = new_offset
     raise RuntimeError("quantile search did not converge")
 
 
-def exact_quantile(df: DataFrame, column: str, p: float = 0.5) -> float | None:
+def exact_quantile(
+    df: DataFrame,
+    column: str,
+    p: float = 0.5,
+    bounds: tuple[int, float, float] | None = None,
+) -> float | None:
     """The ``p`` quantile of ``column`` with linear interpolation, computed exactly.
 
     Matches ``percentile`` (position ``(n - 1)·p`` between the two nearest
     ranks) but never holds more than a bounded list of buckets or values in
     one task or on the driver, so it suits columns with any number of
-    distinct values and a value repeated on a large share of rows.  Returns
-    None for a column without values.
+    distinct values and a value repeated on a large share of rows.
+    ``bounds`` = (count, min, max) of the non-null values, when already
+    known.  Returns None for a column without values.
     """
     vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    row = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n, lo, hi = row["n"], row["lo"], row["hi"]
+    if bounds is None:
+        row = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+        bounds = (row["n"], row["lo"], row["hi"])
+    n, lo, hi = bounds
     if not n:
         return None
     position = (n - 1) * p
     below, above = math.floor(position), math.ceil(position)
-    low_value = _value_at(vals, below, lo, hi, 0)
+    low_value, high_value = _values_at(vals, [below, above], lo, hi, n)
     if above == below:
         return low_value
-    high_value = _value_at(vals, above, lo, hi, 0)
     return (above - position) * low_value + (position - below) * high_value

@@ -88,15 +88,18 @@ def fold_to_top_n(
     value: str,
     n: int,
     other: str = OTHER,
+    top: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the ``n`` labels with the highest overall total; rename the rest ``other``.
 
     A null label never makes the top and always folds.  Rows are summed
     again per ``by`` and new label; an all-null sum becomes 0.  Totals are
-    preserved.  The top list has at most ``n`` rows, so it is broadcast.
+    preserved.  ``top`` may pass the result of :func:`top_labels` when the
+    caller needs it too.  The top list has at most ``n`` rows, so it is
+    broadcast.
     """
     vtype = df.schema[value].dataType
-    top = top_labels(df, label, value, n).select(F.col(label).alias("__top_label"))
+    top = (top if top is not None else top_labels(df, label, value, n)).select(F.col(label).alias("__top_label"))
     folded = df.join(F.broadcast(top), df[label] == top["__top_label"], "left").withColumn(
         "__folded", F.when(F.col("__top_label").isNotNull(), F.col(label)).otherwise(F.lit(other))
     )

@@ -25,14 +25,14 @@ from agora.operators.ranking import OTHER, fold_to_top_n, top_k, top_labels, top
 from agora.plans.common import (
     delivered_month_orders,
     delivered_orders,
-    delivered_price_by_product_month,
     labeled_products,
     monthly_category_gmv_rows,
 )
 
 
 def _delivered_gmv_by_label(t: Tables) -> DataFrame:
-    per_product = delivered_price_by_product_month(t).groupBy("product_id").agg(F.sum("gmv").alias("gmv"))
+    lines = t.items.select("order_id", "product_id", "price").join(delivered_orders(t), "order_id")
+    per_product = lines.groupBy("product_id").agg(F.sum("price").alias("gmv"))
     return (
         per_product.join(labeled_products(t), "product_id")
         .groupBy(F.col("category_label").alias("category"))
@@ -167,7 +167,7 @@ def monthly_category_panel(t: Tables, n: int = 8) -> DataFrame:
     """
     rows = monthly_category_gmv_rows(t)
     top = top_labels(rows, "category", "gmv", n)
-    folded = fold_to_top_n(rows, ["month"], "category", "gmv", n, OTHER).where(F.col("month").isNotNull())
+    folded = fold_to_top_n(rows, ["month"], "category", "gmv", n, OTHER, top=top).where(F.col("month").isNotNull())
     spark = t.spark
     other = spark.range(1).select(F.lit(OTHER).alias("category"), F.lit(n + 1).alias("__pos"))
     labels = top.where(F.col("category") != OTHER).select("category", F.col("rank").alias("__pos")).unionByName(other)

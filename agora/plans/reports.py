@@ -2,7 +2,7 @@
 
 Every function takes a :class:`~agora.model.Tables` set and returns a lazy
 DataFrame.  Ties in top-n lists are broken by the group key so results are
-deterministic; nulls sort as in PostgreSQL (last ascending, first descending).
+deterministic; nulls sort last in ascending and first in descending order.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""CSV in and out with fixed schemas and PostgreSQL-compatible text rules.
+"""CSV in and out with fixed schemas and the usual database text rules.
 
 Reading binds fields by position to a fixed schema (never inferred), fails on
 the first unparsable value, reads an unquoted empty field as null and a

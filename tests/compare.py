@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference SQL run in DuckDB."""
+"""Helpers to compare Spark results with the same result written as DuckDB SQL."""
 
 from __future__ import annotations
 

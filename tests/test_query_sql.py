@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Every query that has DuckDB SQL returns the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from agora import catalog
-from agora.plans import reference_sql, reference_sql_names
+from agora.plans import check_sql, check_sql_names
 from tests.compare import duckdb_rows, normalized, spark_rows
 
 # Queries whose row order is part of the result.
@@ -33,7 +33,7 @@ ORDERED = {
     "histogram",
 }
 
-NAMES = reference_sql_names()
+NAMES = check_sql_names()
 
 
 def folders(root: str) -> list[str]:
@@ -45,11 +45,11 @@ def folders(root: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, data_root, name):
+def test_query_matches_its_sql(spark, data_root, name):
     query = getattr(catalog, name)
     for folder in folders(data_root):
         cols, got = spark_rows(query(spark, folder))
-        ref_cols, want = duckdb_rows(folder, reference_sql(name))
+        ref_cols, want = duckdb_rows(folder, check_sql(name))
         assert cols == ref_cols, (folder, cols, ref_cols)
         ordered = name in ORDERED
         assert normalized(got, ordered) == normalized(want, ordered), folder
