@@ -7,6 +7,7 @@ from agora.operators.panels import densify
 from agora.operators.profiles import null_profile, numeric_profile
 from agora.operators.ranking import fold_to_top_n, top_k, top_ranks_with_other
 from agora.operators.shares import share_of_total
+from agora.operators.skew import salted_join
 
 __all__ = [
     "densify",
@@ -16,6 +17,7 @@ __all__ = [
     "lookup_with_fallback",
     "null_profile",
     "numeric_profile",
+    "salted_join",
     "share_of_total",
     "top_k",
     "top_ranks_with_other",

@@ -156,12 +156,19 @@ def _delivered_lines_per_seller_customer(t: Tables) -> DataFrame:
 
 
 def state_to_state_gmv(t: Tables) -> DataFrame:
-    """Delivered GMV and line count per (seller state, customer state) pair."""
-    pairs = (
+    """Delivered GMV and line count per (seller state, customer state) pair.
+
+    Lines are reduced per (seller, customer), then per (seller, customer
+    state) before sellers are joined, so a dominant seller reaches that join
+    as at most one row per customer state instead of one per line.
+    """
+    per_seller_state = (
         _delivered_lines_per_seller_customer(t)
-        .join(t.sellers.select("seller_id", "seller_state"), "seller_id")
         .join(t.customers.select("customer_id", "customer_state"), "customer_id")
+        .groupBy("seller_id", "customer_state")
+        .agg(F.sum("n").alias("n"), F.sum("gmv").alias("gmv"))
     )
+    pairs = per_seller_state.join(t.sellers.select("seller_id", "seller_state"), "seller_id")
     return (
         pairs.groupBy("seller_state", "customer_state")
         .agg(F.sum("n").cast("bigint").alias("n_items"), F.sum("gmv").cast(MONEY).alias("gmv"))

@@ -51,26 +51,36 @@ def zip_centroids(t: Tables) -> DataFrame:
 def seller_customer_distance(t: Tables) -> DataFrame:
     """Great-circle seller-to-customer distance over delivered lines, per customer state.
 
-    Lines are combined per (seller, customer) pair first; distances are then
-    computed once per pair and weighted by its line count.
+    Lines are reduced per (seller, customer), then per (seller, customer zip,
+    customer state) once customers are joined, so a dominant seller reaches
+    the sellers join as at most one row per zip and state.  Each distance is
+    computed once per (seller zip, customer zip) route and weighted by its
+    line count.
     """
     orders = t.orders.where(F.col("order_status") == DELIVERED).select(
         "order_id", "customer_id", delivery_micros().alias("micros")
     )
-    pairs = (
+    per_customer = (
         t.items.select("order_id", "seller_id")
         .join(orders, "order_id")
         .groupBy("seller_id", "customer_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("micros").alias("micros"), F.count("micros").alias("n_timed"))
     )
+    per_zip = (
+        per_customer.join(
+            t.customers.select("customer_id", "customer_zip_code_prefix", "customer_state"), "customer_id"
+        )
+        .groupBy("seller_id", "customer_zip_code_prefix", "customer_state")
+        .agg(F.sum("n").alias("n"), F.sum("micros").alias("micros"), F.sum("n_timed").alias("n_timed"))
+    )
     centroids = zip_centroids(t).select("zip_prefix", "lat", "lng")
     seller_pts = t.sellers.join(
         centroids, t.sellers["seller_zip_code_prefix"] == centroids["zip_prefix"]
     ).select("seller_id", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
-    customer_pts = t.customers.join(
-        centroids, t.customers["customer_zip_code_prefix"] == centroids["zip_prefix"]
-    ).select("customer_id", "customer_state", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
-    located = pairs.join(seller_pts, "seller_id").join(customer_pts, "customer_id")
+    customer_pts = centroids.select(
+        F.col("zip_prefix").alias("customer_zip_code_prefix"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")
+    )
+    located = per_zip.join(seller_pts, "seller_id").join(customer_pts, "customer_zip_code_prefix")
     km = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     return (
         located.groupBy(F.col("customer_state").alias("state"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from agora.functions.measures import MICROS_PER_DAY, delivery_micros, month_of
 from agora.model import Tables
 from agora.operators.frequent import frequent_items
+from agora.operators.skew import salted_join
 from agora.plans.common import labeled_products
 
 # HyperLogLog++ relative standard deviation for distinct counts.
@@ -36,15 +37,19 @@ def approx_delivery_days_median_by_category(t: Tables, accuracy: int = MEDIAN_AC
 
     ``percentile_approx`` keeps a mergeable quantile summary per group, so a
     label holding a large share of all lines is summarized map-side and never
-    materialized in one task.
+    materialized in one task.  Each median is a value of the label with rank
+    error at most 1/accuracy of its line count.
     """
     orders = t.orders.where(
         F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
     ).select("order_id", delivery_micros().alias("micros"))
     lines = t.items.select("order_id", "product_id").join(orders, "order_id")
     days = F.col("micros").cast("double") / F.lit(float(MICROS_PER_DAY))
+    # Lines meet products one by one here (a quantile sketch cannot be
+    # pre-aggregated per product and merged per label), so the join is
+    # salted: a product on a large share of lines is spread over many tasks.
     return (
-        lines.join(labeled_products(t), "product_id")
+        salted_join(lines, labeled_products(t), "product_id", ["order_id"])
         .groupBy(F.col("category_label").alias("category"))
         .agg(
             F.count(F.lit(1)).alias("n_items"),

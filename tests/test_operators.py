@@ -19,6 +19,7 @@ from agora.operators import (
     histogram,
     lookup_with_fallback,
     numeric_profile,
+    salted_join,
     share_of_total,
     top_ranks_with_other,
 )
@@ -170,3 +171,18 @@ def test_exact_quantile_refines_over_many_distinct_values(spark):
     for p in (0.5, 0.1, 0.999):
         assert abs(exact_quantile(df, "x", p) - float(np.quantile(values, p))) < 1e-9
     assert exact_quantile(spark.createDataFrame([(None,)], "x double"), "x") is None
+
+
+def test_salted_join_equals_plain_join(spark):
+    # Made-up lines where one product holds a third of all rows.
+    lines = spark.createDataFrame(
+        [(f"o{i}", "hot" if i % 3 == 0 else f"p{i % 7}") for i in range(600)] + [("o-x", None)],
+        "order_id string, product_id string",
+    )
+    products = spark.createDataFrame([("hot", "A"), *[(f"p{i}", f"L{i}") for i in range(7)]], "product_id string, label string")
+    for how in ("inner", "left"):
+        plain = lines.join(products, "product_id", how)
+        salted = salted_join(lines, products, "product_id", ["order_id"], salts=8, how=how)
+        assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=str) == sorted(
+            map(tuple, plain.collect()), key=str
+        )
