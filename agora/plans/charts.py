@@ -84,13 +84,9 @@ def line_monthly_gmv(t: Tables) -> DataFrame:
     )
 
 
-def delivered_line_durations(t: Tables) -> DataFrame:
-    """Per delivered order of a known customer with both times: its line count and duration.
-
-    Lines are counted per order before the join, so repeated lines meet the
-    orders as one row with a count.
-    """
-    orders = (
+def _delivered_timed_orders(t: Tables) -> DataFrame:
+    """Delivered orders of a known customer with both times, and their duration in microseconds."""
+    return (
         t.orders.where(
             (F.col("order_status") == "delivered")
             & F.col("order_purchase_timestamp").isNotNull()
@@ -98,17 +94,30 @@ def delivered_line_durations(t: Tables) -> DataFrame:
         )
         .select("order_id", "customer_id", delivery_micros().alias("micros"))
         .join(t.customers.select("customer_id"), "customer_id", "left_semi")
+        .select("order_id", "micros")
     )
+
+
+def delivered_line_durations(t: Tables) -> DataFrame:
+    """Per delivered order of a known customer with both times: its line count and duration.
+
+    Lines are counted per order before the join, so repeated lines meet the
+    orders as one row with a count; consumers that only count (the delay
+    histogram) use the count as a weight and never expand it.
+    """
     lines = t.items.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    return lines.join(orders, "order_id").select("order_id", "n_lines", "micros")
+    return lines.join(_delivered_timed_orders(t), "order_id").select("order_id", "n_lines", "micros")
 
 
 def hist_delivery_delay_days(t: Tables) -> DataFrame:
-    """Unrounded delivery days, one row per line of a delivered order of a known customer."""
-    per_order = delivered_line_durations(t)
-    return per_order.select(
-        F.explode(F.array_repeat(F.col("micros"), F.col("n_lines").cast("int"))).alias("micros")
-    ).select((F.col("micros").cast("double") / F.lit(float(MICROS_PER_DAY))).alias("delay_days"))
+    """Unrounded delivery days, one row per line of a delivered order of a known customer.
+
+    A line-level join: each output row comes from its own input line, so an
+    order holding a large share of all lines (re-sent copies) is split across
+    tasks by adaptive execution's skew handling rather than expanded in one.
+    """
+    lines = t.items.select("order_id").join(_delivered_timed_orders(t), "order_id")
+    return lines.select((F.col("micros").cast("double") / F.lit(float(MICROS_PER_DAY))).alias("delay_days"))
 
 
 def basket_rows(t: Tables, statuses: Sequence[str] = BASKET_STATUSES) -> DataFrame:
