@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agora.jobs import clean, export, seed
 from agora.model import Tables
-from agora.plans import breakdowns, charts, delivery, geo, quality, reports, sketches
+from agora.plans import breakdowns, charts, customers, delivery, geo, quality, reports, sketches
 from agora.sources.storage import scratch_path
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -103,6 +103,11 @@ category_month_growth = on_folder(delivery.category_month_growth)
 order_lifecycle_durations = on_folder(delivery.order_lifecycle_durations)
 seller_handoff_lateness = on_folder(delivery.seller_handoff_lateness)
 freight_share_by_category = on_folder(delivery.freight_share_by_category)
+late_delivery_by_seller_state = on_folder(delivery.late_delivery_by_seller_state)
+
+# Customer loyalty.
+repeat_buyer_share_by_month = on_folder(customers.repeat_buyer_share_by_month)
+first_purchase_cohorts = on_folder(customers.first_purchase_cohorts)
 
 # Places.
 normalized_city_orders = on_folder(geo.normalized_city_orders)

@@ -180,6 +180,41 @@ def state_to_state_gmv(t: Tables) -> DataFrame:
     )
 
 
+def late_delivery_by_seller_state(t: Tables) -> DataFrame:
+    """Share of late delivered lines for each (seller state, customer state) route.
+
+    A line is late when its order reached the customer after the promised
+    date; lines of delivered orders lacking either date are left out.  Lines
+    are reduced per (seller, customer) and then per (seller, customer state)
+    before sellers are joined, as in :func:`state_to_state_gmv`.
+    """
+    orders = t.orders.where(
+        (F.col("order_status") == DELIVERED)
+        & F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_estimated_delivery_date").isNotNull()
+    ).select(
+        "order_id",
+        "customer_id",
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"),
+    )
+    per_seller_state = (
+        t.items.select("order_id", "seller_id")
+        .join(orders, "order_id")
+        .groupBy("seller_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("late"), 1)).alias("n_late"))
+        .join(t.customers.select("customer_id", "customer_state"), "customer_id")
+        .groupBy("seller_id", "customer_state")
+        .agg(F.sum("n").alias("n"), F.sum("n_late").alias("n_late"))
+    )
+    pairs = per_seller_state.join(t.sellers.select("seller_id", "seller_state"), "seller_id")
+    return (
+        pairs.groupBy("seller_state", "customer_state")
+        .agg(F.sum("n").cast("bigint").alias("n_lines"), F.sum("n_late").cast("bigint").alias("n_late"))
+        .withColumn("pct_late", ratio_half_up(F.col("n_late") * F.lit(100), F.col("n_lines"), 2, 5))
+        .orderBy(F.desc("n_late"), F.asc_nulls_last("seller_state"), F.asc_nulls_last("customer_state"))
+    )
+
+
 def gmv_rollup_state_category(t: Tables) -> DataFrame:
     """Delivered GMV by customer state and label, with state subtotals and a grand total.
 

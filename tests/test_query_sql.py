@@ -31,6 +31,8 @@ ORDERED = {
     "monthly_category_panel",
     "delivery_delay_histogram",
     "histogram",
+    "repeat_buyer_share_by_month",
+    "first_purchase_cohorts",
 }
 
 NAMES = check_sql_names()
