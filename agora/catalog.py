@@ -133,4 +133,7 @@ report_exports = writing_to_scratch(export.export_reports, "report_exports")
 report_bundle = writing_to_scratch(export.export_bundle, "report_bundle")
 partitioned_order_lines_export = writing_to_scratch(export.export_order_lines_by_month, "order_lines_by_month")
 clean_fact_tables = writing_to_scratch(clean.clean_fact_tables, "clean_fact_tables")
+
+# Analyses that lay out intermediate data in the shared work folder.
+seller_gmv_concentration = writing_to_scratch(delivery.seller_gmv_concentration, "seller_gmv_concentration")
 seed_orders = seeded_orders

@@ -109,3 +109,38 @@ def fold_to_top_n(
         .withColumnRenamed("__folded", label)
         .select(*by, label, value)
     )
+
+
+def row_number_within(df: DataFrame, group: str, value: str, workdir: str, out: str = "row_number") -> DataFrame:
+    """Numbers the rows of each ``group`` 1, 2, ... by descending ``value``; ties in any order.
+
+    A window partitioned by ``group`` alone sorts a whole group in one task,
+    however large it is.  Here the rows are range-partitioned on
+    (group, value descending) instead, so a large group spreads over
+    consecutive partitions in rank order.  Each row is numbered within its
+    partition and group, and the row counts of the same group's earlier
+    partitions are added.  The window and the offset table are bounded by a
+    partition's rows and by (partitions x groups) rows respectively.
+
+    The range layout is written once to ``workdir`` (a fresh folder under the
+    shared work folder) and read back, so partition numbers are stored facts:
+    a stage rerun after a lost executor cannot place a row differently from
+    the counts it is offset by.
+    """
+    descending = F.col(value).desc_nulls_last()
+    (
+        df.repartitionByRange(F.col(group).asc_nulls_last(), descending)
+        .withColumn("__part", F.spark_partition_id())
+        .write.mode("errorifexists")
+        .parquet(workdir)
+    )
+    spread = df.sparkSession.read.parquet(workdir)
+    local = spread.withColumn("__local", F.row_number().over(Window.partitionBy("__part", group).orderBy(descending)))
+    earlier = Window.partitionBy("__g").orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        spread.groupBy(F.col("__part").alias("__p"), F.col(group).alias("__g"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .select("__p", "__g", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    )
+    numbered = local.join(offsets, (local["__part"] == offsets["__p"]) & local[group].eqNullSafe(offsets["__g"]))
+    return numbered.select(*[local[c] for c in df.columns], (F.col("__local") + F.col("__offset")).alias(out))

@@ -12,6 +12,7 @@ from agora.functions.measures import (
     MICROS_PER_HOUR,
     MONEY,
     REVENUE_STATUSES,
+    cents,
     delivery_micros,
     duration_micros,
     gross,
@@ -20,6 +21,7 @@ from agora.functions.measures import (
     ratio_half_up,
 )
 from agora.model import Tables
+from agora.operators.ranking import row_number_within
 from agora.plans.common import labeled_products, monthly_category_gmv_rows
 
 
@@ -337,3 +339,49 @@ def freight_share_by_category(t: Tables) -> DataFrame:
         )
         .orderBy(F.asc_nulls_last("category"))
     )
+
+
+def seller_gmv_concentration(t: Tables, workdir: str, top_pct: int = 1) -> DataFrame:
+    """Per purchase month, the share of delivered GMV taken by the top ``top_pct`` % of sellers.
+
+    The top group of a month is its ``ceil(top_pct % of n_sellers)`` sellers
+    with the highest GMV, where ``n_sellers`` counts the sellers with a
+    delivered line that month (lines without a seller are left out).  Sellers
+    are ranked within their month by :func:`row_number_within`, which spreads
+    a month over many tasks, so a month holding most of the data does not
+    land in one task; ``workdir`` is a fresh folder for its range layout.
+    ``pct_top`` is null for a month whose GMV is zero.
+    """
+    orders = t.orders.where(F.col("order_status") == DELIVERED).select("order_id", month_of().alias("month"))
+    per_seller = (
+        t.items.where(F.col("seller_id").isNotNull())
+        .select("order_id", "seller_id", "price")
+        .join(orders, "order_id")
+        .groupBy("month", "seller_id")
+        .agg(F.coalesce(F.sum("price"), F.lit(0)).cast(MONEY).alias("gmv"))
+    )
+    ranked = row_number_within(per_seller, "month", "gmv", workdir, out="rank")
+    months = (
+        ranked.groupBy(F.col("month").alias("__m"))
+        .agg(F.count(F.lit(1)).alias("n_sellers"))
+        .withColumn("n_top_sellers", F.floor((F.col("n_sellers") * F.lit(top_pct) + F.lit(99)) / F.lit(100)))
+    )
+    # One row per purchase month: bounded by the span of time, not by volume.
+    sized = ranked.join(F.broadcast(months), ranked["month"].eqNullSafe(months["__m"]))
+    top = F.col("rank") <= F.col("n_top_sellers")
+    return (
+        sized.groupBy("month", "n_sellers", "n_top_sellers")
+        .agg(
+            F.sum("gmv").cast(MONEY).alias("gmv"),
+            F.coalesce(F.sum(F.when(top, F.col("gmv"))), F.lit(0)).cast(MONEY).alias("top_gmv"),
+        )
+        .select(
+            "month",
+            "n_sellers",
+            F.col("n_top_sellers").cast("bigint").alias("n_top_sellers"),
+            "gmv",
+            "top_gmv",
+            ratio_half_up(cents(F.col("top_gmv")) * F.lit(100), cents(F.col("gmv")), 2, 5).alias("pct_top"),
+        )
+        .orderBy(F.asc_nulls_last("month"))
+    )

@@ -19,6 +19,7 @@ from agora.operators import (
     histogram,
     lookup_with_fallback,
     numeric_profile,
+    row_number_within,
     salted_join,
     share_of_total,
     top_ranks_with_other,
@@ -186,3 +187,30 @@ def test_salted_join_equals_plain_join(spark):
         assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=str) == sorted(
             map(tuple, plain.collect()), key=str
         )
+
+
+def test_row_number_within_spreads_a_hot_group_and_numbers_it_exactly(spark, scratch):
+    # Group "hot" holds most rows, with many ties; a null group and a one-row group are odd rows.
+    rng = np.random.default_rng(7)
+    rows = [("hot", int(v)) for v in rng.integers(0, 50, 3000)]
+    rows += [("small", int(v)) for v in rng.integers(0, 50, 40)] + [(None, 5), (None, 9), ("one", 3)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        workdir = f"{scratch}/layout"
+        got = row_number_within(df, "g", "v", workdir, out="rn").collect()
+        parts_of_hot = spark.read.parquet(workdir).where(F.col("g") == "hot").select("__part").distinct().count()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert parts_of_hot > 1
+    by_group: dict = {}
+    for r in got:
+        by_group.setdefault(r["g"], []).append((r["rn"], r["v"]))
+    for g, numbered in by_group.items():
+        numbered.sort()
+        want = sorted((v for gg, v in rows if gg == g), reverse=True)
+        assert [n for n, _ in numbered] == list(range(1, len(want) + 1)), g
+        assert [v for _, v in numbered] == want, g

@@ -33,6 +33,7 @@ ORDERED = {
     "histogram",
     "repeat_buyer_share_by_month",
     "first_purchase_cohorts",
+    "seller_gmv_concentration",
 }
 
 NAMES = check_sql_names()
