@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Texts are compressed in blocks of this many bytes, so that the dictionary counts as much in a long text as in a short one.
 BLOCK = 1000
 LEVEL = 3
+# About what a frame takes besides the text.
+FRAME_BYTES = 20
 DICTIONARY_BYTES = 32 * 1024
 # The fit reads about this many labelled rows of each class at most, and this many characters of each.
 SAMPLE_ROWS = 2000
@@ -22,15 +24,18 @@ SAMPLE_CHARS = 8000
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries and the line that turns their size difference into a log-odds."""
+    """Two dictionaries and the weights that turn compressed sizes into log-odds."""
 
     good: bytes
     bad: bytes
-    slope: float
-    intercept: float
+    weights: tuple[float, ...] = (0.0, 0.0, 0.0)
 
-    def differences(self, texts: Iterator[str | None]) -> np.ndarray:
-        """By how much each text grows, relative to its size, when compressed as bad rather than good text."""
+    def features(self, texts: Iterable[str | None]) -> np.ndarray:
+        """For each text: the bytes it grows by when compressed as bad rather than good text, and its mean compressed size.
+
+        Both are shares of its own size.  The second tells texts that hardly say anything
+        new, which either dictionary compresses well.  The last column is 1.
+        """
         good, bad = (
             zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d) if d else None)
             for d in (self.good, self.bad)
@@ -40,11 +45,16 @@ class QualityModel:
             data = (text or "").encode("utf-8", "replace")
             blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)] or [b""]
             as_good, as_bad = (sum(len(c.compress(b)) for b in blocks) for c in (good, bad))
-            found.append((as_bad - as_good) / (as_bad + as_good))
-        return np.array(found)
+            whole = len(data) + FRAME_BYTES * len(blocks)
+            found.append(((as_bad - as_good) / whole, (as_bad + as_good) / 2 / whole, 1.0))
+        return np.array(found).reshape(-1, 3)
+
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
+        return _probability(self.features(texts) @ np.array(self.weights))
+
 
-    def scores(self, texts: Iterator[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.differences(texts) + self.intercept, -500, 500)))
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(log_odds, -500, 500)))
 
 
 def _dictionary(texts: list[str]) -> bytes:
@@ -55,18 +65,16 @@ def _dictionary(texts: list[str]) -> bytes:
         return b""
 
 
-def _line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Weighted logistic regression on one feature, by Newton steps with a slight pull towards 0."""
-    features = np.stack([x, np.ones_like(x)], axis=1)
-    pull = np.diag([1e-3, 1e-3])
-    at = np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(features @ at, -30, 30)))
+def _logistic_weights(features: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
+    """Weighted logistic regression by Newton steps, with a slight pull towards 0."""
+    at, pull = np.zeros(features.shape[1]), 1e-3 * np.eye(features.shape[1])
+    for _ in range(60):
+        p = _probability(features @ at)
         slope = features.T @ (weight * (y - p)) - pull @ at
         bend = (features * (weight * p * (1 - p))[:, None]).T @ features + pull
         step = np.linalg.solve(bend, slope)
-        at = at + step * min(1.0, 20 / np.abs(step).max())
-    return float(at[0]), float(at[1])
+        at = at + step * min(1.0, 20 / max(1e-9, np.abs(step).max()))
+    return tuple(map(float, at))
 
 
 def fit_quality_model(labelled: DataFrame, row_id: str, text: str, label: str, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
@@ -88,14 +96,14 @@ def fit_quality_model(labelled: DataFrame, row_id: str, text: str, label: str, s
         texts = sample.select("id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).toPandas()
         drawn[value] = texts.sort_values(["id", "text"])["text"].tolist()
     good, bad = drawn.get(1, []), drawn.get(0, [])
-    model = QualityModel(_dictionary(good[::2]), _dictionary(bad[::2]), 0.0, 0.0)
-    rest = [good[1::2], bad[1::2]]
-    if not any(rest):
+    model = QualityModel(_dictionary(good[::2]), _dictionary(bad[::2]))
+    rest = {1: good[1::2], 0: bad[1::2]}
+    y = np.repeat([1.0, 0.0], [len(rest[1]), len(rest[0])])
+    if not len(y):
         return model
-    y = np.repeat([1.0, 0.0], [len(r) for r in rest])
-    weight = np.concatenate([np.full(len(r), sizes.get(v, 0) / max(1, len(r))) for v, r in zip((1, 0), rest, strict=True)])
-    slope, intercept = _line(model.differences(iter(rest[0] + rest[1])), y, weight / weight.sum() * len(y))
-    return QualityModel(model.good, model.bad, slope, intercept)
+    weight = np.repeat([sizes.get(v, 0) / max(1, len(rest[v])) for v in (1, 0)], [len(rest[1]), len(rest[0])])
+    weights = _logistic_weights(model.features(rest[1] + rest[0]), y, weight / weight.sum() * len(y))
+    return QualityModel(model.good, model.bad, weights)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
@@ -103,6 +111,6 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(iter(texts)))
+        return pd.Series(model.scores(texts))
 
     return score(text)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import compression_classifier, decontamination, line_dedup, mixing, quality_rules, simhash, tokens, warc
+from agora.llm import compact_windows, compression_classifier, decontamination, line_dedup, mixing, quality_rules, simhash, tokens, warc
 from agora.llm.text import word_count
 from agora.sources.storage import scratch_path
 
@@ -90,3 +90,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         compression_classifier.quality_score(F.col("text"), model).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds too, or nearly so."""
+    return compact_windows.repeated_passages(_table(spark, folder, "documents"))
