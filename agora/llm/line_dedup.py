@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.text import NON_BLANK, stored, text_key
+from agora.llm.text import NON_BLANK, other_columns, settled, stored, text_key
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
@@ -38,17 +38,22 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     occurrence go.  Every removed line therefore still stands somewhere earlier.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_lines`` (non-blank),
-    ``n_removed`` and ``text``.  Blank lines take no part and stay.  A null
+    ``n_removed``, ``text`` and, in the struct ``others``, the other columns of ``docs``.  Blank lines take no part and stay.  A null
     text stays null.  Rows that repeat an id with the same text are one
     document given twice and keep the same lines; a null id is an id of its
     own and sorts first.
     """
-    given = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    windows = stored(docs.sparkSession, line_windows(given), "line_windows")
-    repeated = (
+    spark = docs.sparkSession
+    given = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), other_columns(docs, doc_id, text).alias("others"))
+    windows = stored(spark, line_windows(given), "line_windows")
+    # Stored, so that Spark can split the tasks of a window that very many documents share.
+    repeated = stored(
+        spark,
         windows.groupBy("w1", "w2")
         .agg(F.min(F.struct("doc_id", "text_key", "first_line")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
+        .drop("n"),
+        "repeated_windows",
     )
     here = F.struct("doc_id", "text_key", "first_line")
     same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
@@ -68,15 +73,16 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set("line").alias("removed"))
     )
-    split = given.select("doc_id", "text", text_key(F.col("text")).alias("text_key")).alias("d").join(
+    split = given.select("*", text_key(F.col("text")).alias("text_key")).alias("d").join(
         removed.alias("r"),
         F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("d.text_key") == F.col("r.text_key")),
         "left",
-    ).select("d.doc_id", "text", F.split("text", "\n").alias("lines"), "removed")
+    ).select("d.doc_id", "text", "others", F.split("text", "\n").alias("lines"), "removed")
     # The places of non-blank lines among all lines, to drop the removed ones by position.
     placed = split.select(
         "doc_id",
         "text",
+        "others",
         "lines",
         "removed",
         F.filter(F.transform("lines", lambda x, i: F.when(x.rlike(NON_BLANK), i)), lambda i: i.isNotNull()).alias("places"),
@@ -84,9 +90,11 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     gone = F.transform("removed", lambda k: F.get(F.col("places"), k))
     stays = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
     rebuilt = F.array_join(F.transform(stays, lambda i: F.get(F.col("lines"), i)), "\n")
-    return placed.select(
+    cleaned = placed.select(
         "doc_id",
         F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
+        "others",
     )
+    return settled(cleaned)

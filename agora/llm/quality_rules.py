@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.text import NON_BLANK, chars_of, spaced, words
+from agora.llm.text import NON_BLANK, chars_of, other_columns, settled, spaced, words
 
 # The last characters of a line that ends like a sentence, possibly in quotes or brackets.
 SENTENCE_END = r"[.!?…。！？؟।][\"')\]»”’\x20\x09-\x0D]*$"
@@ -78,8 +78,8 @@ def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words``,
-    ``base_failed``, ``kept``, ``lost_share`` and ``clean_text`` (blank lines stay as they are).  Null and
-    blank texts have no words and are rejected; their clean text is empty.
+    ``base_failed``, ``kept``, ``lost_share``, ``clean_text`` (blank lines stay as they are) and, in the
+    struct ``others``, the other columns of ``docs``.  Null and blank texts have no words and are rejected; their clean text is empty.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     split = docs.select(
@@ -88,10 +88,12 @@ def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.length(F.replace(spaced(F.col(text)), F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
         chars_of(body, SYMBOLS).cast("long").alias("n_symbols"),
         F.split(body, "\n").alias("lines"),
+        other_columns(docs, doc_id, text).alias("others"),
     )
     written = F.filter("lines", lambda x: x.rlike(NON_BLANK))
     measured = split.select(
         "doc_id",
+        "others",
         "word_chars",
         "n_symbols",
         F.size("hashes").cast("long").alias("n_words"),
@@ -115,6 +117,7 @@ def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     counted = starts.select(
         "doc_id",
+        "others",
         "n_words",
         "word_chars",
         "n_symbols",
@@ -124,7 +127,7 @@ def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.array_join("passed", "\n").alias("clean_text"),
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return counted.select(
+    judged = counted.select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -135,4 +138,6 @@ def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         (~base_failed & (F.col("lost_share") <= max_lost)).alias("kept"),
         "lost_share",
         "clean_text",
+        "others",
     )
+    return settled(judged)

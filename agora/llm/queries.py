@@ -25,12 +25,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without repeated passages of three or more lines, with the lines removed from each."""
-    return line_dedup.dedup_lines(_table(spark, folder, "documents"))
+    return line_dedup.dedup_lines(_table(spark, folder, "documents")).drop("others")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the line-first quality rules for every document."""
-    return quality_rules.clean_documents(_table(spark, folder, "documents")).drop("clean_text")
+    return quality_rules.clean_documents(_table(spark, folder, "documents")).drop("clean_text", "others")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

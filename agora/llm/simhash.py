@@ -20,6 +20,7 @@ SEED = 42
 BLOCK = 1 << 16
 # Bits of the fingerprint's three segments, each padded to a 23-bit word.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
+SEGMENT_PAIRS = ((0, 1), (1, 2), (0, 2))
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -53,6 +54,20 @@ def fingerprints(text: Column, shingle_words: int = 4) -> Column:
     return of(text)
 
 
+def _near_codewords(values: np.ndarray) -> list[np.ndarray]:
+    """For each segment of the fingerprints, the codewords near it; the first is its home."""
+    bits = values.view(np.uint64)
+    return [nearby_codewords((bits >> np.uint64(at)) & np.uint64((1 << n) - 1)) for at, n in SEGMENTS]
+
+
+def _home_keys(prints: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each fingerprint, the keys made of the home codewords of two of its segments."""
+    for batch in prints:
+        homes = [near[:, 0] for near in _near_codewords(batch["fp"].to_numpy())]
+        for pair, (a, b) in enumerate(SEGMENT_PAIRS):
+            yield pd.DataFrame({"key": homes[a] << 12 | homes[b] | pair << 24, "fp": batch["fp"]})
+
+
 def _keys(prints: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Codeword keys of each fingerprint: ``home`` rows to be found by, the others to look with.
 
@@ -60,31 +75,56 @@ def _keys(prints: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     one bit each, or two bits in one.  A key joins the codewords of two segments.
     """
     for batch in prints:
-        values = batch["fp"].to_numpy()
-        bits = values.view(np.uint64)
-        near = [nearby_codewords((bits >> np.uint64(at)) & np.uint64((1 << n) - 1)) for at, n in SEGMENTS]
-        for pair, (a, b) in enumerate(((0, 1), (1, 2), (0, 2))):
+        values, parts = batch["fp"].to_numpy(), batch["part"].to_numpy()
+        near = _near_codewords(values)
+        for pair, (a, b) in enumerate(SEGMENT_PAIRS):
             one, two = near[a], near[b]
             met = [(one[:, :6, None], two[:, None, :6]), (one[:, :1, None], two[:, None, 6:]), (one[:, 6:, None], two[:, None, :1])]
             keys = np.concatenate([np.where((x < 0) | (y < 0), -1, x << 12 | y).reshape(len(values), -1) for x, y in met], axis=1)
             row, column = np.nonzero(keys >= 0)
-            yield pd.DataFrame({"key": keys[row, column] | pair << 24, "fp": values[row], "home": False})
-            yield pd.DataFrame({"key": keys[:, 0] | pair << 24, "fp": values, "home": True})
+            yield pd.DataFrame({"key": keys[row, column] | pair << 24, "fp": values[row], "part": parts[row], "home": False})
+            yield pd.DataFrame({"key": keys[:, 0] | pair << 24, "fp": values, "part": parts, "home": True})
+
+
+def _close(a: str, b: str, max_bits: int) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+
+
+def links_to_smallest(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links from fingerprints to the smallest one with the same home key, where they are close: three each at most."""
+    keys = stored(prints.sparkSession, prints.mapInPandas(_home_keys, "key int, fp long"), "home_keys")
+    smallest = stored(prints.sparkSession, keys.groupBy("key").agg(F.min("fp").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1"), "home_smallest")
+    return keys.join(smallest, "key").where((F.col("fp") > F.col("a")) & _close("fp", "a", max_bits)).select("a", F.col("fp").alias("b"))
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """All pairs (``a``, ``b``) of distinct fingerprints in ``fp`` that differ in at most ``max_bits`` bits.
+def links_between_parts(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Pairs of different ``part`` (``a``, ``b``) that hold fingerprints ``fp`` at most ``max_bits`` bits apart.
 
-    Every such pair shares a codeword key (:func:`_keys`), so an equality join
-    finds it; the join itself compares the bits and passes on only real links.
+    Two such fingerprints share a codeword key (:func:`_keys`), so an equality join
+    finds them; the join itself compares the bits and passes on only real links.
+    """
+    keys = prints.mapInPandas(_keys, "key int, fp long, part long, home boolean")
+    near, home = keys.where("not home").alias("n"), keys.where("home").alias("h")
+    new = (F.col("h.part") < F.col("n.part")) & _close("n.fp", "h.fp", max_bits)
+    return near.join(home, (F.col("n.key") == F.col("h.key")) & new).select(F.col("h.part").alias("a"), F.col("n.part").alias("b")).distinct()
+
+
+def linked_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Distinct fingerprints ``fp`` with ``root``, the same for all that can be reached over links.
+
+    Many near copies of one text lie close around each other.  They are joined into
+    parts through the smallest fingerprint nearby first, so that the full search has only links
+    between different parts to report, not every pair of copies.
     """
     if max_bits > MAX_BITS:
         raise ValueError(f"keys find fingerprints up to {MAX_BITS} bits apart, not {max_bits}")
-    keys = prints.mapInPandas(_keys, "key int, fp long, home boolean")
-    near, home = keys.where("not home").alias("n"), keys.where("home").alias("h")
-    close = F.bit_count(F.col("n.fp").bitwiseXOR(F.col("h.fp"))) <= max_bits
-    found = near.join(home, (F.col("n.key") == F.col("h.key")) & (F.col("h.fp") < F.col("n.fp")) & close)
-    return found.select(F.col("h.fp").alias("a"), F.col("n.fp").alias("b")).distinct()
+
+    def joined(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
+        reached = connected_components(links).withColumnRenamed("node", column)
+        return rows.join(reached, column, "left").withColumn("root", F.coalesce("root", column))
+
+    parts = stored(prints.sparkSession, joined(prints, "fp", links_to_smallest(prints, max_bits)).select("fp", F.col("root").alias("part")), "fingerprint_parts")
+    return joined(parts, "part", links_between_parts(parts, max_bits)).select("fp", "root")
 
 
 def near_duplicate_groups(
@@ -103,8 +143,7 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     marked = stored(spark, docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle_words).alias("fp")), "fingerprints")
     firsts = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    reached = connected_components(linked_fingerprints(firsts.select("fp"), max_bits))
-    rooted = firsts.join(reached.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = firsts.join(linked_groups(firsts.select("fp"), max_bits), "fp")
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.select("fp", "root").join(smallest, "root").select("fp", "component_id")
     return marked.join(groups, "fp").select(

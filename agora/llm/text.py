@@ -32,6 +32,20 @@ def chars_of(text: Column, chars: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{chars}]+", ""))
 
 
+def other_columns(docs: DataFrame, *named: str) -> Column:
+    """All columns of ``docs`` but the named ones as a struct, where their names cannot clash with an operator's own."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in named])
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` with its columns computed once.
+
+    Spark evaluates a filter on a plain projection before it, with all that the
+    column is made of; inside an array function that happens for every element.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def text_key(text: Column) -> Column:
     """A hash that tells rows with equal ids and different texts apart."""
     return F.xxhash64(text)

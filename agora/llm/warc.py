@@ -21,6 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.llm.text import stored
+
 DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
 BREAK = struct.pack("<II", 0x184D2A50, 8) + b"--warc--"
 DICTIONARY_BYTES = 112 * 1024
@@ -109,7 +111,9 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """
     ids = pages.select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"), F.octet_length(F.coalesce("html", F.lit(""))).alias("n"))
     shared = ids.where(F.col("n") >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
-    revisits = ids.join(shared.where("copies > 1"), "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    # Stored, so that Spark can split the tasks of a payload with very many copies.
+    shared = stored(pages.sparkSession, shared.where("copies > 1").drop("copies"), "shared_payloads")
+    revisits = ids.join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
     return pages.join(revisits, "page_id", "left")
 
 
