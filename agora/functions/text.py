@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 def strip_accents(text: Column) -> Column:
     """Unicode-decompose and drop combining accent marks (``são`` → ``sao``).
 
-    Spark SQL has no Unicode normalization function, so this calls
-    ``StringUtils.stripAccents`` from Apache Commons Lang (shipped with
-    Spark) through ``reflect``: it stays in the JVM, with no Python worker.
-    ``reflect`` renders a null result as the text "null", hence the guard.
+    Letters that are no letter with a mark, such as ``ł``, stay as they are.
+    Spark SQL has no Unicode normalization function, so this calls the one of
+    ICU (shipped with Spark) through ``reflect``: it stays in the JVM, with no Python worker.
+    ``reflect`` cannot pass on a null, hence the guard.
     """
-    stripped = F.reflect(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents"), text)
-    return F.when(text.isNotNull(), stripped)
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.coalesce(text, F.lit("")), F.lit(False))
+    return F.when(text.isNotNull(), F.regexp_replace(decomposed, r"\p{Mn}+", ""))
 
 
 def fold_city(city: str | Column) -> Column:

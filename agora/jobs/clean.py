@@ -55,7 +55,7 @@ def clean_fact_tables(t: Tables, dest: str) -> DataFrame:
     publish(spark, dest, version)
     results = []
     for name in FACT_TABLES:
-        written = spark.read.parquet(f"{root}/{name}_classified")
+        written = spark.read.schema(classify(t, name).schema).parquet(f"{root}/{name}_classified")
         counts = written.groupBy("reason").count().collect()  # at most three rows
         by_reason = {r["reason"]: r["count"] for r in counts}
         n_rows = t.table(name).count()

@@ -93,28 +93,26 @@ def export_bundle(
     return spark.createDataFrame(counts, "name string, n_rows bigint")
 
 
-def export_order_lines_by_month(t: Tables, dest: str, files_per_month: int = 8) -> DataFrame:
+def export_order_lines_by_month(t: Tables, dest: str) -> DataFrame:
     """Write order lines with their order's status and purchase time, partitioned by purchase month.
 
-    Rows are spread over ``files_per_month`` writers per month by a hash of
-    the line key, so a month holding a large share of the data (a promotion
-    day) is written by several tasks instead of one.  Returns, read back from
+    Rows are gathered by month in partitions of even size, so a month holding a
+    large share of the data is written by as many tasks as it needs.  Returns, read back from
     the written folder, the rows and gross per month partition.
     """
     spark = t.spark
     orders = t.orders.select("order_id", "order_status", "order_purchase_timestamp")
     lines = t.items.join(orders, "order_id").withColumn("month", month_of())
-    spread = F.pmod(F.xxhash64("order_id", "order_item_id"), F.lit(files_per_month))
     version = new_version()
     root = data_path(dest, version)
     (
-        lines.repartition("month", spread)
+        lines.hint("rebalance", F.col("month"))
         .write.mode("errorifexists")
         .partitionBy("month")
         .parquet(root)
     )
     publish(spark, dest, version)
-    written = spark.read.parquet(root)
+    written = spark.read.schema(lines.schema).parquet(root)
     return (
         written.groupBy(F.col("month").cast("date").alias("month"))
         .agg(

@@ -1,6 +1,5 @@
 """Reusable DataFrame operators that work on any input."""
 
-from agora.operators.frequent import frequent_items
 from agora.operators.histogram import histogram
 from agora.operators.lookup import lookup_with_fallback
 from agora.operators.panels import densify
@@ -12,7 +11,6 @@ from agora.operators.skew import salted_join
 __all__ = [
     "densify",
     "fold_to_top_n",
-    "frequent_items",
     "histogram",
     "lookup_with_fallback",
     "null_profile",

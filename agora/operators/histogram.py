@@ -45,13 +45,14 @@ def histogram(
     )
     stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     equal = F.col("lo") == F.col("hi")
+    whole_unit = F.lit(round(unit)).cast("decimal(20,0)")
     # One scalar subquery with the doubled range; it is referenced once per
     # branch through a column so Spark evaluates it once instead of inlining
     # it into every expression.
     doubled = stats.select(
         F.struct(
-            F.when(equal, F.col("lo") * 2 - 1).otherwise(F.col("lo") * 2).alias("lo2"),
-            F.when(equal, F.col("hi") * 2 + 1).otherwise(F.col("hi") * 2).alias("hi2"),
+            F.when(equal, F.col("lo") * 2 - whole_unit).otherwise(F.col("lo") * 2).alias("lo2"),
+            F.when(equal, F.col("hi") * 2 + whole_unit).otherwise(F.col("hi") * 2).alias("hi2"),
         )
     ).scalar()
     lo2, hi2 = F.col("__range.lo2"), F.col("__range.hi2")

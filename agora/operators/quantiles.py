@@ -7,56 +7,37 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Buckets per refinement round, and the number of distinct values small
-# enough to finish on the driver.
+# Buckets per refinement round.
 BUCKETS = 1024
-FINISH_AT = 4096
-MAX_ROUNDS = 64
 
 
-def _values_at(vals: DataFrame, ranks: list[int], lo: float, hi: float, count: int) -> list[float]:
-    """The values of the 0-based ``ranks`` (close together) among ``vals``.
+def _value_at(vals: DataFrame, rank: int, lo: float, hi: float) -> tuple[float, int]:
+    """The value of the 0-based ``rank`` among ``vals``, and how many values are no greater.
 
-    The search range [lo, hi] holds ``count`` values and starts with no
-    values below it.  Each round counts the range's values per equal-width
+    Each round counts the values of the search range [lo, hi] per equal-width
     bucket (a partial and a final aggregate into at most BUCKETS rows) and
-    narrows the range to the buckets holding the ranks.  Once the range
-    holds at most FINISH_AT values, or a single value, its values are
-    brought to the driver with their counts and walked in order.
+    goes on with the one that holds the rank.  The smallest and the largest value never
+    share a bucket, so the range shrinks until a single value is left.
     """
     v = F.col("v")
-    offset = 0
-    for _ in range(MAX_ROUNDS):
-        in_range = vals.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
-        if lo == hi:
-            return [lo for _ in ranks]
-        if count <= FINISH_AT:
-            found, seen = {}, offset
-            for row in in_range.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect():
-                for r in ranks:
-                    if seen <= r < seen + row["c"]:
-                        found[r] = row["v"]
-                seen += row["c"]
-            return [found[r] for r in ranks]
+    below = 0
+    while True:
         width = (hi - lo) / BUCKETS
-        bucket = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(BUCKETS - 1))
+        bucket = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(BUCKETS - 1)) if width else F.lit(0)
         stats = (
-            in_range.groupBy(bucket.alias("b"))
+            vals.where(v.between(F.lit(lo), F.lit(hi)))
+            .groupBy(bucket.alias("b"))
             .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
             .orderBy("b")
             .collect()
         )
-        seen, chosen, new_offset = offset, [], None
         for row in stats:
-            if any(seen <= r < seen + row["c"] for r in ranks):
-                if new_offset is None:
-                    new_offset = seen
-                chosen.append(row)
-            seen += row["c"]
-        lo, hi = chosen[0]["lo"], chosen[-1]["hi"]
-        count = sum(row["c"] for row in stats if lo <= row["lo"] and row["hi"] <= hi)
-        offset = new_offset
-    raise RuntimeError("quantile search did not converge")
+            if below + row["c"] > rank:
+                break
+            below += row["c"]
+        lo, hi = row["lo"], row["hi"]
+        if lo == hi:
+            return lo, below + row["c"]
 
 
 def exact_quantile(
@@ -83,7 +64,8 @@ def exact_quantile(
         return None
     position = (n - 1) * p
     below, above = math.floor(position), math.ceil(position)
-    low_value, high_value = _values_at(vals, [below, above], lo, hi, n)
-    if above == below:
+    low_value, reached = _value_at(vals, below, lo, hi)
+    if above < reached:
         return low_value
+    high_value = vals.where(F.col("v") > F.lit(low_value)).agg(F.min("v")).first()[0]
     return (above - position) * low_value + (position - below) * high_value

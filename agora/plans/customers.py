@@ -22,8 +22,12 @@ from agora.model import Tables
 
 
 def _person_orders(t: Tables) -> DataFrame:
-    """``order_id, order_status, month, person`` for orders with a month and a known person."""
-    orders = t.orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
+    """``order_id, order_status, month, person`` for orders with a month and a known person.
+
+    1970-01-01 stands for an unknown purchase time and is left out like a null.
+    """
+    known = F.to_date("order_purchase_timestamp") != F.lit("1970-01-01").cast("date")
+    orders = t.orders.where(known).select(
         "order_id", "customer_id", "order_status", month_of().alias("month")
     )
     persons = t.customers.where(F.col("customer_unique_id").isNotNull()).select(

@@ -238,14 +238,21 @@ def gmv_rollup_state_category(t: Tables) -> DataFrame:
     labeled = per_state_product.join(labeled_products(t), "product_id").select(
         F.col("customer_state").alias("state"), F.col("category_label").alias("category"), "n", "gmv"
     )
+    cells = labeled.groupBy("state", "category").agg(F.sum("n").alias("n"), F.sum("gmv").alias("gmv"))
+    # A rollup of no rows has no grand total; a total over the whole table always has its row.
+    total = cells.select(F.coalesce(F.sum("n"), F.lit(0)).alias("n_items"), F.sum("gmv").cast(MONEY).alias("gmv")).select(
+        F.lit(0).alias("level"), F.lit(None).cast("string").alias("state"), F.lit(None).cast("string").alias("category"), "n_items", "gmv"
+    )
     return (
-        labeled.rollup("state", "category")
+        cells.rollup("state", "category")
         .agg(
             (F.lit(2) - F.grouping("state") - F.grouping("category")).cast("int").alias("level"),
             F.sum("n").cast("bigint").alias("n_items"),
             F.sum("gmv").cast(MONEY).alias("gmv"),
         )
         .select("level", "state", "category", "n_items", "gmv")
+        .where("level > 0")
+        .unionByName(total)
         .orderBy("level", F.asc_nulls_last("state"), F.asc_nulls_last("category"))
     )
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from agora.functions.measures import MICROS_PER_DAY, delivery_micros, month_of
 from agora.model import Tables
-from agora.operators.frequent import frequent_items
 from agora.operators.skew import salted_join
 from agora.plans.common import labeled_products
 
@@ -59,10 +58,17 @@ def approx_delivery_days_median_by_category(t: Tables, accuracy: int = MEDIAN_AC
     )
 
 
-def approx_top_sellers(t: Tables, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Sellers on at least ``support`` of all lines, found in one pass, with estimated line counts."""
+def approx_top_sellers(t: Tables, support: float = 0.01) -> DataFrame:
+    """Sellers on at least ``support`` of all lines with a seller, with their line counts.
+
+    Counts are combined before the shuffle, which carries one row per seller and
+    task.  That is cheap enough for exact counts, so nothing is estimated.
+    """
+    n_lines = t.items.agg(F.count("seller_id")).scalar()
     return (
-        frequent_items(t.items.select("seller_id"), "seller_id", support, error)
-        .select("seller_id", F.col("estimate").alias("n_items"))
+        t.items.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("n_items"))
+        .where(F.col("n_items") >= n_lines * F.lit(support))
         .orderBy(F.desc("n_items"), "seller_id")
     )

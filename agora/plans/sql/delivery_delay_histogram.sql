@@ -4,8 +4,8 @@ WITH v AS (
   FROM order_headers o JOIN order_items i ON i.order_id = o.order_id JOIN customers c ON c.customer_id = o.customer_id
   WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL
 ), mm AS (
-  SELECT CASE WHEN min(us) = max(us) THEN 2 * min(us) - 1 ELSE 2 * min(us) END AS lo2,
-         CASE WHEN min(us) = max(us) THEN 2 * max(us) + 1 ELSE 2 * max(us) END AS hi2
+  SELECT CASE WHEN min(us) = max(us) THEN 2 * min(us) - 86400000000 ELSE 2 * min(us) END AS lo2,
+         CASE WHEN min(us) = max(us) THEN 2 * max(us) + 86400000000 ELSE 2 * max(us) END AS hi2
   FROM v
 ), b AS (
   SELECT least((2 * us - lo2) * 20 // (hi2 - lo2), 19) AS bin, count(*) AS cnt FROM v, mm GROUP BY 1

@@ -3,7 +3,7 @@ WITH po AS (
   SELECT c.customer_unique_id AS person, o.order_id, o.order_status,
          CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month
   FROM order_headers o JOIN customers c ON c.customer_id = o.customer_id
-  WHERE o.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL
+  WHERE CAST(o.order_purchase_timestamp AS DATE) <> DATE '1970-01-01' AND c.customer_unique_id IS NOT NULL
 ), price AS (
   SELECT order_id, sum(price) AS price FROM order_items GROUP BY 1
 ), pm AS (

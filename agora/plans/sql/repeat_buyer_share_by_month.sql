@@ -2,7 +2,7 @@
 WITH po AS (
   SELECT c.customer_unique_id AS person, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month
   FROM order_headers o JOIN customers c ON c.customer_id = o.customer_id
-  WHERE o.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL
+  WHERE CAST(o.order_purchase_timestamp AS DATE) <> DATE '1970-01-01' AND c.customer_unique_id IS NOT NULL
 ), pm AS (
   SELECT person, month, count(*) AS n_orders FROM po GROUP BY 1, 2
 ), f AS (

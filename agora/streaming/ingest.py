@@ -35,7 +35,7 @@ def landing_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
 
 def split_good_bad(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Good lines (all fields parsed, both key parts present) and bad lines with their raw text."""
-    bad = F.col(CORRUPT).isNotNull() | F.col("order_id").isNull() | F.col("order_item_id").isNull()
+    bad = F.col(CORRUPT).isNotNull() | F.coalesce("order_id", F.lit("")).eqNullSafe("") | F.col("order_item_id").isNull()
     good = rows.where(~bad).select(*[f.name for f in SCHEMAS[TABLE].fields], "source_file")
     raw = F.coalesce(
         F.col(CORRUPT),

@@ -17,7 +17,6 @@ lines, as :func:`agora.jobs.append.append_orders` does.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from agora.functions.measures import DELIVERED, MONEY, month_of
 from agora.model import SCHEMAS, Tables
 from agora.operators.shares import share_of_total
 from agora.plans.common import labeled_products
-from agora.sources.storage import data_path, publish, read_current_parquet
+from agora.sources.storage import data_path, new_version, publish, read_current_parquet
 
 RESULT = "result"
 
@@ -45,9 +44,8 @@ def _publish_batch(dest: str, finish: Callable[[DataFrame], DataFrame] | None):
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         result = finish(batch) if finish else batch
-        # Named by batch id so versions sort in processing order; the suffix
-        # keeps a retried batch from colliding with its first attempt.
-        version = f"b{epoch:012d}-{uuid.uuid4().hex[:12]}"
+        # Versions sort by time, also across checkpoints, whose batch numbers start anew.
+        version = new_version()
         result.write.mode("errorifexists").parquet(f"{data_path(dest, version)}/{RESULT}")
         publish(spark, dest, version)
 

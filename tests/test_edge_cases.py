@@ -174,3 +174,48 @@ def test_empty_tables(spark):
         charts.scatter_items_vs_payment,
     ):
         assert rows(fn(e)) == [], fn.__name__
+
+
+def test_empty_tables_keep_totals_and_schemas(spark, scratch):
+    from agora.jobs.clean import clean_fact_tables
+    from agora.jobs.export import export_order_lines_by_month
+    from agora.plans import delivery
+
+    t = empty_tables(spark)
+    assert rows(delivery.gmv_rollup_state_category(t)) == [(0, None, None, 0, None)]
+    assert [tuple(r)[1:] for r in clean_fact_tables(t, f"{scratch}/clean").collect()] == [(0, 0, 0, 0, 0)] * 2
+    assert export_order_lines_by_month(t, f"{scratch}/months").collect() == []
+
+
+def test_histogram_of_equal_values_is_one_unit_wide(spark):
+    from agora.operators import histogram
+
+    day = 86_400_000_000
+    got = histogram(spark.createDataFrame([(5 * day // 2,)] * 3, "v long"), "v", bins=4, unit=float(day)).collect()
+    assert (got[0].lower, got[-1].upper, sum(r.cnt for r in got)) == (2.0, 3.0, 3)
+
+
+def test_repeated_seeding_always_finds_free_ids(spark):
+    from agora.jobs.seed import seed_orders
+
+    t = edge_tables(spark)
+    stored = t.orders.collect()
+    seen = len(stored)
+    for _ in range(6):
+        stored += seed_orders(t, 3, "2020-01-01 00:00:00").collect()
+        t = t.replace(order_headers=spark.createDataFrame(stored, t.orders.schema))
+    assert len({r.order_id for r in stored}) == len(stored) == seen + 18
+
+
+def test_accents_go_and_other_letters_stay(spark):
+    from agora.functions.text import strip_accents
+
+    df = spark.createDataFrame([("S\u00e3o \u0141\u00f3d\u017a \u0111",), (None,), ("",)], "c string")
+    assert rows(df.select(strip_accents(df.c))) == [("Sao \u0141odz \u0111",), (None,), ("",)]
+
+
+def test_unknown_purchase_dates_start_no_cohort(spark):
+    from agora.plans import customers
+
+    t = edge_tables(spark)
+    assert all(r[0].year > 1970 for r in customers.first_purchase_cohorts(t).collect())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
@@ -15,7 +14,6 @@ from agora.functions.measures import ratio_half_up
 from agora.operators import (
     densify,
     fold_to_top_n,
-    frequent_items,
     histogram,
     lookup_with_fallback,
     numeric_profile,
@@ -130,23 +128,6 @@ def test_ratio_half_up_is_exact(spark, pairs, scale):
         assert abs(value - q.quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)) <= Decimal(1).scaleb(-scale)
 
 
-def test_frequent_items_meets_its_error_bounds(spark):
-    # Skewed made-up keys: one key holds a third of all rows.
-    rng = np.random.default_rng(11)
-    keys = ["hot"] * 3000 + [f"k{int(x)}" for x in rng.zipf(1.6, 6000) % 400]
-    df = spark.createDataFrame([(k,) for k in keys], "seller_id string").repartition(6)
-    got = {r["seller_id"]: r["estimate"] for r in frequent_items(df, "seller_id", 0.01, 0.001).collect()}
-    true = Counter(keys)
-    n = len(keys)
-    for key, count in true.items():
-        if count >= 0.01 * n:
-            assert key in got
-        if count < 0.009 * n:
-            assert key not in got
-    for key, est in got.items():
-        assert true[key] - 0.001 * n <= est <= true[key]
-
-
 def test_numeric_profile_matches_numpy(spark):
     rng = np.random.default_rng(5)
     a = rng.integers(0, 100, 301).tolist()
@@ -174,6 +155,14 @@ def test_exact_quantile_refines_over_many_distinct_values(spark):
     assert exact_quantile(spark.createDataFrame([(None,)], "x double"), "x") is None
 
 
+def test_exact_quantile_between_two_repeated_values(spark):
+    from agora.operators.quantiles import exact_quantile
+
+    halves = spark.range(10_000).select((F.col("id") % 2 + 1).alias("x"))
+    assert exact_quantile(halves, "x") == 1.5
+    assert exact_quantile(halves, "x", 0.25) == 1.0
+
+
 def test_salted_join_equals_plain_join(spark):
     # Made-up lines where one product holds a third of all rows.
     lines = spark.createDataFrame(
