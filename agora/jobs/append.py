@@ -119,6 +119,8 @@ def insert_order_and_refresh(
         F.lit(1).alias("payment_installments"),
         total.cast("decimal(12,2)").alias("payment_value"),
     )
+    if order.isEmpty():
+        raise RuntimeError("a new order needs a stored customer, product and seller")
     result = append_orders(spark, store, order, item, payment).collect()
     if not all(r["accepted"] for r in result):
         raise RuntimeError("the new order was rejected by the key checks")
