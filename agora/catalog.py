@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agora.jobs import clean, export, seed
 from agora.model import Tables
-from agora.plans import breakdowns, charts, customers, delivery, geo, quality, reports, sketches
+from agora.plans import baskets, breakdowns, charts, customers, delivery, geo, quality, reports, reviews, sketches
 from agora.sources.storage import scratch_path
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -109,6 +109,14 @@ late_delivery_by_seller_state = on_folder(delivery.late_delivery_by_seller_state
 repeat_buyer_share_by_month = on_folder(customers.repeat_buyer_share_by_month)
 first_purchase_cohorts = on_folder(customers.first_purchase_cohorts)
 
+customer_rfm_scores = writing_to_scratch(customers.customer_rfm_scores, "customer_rfm_scores")
+products_bought_together = on_folder(baskets.products_bought_together)
+
+# Reviews.
+review_score_by_lateness = on_folder(reviews.review_score_by_lateness)
+review_terms_by_score = on_folder(reviews.review_terms_by_score)
+bad_review_risk = on_folder(reviews.bad_review_risk)
+
 # Places.
 normalized_city_orders = on_folder(geo.normalized_city_orders)
 zip_centroids = on_folder(geo.zip_centroids)

@@ -18,6 +18,12 @@ def strip_accents(text: Column) -> Column:
     return F.when(text.isNotNull(), F.regexp_replace(decomposed, r"\p{Mn}+", ""))
 
 
+def folded_words(text: Column) -> Column:
+    """The words of ``text`` without accents and in lower case: its longest runs of letters of any script."""
+    folded = F.lower(F.regexp_replace(strip_accents(text), r"\p{M}+", ""))
+    return F.array_remove(F.split(folded, r"\P{L}+"), "")
+
+
 def fold_city(city: str | Column) -> Column:
     """Fold one place's spellings together.
 

@@ -80,9 +80,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("geolocation_city", _S),
         ("geolocation_state", _S),
     ),
+    "order_reviews": _schema(
+        ("review_id", _S),
+        ("order_id", _S),
+        ("review_score", _I),
+        ("review_comment_title", _S),
+        ("review_comment_message", _S),
+        ("review_creation_date", _TS),
+        ("review_answer_timestamp", _TS),
+    ),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# The tables that are loaded, checked and published together; reviews arrive on their own.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "order_reviews")
 
 # Primary keys of the keyed tables; geolocation has none.
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
@@ -133,7 +143,7 @@ def read_table(spark: SparkSession, folder: str, name: str, suffix: str = ".parq
 
 @dataclass
 class Tables:
-    """The eight marketplace tables as DataFrames.
+    """The marketplace tables as DataFrames.
 
     Build it from a folder of Parquet tables with :meth:`parquet`, or from
     DataFrames directly.  Tables are read only when first used, so a report
@@ -203,3 +213,7 @@ class Tables:
     @property
     def geolocation(self) -> DataFrame:
         return self.table("geolocation")
+
+    @property
+    def reviews(self) -> DataFrame:
+        return self.table("order_reviews")

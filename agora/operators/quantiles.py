@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 
 
-def _value_at(vals: DataFrame, rank: int, lo: float, hi: float) -> tuple[float, int]:
+def value_at_rank(vals: DataFrame, rank: int, lo: float, hi: float) -> tuple[float, int]:
     """The value of the 0-based ``rank`` among ``vals``, and how many values are no greater.
 
     Each round counts the values of the search range [lo, hi] per equal-width
@@ -64,7 +64,7 @@ def exact_quantile(
         return None
     position = (n - 1) * p
     below, above = math.floor(position), math.ceil(position)
-    low_value, reached = _value_at(vals, below, lo, hi)
+    low_value, reached = value_at_rank(vals, below, lo, hi)
     if above < reached:
         return low_value
     high_value = vals.where(F.col("v") > F.lit(low_value)).agg(F.min("v")).first()[0]

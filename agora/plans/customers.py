@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from agora.functions.measures import DELIVERED, MONEY, month_of, ratio_half_up
 from agora.model import Tables
+from agora.operators.quantiles import value_at_rank
 
 
 def _person_orders(t: Tables) -> DataFrame:
@@ -124,3 +125,52 @@ def first_purchase_cohorts(t: Tables) -> DataFrame:
         )
         .orderBy(F.asc_nulls_last("cohort_month"), F.asc_nulls_last("months_since"))
     )
+
+
+def _fifth(persons: DataFrame, measure: Column, n: int) -> Column:
+    """1 to 5 by how many of the ``n`` persons have a smaller ``measure``: 1 + floor(5 * smaller / n).
+
+    A person is in a higher fifth than k if at least k fifths of all persons are
+    smaller, that is, if the last of those k fifths is.  Four such values decide.
+    """
+    value = measure.cast("double")
+    values = persons.select(value.alias("v"))
+    low, high = values.agg(F.min("v"), F.max("v")).first()
+    score = F.lit(1)
+    for k in range(1, 5):
+        last, _ = value_at_rank(values, -(-k * n // 5) - 1, low, high)
+        score = score + (value > last).cast("int")
+    return score
+
+
+def customer_rfm_scores(t: Tables, dest: str) -> DataFrame:
+    """Every buying person with how recently, how often and for how much they bought, each scored 1 to 5.
+
+    Delivered orders count.  Equal values get equal scores and 5 is best.
+    Persons are written once to ``dest``, a new folder, and the values
+    that part the fifths are found by counting, not by sorting all persons.
+    """
+    known = F.col("order_purchase_timestamp") != F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    orders = t.orders.where((F.col("order_status") == DELIVERED) & known).select(
+        "order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("day")
+    )
+    spent = t.items.groupBy("order_id").agg(F.sum("price").alias("spent"))
+    buyers = t.customers.where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
+    (
+        orders.join(spent, "order_id", "left")
+        .join(buyers, "customer_id")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.max("day").alias("last_day"),
+            F.count(F.lit(1)).alias("n_orders"),
+            F.coalesce(F.sum("spent"), F.lit(0)).cast(MONEY).alias("gmv"),
+        )
+        .write.parquet(dest)
+    )
+    schema = f"customer_unique_id string, last_day date, n_orders bigint, gmv {MONEY}"
+    persons = t.spark.read.schema(schema).parquet(dest)
+    n, latest = persons.agg(F.count(F.lit(1)), F.max("last_day")).first()
+    persons = persons.withColumn("recency_days", F.date_diff(F.lit(latest).cast("date"), "last_day"))
+    measures = {"r_score": -F.col("recency_days"), "f_score": F.col("n_orders"), "m_score": F.col("gmv")}
+    scores = [(_fifth(persons, m, n) if n else F.lit(1)).alias(name) for name, m in measures.items()]
+    return persons.select("customer_unique_id", "recency_days", "n_orders", "gmv", *scores)

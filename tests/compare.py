@@ -17,6 +17,7 @@ TABLES = (
     "products",
     "category_translation",
     "geolocation",
+    "order_reviews",
 )
 
 
