@@ -24,12 +24,13 @@ def main() -> None:
     parser.add_argument("query", choices=names)
     parser.add_argument("folder", help="folder holding <table>.parquet for the eight tables")
     parser.add_argument("--csv", metavar="DEST", help="publish the result as CSV under DEST")
+    parser.add_argument("--one-file", action="store_true", help="write the CSV as one file, for small results")
     parser.add_argument("--rows", type=int, default=20, help="rows to print (default 20)")
     args = parser.parse_args()
     spark = build_session("agora-" + args.query)
     result = getattr(catalog, args.query)(spark, args.folder)
     if args.csv:
-        export_csv(spark, args.query, result, args.csv).show(args.rows, truncate=False)
+        export_csv(spark, args.query, result, args.csv, args.one_file).show(args.rows, truncate=False)
     else:
         result.show(args.rows, truncate=False)
 

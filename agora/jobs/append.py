@@ -8,9 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.functions.measures import MONEY
+from agora.jobs.export import CHART_DATASETS
 from agora.jobs.seed import seed_orders
-from agora.model import SCHEMAS, Tables
+from agora.model import APPENDED, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, Tables
 from agora.plans.charts import line_monthly_gmv
+from agora.sources.storage import Publisher, data_path, discard, new_version, publish, read_current_parquet
 
 
 def _repeated_keys(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -19,33 +22,30 @@ def _repeated_keys(stored: DataFrame, batch: DataFrame, keys: list[str]) -> Data
     null_or_twice = in_batch.where(
         reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]) | (F.col("n") > 1)
     ).select(*keys)
-    already = batch.select(*keys).join(stored.select(*keys), keys, "left_semi")
+    already = stored.select(*keys).join(batch.select(*keys), keys, "left_semi")
     return null_or_twice.unionByName(already)
 
 
 def _missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("__v")).distinct()
-    return values.join(parent.select(F.col(parent_column).alias("__v")), "__v", "left_anti")
+    found = parent.select(F.col(parent_column).alias("__v")).join(values, "__v", "left_semi")
+    return values.join(found, "__v", "left_anti")
 
 
-def batch_violations(stored: Tables, orders: DataFrame, items: DataFrame, payments: DataFrame) -> int:
+def batch_violations(stored: Tables, batch: Tables) -> int:
     """Number of key problems the batch would cause over stored plus batch rows.
 
-    The batch is small next to the stored tables, so each check is a semi or
-    anti join of the batch keys against stored keys, which the planner can
-    run as a broadcast of the batch side.
+    In every check the stored table is the side that is filtered by the
+    batch's keys.  So the planner can send a small batch to all executors and scan the
+    stored keys where they are, without a shuffle.
     """
-    checks = [
-        _repeated_keys(stored.orders, orders, ["order_id"]).select(F.lit(1).alias("x")),
-        _repeated_keys(stored.items, items, ["order_id", "order_item_id"]).select(F.lit(1).alias("x")),
-        _repeated_keys(stored.payments, payments, ["order_id", "payment_sequential"]).select(
-            F.lit(1).alias("x")
-        ),
-        _missing_parents(orders, "customer_id", stored.customers, "customer_id").select(F.lit(1).alias("x")),
-        _missing_parents(items, "product_id", stored.products, "product_id").select(F.lit(1).alias("x")),
-        _missing_parents(items, "seller_id", stored.sellers, "seller_id").select(F.lit(1).alias("x")),
+    checks = [_repeated_keys(stored.table(name), batch.table(name), list(PRIMARY_KEYS[name])) for name in APPENDED]
+    checks += [
+        _missing_parents(batch.table(fk.child), fk.column, stored.table(fk.parent), fk.parent_column)
+        for fk in FOREIGN_KEYS
+        if fk.parent not in APPENDED
     ]
-    return reduce(DataFrame.unionByName, checks).count()
+    return reduce(DataFrame.unionByName, [c.select(F.lit(1).alias("x")) for c in checks]).count()
 
 
 def _conform(df: DataFrame, table: str) -> DataFrame:
@@ -59,40 +59,38 @@ def append_orders(
 
     The batch is rejected as a whole when any batch key is null or repeated
     over stored plus batch rows, or a batch row names a customer, product or
-    seller that does not exist.  Accepted batches are appended orders first,
-    then lines, then payments, so a reader never sees lines without their
-    order.  The three appends are separate commits: a failure between them
-    can leave orders without their lines, which a rerun of the remaining
-    appends completes.  Returns one row per batch order with ``accepted``.
+    seller that does not exist.
+
+    The three tables of a batch are written to a folder of their own, where
+    no reader looks yet, and checked there.  Publishing that folder is a single
+    step, so readers (:meth:`~agora.model.Tables.folder`) see the whole batch or nothing, and after a failure the job can simply
+    run again.  Returns one row per batch order with ``accepted``.
     """
-    stored = Tables.folder(spark, store)
-    orders, items, payments = (
-        _conform(orders, "order_headers"),
-        _conform(items, "order_items"),
-        _conform(payments, "order_payments"),
-    )
-    accepted = batch_violations(stored, orders, items, payments) == 0
+    appended, version = f"{store.rstrip('/')}/appended", new_version()
+    root = data_path(appended, version)
+    for name, rows in zip(APPENDED, (orders, items, payments), strict=True):
+        _conform(rows, name).write.mode("errorifexists").parquet(f"{root}/{name}")
+    accepted = batch_violations(Tables.folder(spark, store), Tables.folder(spark, root)) == 0
     if accepted:
-        orders.write.mode("append").parquet(f"{store}/order_headers")
-        items.write.mode("append").parquet(f"{store}/order_items")
-        payments.write.mode("append").parquet(f"{store}/order_payments")
+        publish(spark, appended, version)
+    else:
+        discard(spark, appended, version)
     return orders.select("order_id", F.lit(accepted).alias("accepted"))
 
 
-def insert_order_and_refresh(
+def insert_order(
     spark: SparkSession,
     store: str,
     as_of: dt.datetime | str,
     price: str = "100.00",
     freight: str = "10.00",
     seed: int = 0,
-) -> DataFrame:
-    """Insert one delivered order with one line and one payment, then recompute monthly GMV.
+) -> bool:
+    """Insert one delivered order with one line and one payment; False if no customer, product or seller is stored.
 
     The order comes from :func:`~agora.jobs.seed.seed_orders`; its line uses
     the smallest existing product and seller ids, and it is paid in full by
-    one credit-card instalment.  Returns the monthly GMV chart over the
-    stored tables after the insert.
+    one credit-card instalment.
     """
     stored = Tables.folder(spark, store)
     # The seeded id depends on which ids are stored, so the one new order row
@@ -120,8 +118,50 @@ def insert_order_and_refresh(
         total.cast("decimal(12,2)").alias("payment_value"),
     )
     if order.isEmpty():
-        raise RuntimeError("a new order needs a stored customer, product and seller")
+        return False
     result = append_orders(spark, store, order, item, payment).collect()
     if not all(r["accepted"] for r in result):
         raise RuntimeError("the new order was rejected by the key checks")
+    return True
+
+
+def insert_order_and_refresh(
+    spark: SparkSession,
+    store: str,
+    as_of: dt.datetime | str,
+    price: str = "100.00",
+    freight: str = "10.00",
+    seed: int = 0,
+) -> DataFrame:
+    """Insert one order (:func:`insert_order`) and return monthly GMV over the stored tables with it."""
+    if not insert_order(spark, store, as_of, price, freight, seed):
+        raise RuntimeError("a new order needs a stored customer, product and seller")
     return line_monthly_gmv(Tables.folder(spark, store))
+
+
+def republish_charts(t: Tables, publishers: dict[str, Publisher]) -> None:
+    """Compute every chart dataset and publish it at the place its publisher stands for."""
+    for name, dataset in CHART_DATASETS:
+        publishers[name].write(dataset(t), name)
+
+
+def republish_charts_after_insert(spark: SparkSession, store: str, charts: str, as_of: dt.datetime | str) -> DataFrame:
+    """Publish the six chart datasets, insert one order, and publish all six again at the same places.
+
+    Each dataset has one place, ``{charts}/{name}``, where readers find its
+    latest whole result.  Without a stored customer, product or seller
+    nothing is inserted.  Returns the four GMV charts as
+    readers now find them: ``chart``, ``label`` and ``gmv``.
+    """
+    publishers = {name: Publisher(f"{charts}/{name}", keep=1) for name, _ in CHART_DATASETS}
+    republish_charts(Tables.folder(spark, store), publishers)
+    insert_order(spark, store, as_of)
+    republish_charts(Tables.folder(spark, store), publishers)
+    labels = {"pie_gmv_by_category": "category", "bar_top_states_gmv": "state", "barh_top_sellers_gmv": "seller_id", "line_monthly_gmv": "month"}
+    found = [
+        read_current_parquet(spark, f"{charts}/{name}", name).select(
+            F.lit(name).alias("chart"), F.col(label).cast("string").alias("label"), F.col("gmv").cast(MONEY).alias("gmv")
+        )
+        for name, label in labels.items()
+    ]
+    return reduce(DataFrame.unionByName, found)

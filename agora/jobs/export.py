@@ -45,11 +45,14 @@ CHART_DATASETS: tuple[tuple[str, Report], ...] = (
 )
 
 
-def export_csv(spark: SparkSession, name: str, df: DataFrame, dest: str) -> DataFrame:
-    """Write one result as CSV with a header as a new published version; return it read back."""
+def export_csv(spark: SparkSession, name: str, df: DataFrame, dest: str, single_file: bool = True) -> DataFrame:
+    """Write one result as CSV with a header as a new published version; return it read back.
+
+    Finished reports are small and fit one file; pass ``single_file=False`` for results that grow with the data.
+    """
     version = new_version()
     path = f"{data_path(dest, version)}/{name}"
-    write_csv(df, path, single_file=True)
+    write_csv(df, path, single_file)
     publish(spark, dest, version)
     return read_csv(spark, path, df.schema)
 

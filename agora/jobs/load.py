@@ -15,7 +15,7 @@ from agora.sources.storage import data_path, new_version, publish
 RESULT_SCHEMA = "table_name string, n_rows bigint, n_bad_rows bigint, published boolean"
 
 
-def load_dataset(spark: SparkSession, sources: Mapping[str, str], dest: str) -> DataFrame:
+def load_dataset(spark: SparkSession, sources: Mapping[str, str], dest: str, multiline: bool = True) -> DataFrame:
     """Load every table from its CSV file into a new version under ``dest``.
 
     ``sources`` maps each table name to its CSV path.  Every column of every
@@ -24,6 +24,9 @@ def load_dataset(spark: SparkSession, sources: Mapping[str, str], dest: str) ->
     copy; the version is published only when no table has a bad row, so the
     previously published set stays current otherwise.  Returns one row per
     table with its row count, bad-row count and whether the set was published.
+
+    Quoted fields may hold line breaks.  Spark then reads each file in one task; pass
+    ``multiline=False`` for very large files known to have none.
     """
     missing = [name for name in LOAD_ORDER if name not in sources]
     if missing:
@@ -31,7 +34,7 @@ def load_dataset(spark: SparkSession, sources: Mapping[str, str], dest: str) ->
     version = new_version()
     root = data_path(dest, version)
     for name in LOAD_ORDER:
-        read_table_csv(spark, name, sources[name]).write.mode("errorifexists").parquet(f"{root}/{name}")
+        read_table_csv(spark, name, sources[name], multiline).write.mode("errorifexists").parquet(f"{root}/{name}")
 
     written = Tables.folder(spark, root)
     counts = reduce(DataFrame.unionByName, [bad_row_counts(written, name) for name in LOAD_ORDER])
@@ -44,15 +47,16 @@ def load_dataset(spark: SparkSession, sources: Mapping[str, str], dest: str) ->
     )
 
 
-def ingest_table_csv(spark: SparkSession, table: str, path: str, dest: str) -> DataFrame:
+def ingest_table_csv(spark: SparkSession, table: str, path: str, dest: str, multiline: bool = True) -> DataFrame:
     """Read one table's CSV with its fixed schema into Parquet under ``dest``; fail on any bad value.
 
     Writing every column forces every field to be parsed, so ``FAILFAST``
     rejects the whole file on the first unparsable value and nothing is
     published.  Returns the table read back from the published version.
+    ``multiline`` is as for :func:`load_dataset`.
     """
     version = new_version()
     out = f"{data_path(dest, version)}/{table}"
-    read_table_csv(spark, table, path).write.mode("errorifexists").parquet(out)
+    read_table_csv(spark, table, path, multiline).write.mode("errorifexists").parquet(out)
     publish(spark, dest, version)
     return spark.read.parquet(out)

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from agora.sources.storage import data_path, published_versions
+
 _S = T.StringType()
 _I = T.IntegerType()
 _D = T.DoubleType()
@@ -136,9 +138,13 @@ LOAD_ORDER: tuple[str, ...] = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str, suffix: str = ".parquet") -> DataFrame:
-    """Read ``{folder}/{name}{suffix}`` with its fixed schema (no inference)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}{suffix}")
+# Tables that grow by batches of new orders.
+APPENDED: tuple[str, ...] = ("order_headers", "order_items", "order_payments")
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``{folder}/{name}.parquet`` with its fixed schema (no inference)."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass
@@ -160,8 +166,18 @@ class Tables:
 
     @classmethod
     def folder(cls, spark: SparkSession, root: str) -> Tables:
-        """Tables stored as Parquet folders ``{root}/{name}`` (the layout the jobs write)."""
-        return cls(spark, loader=lambda name: read_table(spark, root, name, suffix=""))
+        """Tables stored as Parquet folders ``{root}/{name}`` (the layout the jobs write).
+
+        Orders, lines and payments include the batches appended under ``{root}/appended``.
+        """
+        appended = f"{root.rstrip('/')}/appended"
+        batches = published_versions(spark, appended)
+
+        def load(name: str) -> DataFrame:
+            more = [f"{data_path(appended, v)}/{name}" for v in batches] if name in APPENDED else []
+            return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}", *more)
+
+        return cls(spark, loader=load)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> Tables:

@@ -15,19 +15,23 @@ def salted_join(
     spread_by: Sequence[str],
     salts: int = 16,
     how: str = "inner",
+    hot_share: float = 0.01,
 ) -> DataFrame:
-    """Join ``big`` to ``small`` on ``key``, splitting each key of ``big`` over ``salts`` tasks.
+    """Join ``big`` to ``small`` on ``key``, splitting the hot keys of ``big`` over ``salts`` tasks each.
 
-    Rows of ``big`` get a salt from a hash of ``spread_by`` (columns that
-    vary within a key, such as an order id), so a key holding a third of all
-    rows is shuffled to ``salts`` reducers instead of one; ``small`` is
+    A key is hot if it holds at least ``hot_share`` of the rows, so there are at
+    most 1 / ``hot_share`` of them, found by a count that runs now.  Their rows
+    get a salt from a hash of ``spread_by`` (columns that
+    vary within a key, such as an order id), and only their rows of ``small`` are
     repeated once per salt.  The salt is a hash of the row's own values, so a
     retried task salts every row the same way.  ``small`` must hold at most
     one row per key for the result to equal the plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts)).cast("int")
-    salted_big = big.withColumn("__salt", salt)
-    salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(salted_small, [key, "__salt"], how).drop("__salt")
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    hot_keys = [r[key] for r in counts.where(F.col("n") >= counts.agg(F.sum("n")).scalar() * hot_share).where(F.col(key).isNotNull()).collect()]
+    is_hot = F.col(key).isin(hot_keys) if hot_keys else F.lit(False)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts)).cast("int")).otherwise(F.lit(0))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return big.withColumn("__salt", salt).join(small.withColumn("__salt", F.explode(copies)), [key, "__salt"], how).drop("__salt")

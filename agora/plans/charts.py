@@ -28,6 +28,7 @@ from agora.plans.common import (
     labeled_products,
     monthly_category_gmv_rows,
 )
+from agora.sources.storage import written_once
 
 
 def _delivered_gmv_by_label(t: Tables) -> DataFrame:
@@ -149,13 +150,18 @@ def monthly_category_gmv(t: Tables) -> DataFrame:
     )
 
 
+def _monthly_category_gmv_once(t: Tables) -> DataFrame:
+    """Monthly category GMV, written to the shared folder: a panel uses these few rows several times, the facts once."""
+    return written_once(t.spark, monthly_category_gmv_rows(t), "monthly_category_gmv")
+
+
 def fold_monthly_category_gmv(t: Tables, n: int = 8) -> DataFrame:
     """Monthly category GMV with all but the top ``n`` labels of the whole period folded into Other.
 
     Top labels are chosen over every row (null month included); rows with a
     null month are dropped afterwards.  No zero-filling.
     """
-    folded = fold_to_top_n(monthly_category_gmv_rows(t), ["month"], "category", "gmv", n, OTHER)
+    folded = fold_to_top_n(_monthly_category_gmv_once(t), ["month"], "category", "gmv", n, OTHER)
     return folded.where(F.col("month").isNotNull()).orderBy(
         "month", F.desc_nulls_first("gmv"), F.asc_nulls_last("category")
     )
@@ -163,9 +169,9 @@ def fold_monthly_category_gmv(t: Tables, n: int = 8) -> DataFrame:
 
 def densify_monthly_category_gmv(t: Tables) -> DataFrame:
     """Monthly category GMV with a row for every (month, label) pair seen, 0.00 where missing."""
-    return densify(monthly_category_gmv_rows(t), ["month"], "category", "gmv").orderBy(
-        F.asc_nulls_last("month"), "__pos"
-    ).drop("__pos")
+    return densify(_monthly_category_gmv_once(t), ["month"], "category", "gmv").orderBy(
+        F.asc_nulls_last("month"), F.asc_nulls_last("category")
+    )
 
 
 def monthly_category_panel(t: Tables, n: int = 8) -> DataFrame:
@@ -174,16 +180,16 @@ def monthly_category_panel(t: Tables, n: int = 8) -> DataFrame:
     Labels are numbered by overall rank with Other last; every month with
     data gets one row per label (a top label named Other merges into it).
     """
-    rows = monthly_category_gmv_rows(t)
+    rows = _monthly_category_gmv_once(t)
     top = top_labels(rows, "category", "gmv", n)
     folded = fold_to_top_n(rows, ["month"], "category", "gmv", n, OTHER, top=top).where(F.col("month").isNotNull())
     spark = t.spark
-    other = spark.range(1).select(F.lit(OTHER).alias("category"), F.lit(n + 1).alias("__pos"))
-    labels = top.where(F.col("category") != OTHER).select("category", F.col("rank").alias("__pos")).unionByName(other)
+    other = spark.range(1).select(F.lit(OTHER).alias("category"), F.lit(n + 1).alias("place"))
+    labels = top.where(F.col("category") != OTHER).select("category", F.col("rank").alias("place")).unionByName(other)
     panel = densify(folded, ["month"], "category", "gmv", labels=labels)
     return panel.select(
-        "category", "month", "gmv", F.date_format("month", "yyyy-MM").alias("month_str"), "__pos"
-    ).orderBy("month", "__pos").drop("__pos")
+        "category", "month", "gmv", F.date_format("month", "yyyy-MM").alias("month_str"), "place"
+    ).orderBy("month", "place").drop("place")
 
 
 def delivery_delay_histogram(t: Tables, bins: int = 20) -> DataFrame:

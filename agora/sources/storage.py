@@ -1,17 +1,20 @@
 """Versioned publishing of written results, and the session's shared work folder.
 
-Jobs never delete or overwrite what a reader may be using.  Each run writes
-into a new version folder, and only after every write has committed does it
-add a small pointer naming that version.  Readers resolve the newest pointer,
-so they see either the previous complete result or the new one, never a
+Jobs never overwrite what a reader may be using.  Each run writes into a new
+version folder, and only after every write has committed does it add an empty
+file named after that version.  Readers list those names and take the newest, so
+they see either the previous complete result or the new one, never a
 half-written mix, and a failed run leaves the last good version in place.
-Old versions are kept; removing them is a retention decision for the owner
-of the storage.
+
+A job that publishes again and again retires the versions that it replaced
+itself (:class:`Publisher`).  Versions of earlier runs are kept: removing them is up to
+the owner of the storage, and :func:`replaced_versions` lists them.  To retire
+one, remove its file below ``published`` first and its folder below ``data`` after.
 
 Layout under a destination::
 
     dest/data/<version>/...        the written results of one run
-    dest/published/<version>/      a one-line text file naming <version>
+    dest/published/<version>       an empty file: <version> is complete
 """
 
 from __future__ import annotations
@@ -20,7 +23,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,22 +52,69 @@ def data_path(dest: str, version: str) -> str:
     return f"{dest.rstrip('/')}/data/{version}"
 
 
+def _at(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and ``path`` as it knows it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
 def publish(spark: SparkSession, dest: str, version: str) -> None:
     """Make ``version`` the current one under ``dest`` (after its data has committed)."""
-    pointer = f"{dest.rstrip('/')}/published/{version}"
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("errorifexists").text(pointer)
+    files, pointer = _at(spark, f"{dest.rstrip('/')}/published/{version}")
+    files.create(pointer, False).close()
+
+
+def published_versions(spark: SparkSession, dest: str) -> list[str]:
+    """All published versions under ``dest``, oldest first; found by one listing, without reading a file."""
+    files, folder = _at(spark, f"{dest.rstrip('/')}/published")
+    if not files.exists(folder):
+        return []
+    return sorted(name for name in (f.getPath().getName() for f in files.listStatus(folder)) if name.startswith("v"))
 
 
 def current_version(spark: SparkSession, dest: str) -> str | None:
     """The newest published version under ``dest``, or None if nothing was published."""
-    try:
-        pointers = spark.read.text(f"{dest.rstrip('/')}/published/*")
-    except Exception as exc:  # no pointer written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    row = pointers.agg(F.max("value").alias("v")).first()
-    return row["v"] if row else None
+    return max(published_versions(spark, dest), default=None)
+
+
+def replaced_versions(spark: SparkSession, dest: str) -> list[str]:
+    """Published versions under ``dest`` that a newer one has replaced, oldest first."""
+    return published_versions(spark, dest)[:-1]
+
+
+class Publisher:
+    """Publishes versions at one destination and retires those of its own that it has replaced.
+
+    The ``keep`` newest stay, so that readers who found one a moment ago can finish.
+    What other runs published is never touched.
+    """
+
+    def __init__(self, dest: str, keep: int = 2):
+        self.dest, self.keep = dest, keep
+        self._own: list[str] = []
+
+    def write(self, df: DataFrame, name: str) -> None:
+        """Write ``df`` as Parquet table ``name`` of a new version and make that the current one."""
+        spark, version = df.sparkSession, new_version()
+        df.write.mode("errorifexists").parquet(f"{data_path(self.dest, version)}/{name}")
+        publish(spark, self.dest, version)
+        self._own.append(version)
+        while len(self._own) > self.keep:
+            discard(spark, self.dest, self._own.pop(0))
+
+
+def discard(spark: SparkSession, dest: str, version: str) -> None:
+    """Remove a ``version`` that the calling run has made itself: first from the list, then its data."""
+    for path in (f"{dest.rstrip('/')}/published/{version}", data_path(dest, version)):
+        files, where = _at(spark, path)
+        files.delete(where, True)
+
+
+def written_once(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for results that are used several times."""
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def current_path(spark: SparkSession, dest: str) -> str:

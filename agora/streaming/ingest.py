@@ -12,37 +12,39 @@ from agora.sources.csv import READ_OPTIONS
 
 CORRUPT = "_corrupt_record"
 TABLE = "order_items"
+LINE = T.StructType([T.StructField("line", T.StringType())])
+# Read as CSV with one column: no character of a line separates or quotes, and each file's header line is left out.
+WHOLE_LINES = {"header": "true", "sep": "\u0001", "quote": "", "escape": "\u0002", "nullValue": "\u0003", "lineSep": "\n"}
 
 
 def landing_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream CSV files of order lines under ``landing`` (a folder or glob) with a fixed schema.
+    """Stream the lines of the CSV files under ``landing`` (a folder or glob), parsed with a fixed schema.
 
     Fields bind by position.  Parsing is permissive so one bad line does not
-    stop the stream: a line with an unparsable field keeps its raw text in
-    ``_corrupt_record``.  Each row carries the file it came from.
+    stop the stream: a line with an unparsable field has ``_corrupt_record``.
+    Each row carries its ``line`` as it came and the file it came from.
     """
-    schema = T.StructType([*SCHEMAS[TABLE].fields, T.StructField(CORRUPT, T.StringType(), True)])
-    reader = (
-        spark.readStream.schema(schema)
-        .options(**READ_OPTIONS)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-    )
+    schema = T.StructType([*SCHEMAS[TABLE].fields, T.StructField(CORRUPT, T.StringType())])
+    reader = spark.readStream.schema(LINE).options(**WHOLE_LINES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(landing).withColumn("source_file", F.col("_metadata.file_path"))
+    lines = reader.csv(landing).select(F.regexp_replace("line", "\r$", "").alias("line"), F.col("_metadata.file_path").alias("source_file"))
+    options = {k: v for k, v in READ_OPTIONS.items() if k not in ("header", "encoding", "enforceSchema")}
+    parsed = F.from_csv("line", schema.toDDL(), options | {"columnNameOfCorruptRecord": CORRUPT})
+    return lines.select("line", "source_file", parsed.alias("p")).select("p.*", "line", "source_file")
 
 
 def split_good_bad(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Good lines (all fields parsed, both key parts present) and bad lines with their raw text."""
     bad = F.col(CORRUPT).isNotNull() | F.coalesce("order_id", F.lit("")).eqNullSafe("") | F.col("order_item_id").isNull()
     good = rows.where(~bad).select(*[f.name for f in SCHEMAS[TABLE].fields], "source_file")
-    raw = F.coalesce(
-        F.col(CORRUPT),
-        F.concat_ws(",", *[F.coalesce(F.col(f.name).cast("string"), F.lit("")) for f in SCHEMAS[TABLE].fields]),
-    )
-    quarantined = rows.where(bad).select("source_file", raw.alias("raw_line"))
-    return good, quarantined
+    return good, rows.where(bad).select("source_file", F.col("line").alias("raw_line"))
+
+
+def landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Stream one row per file under ``landing``, also for files that hold no line; contents are not read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.format("binaryFile").schema(schema).load(landing).select("path", "length")
 
 
 def start_file_ingest(
@@ -55,14 +57,17 @@ def start_file_ingest(
 ) -> list[StreamingQuery]:
     """Start the ingest: good lines append to ``store``, bad lines to ``quarantine``.
 
-    Two file-sink queries, each with its own checkpoint, read the landing
+    The names of all ingested files, also of those without a line, go to ``{store}_files``.
+
+    Three file-sink queries, each with its own checkpoint, read the landing
     files; each sink commits every batch exactly once, and after a restart
     the checkpoints skip files already ingested.  Repeated lines in the files
     are kept, one stored row per occurrence.
     """
     good, bad = split_good_bad(landing_stream(spark, landing))
     queries = []
-    for frame, path, name in ((good, store, "good"), (bad, quarantine, "bad")):
+    files = landed_files(spark, landing)
+    for frame, path, name in ((good, store, "good"), (bad, quarantine, "bad"), (files, _files(store), "files")):
         writer = (
             frame.writeStream.format("parquet")
             .outputMode("append")
@@ -73,13 +78,12 @@ def start_file_ingest(
     return queries
 
 
+def _files(store: str) -> str:
+    return f"{store.rstrip('/')}_files"
+
+
 def ingest_summary(spark: SparkSession, store: str, quarantine: str) -> DataFrame:
     """One row: files ingested, good lines stored and lines quarantined so far."""
-    good = spark.read.parquet(store).select("source_file", F.lit(1).alias("good"), F.lit(0).alias("bad"))
-    bad = spark.read.parquet(quarantine).select("source_file", F.lit(0).alias("good"), F.lit(1).alias("bad"))
-    both = good.unionByName(bad)
-    return both.agg(
-        F.countDistinct("source_file").alias("n_files"),
-        F.sum("good").cast("bigint").alias("n_good"),
-        F.sum("bad").cast("bigint").alias("n_bad"),
-    )
+    places = {"n_files": (_files(store), "path string"), "n_good": (store, SCHEMAS[TABLE]), "n_bad": (quarantine, "raw_line string")}
+    counts = [spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1))).scalar().alias(n) for n, (path, schema) in places.items()]
+    return spark.range(1).select(*counts)

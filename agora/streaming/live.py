@@ -27,7 +27,7 @@ from agora.functions.measures import DELIVERED, MONEY, month_of
 from agora.model import SCHEMAS, Tables
 from agora.operators.shares import share_of_total
 from agora.plans.common import labeled_products
-from agora.sources.storage import data_path, new_version, publish, read_current_parquet
+from agora.sources.storage import Publisher, read_current_parquet
 
 RESULT = "result"
 
@@ -41,13 +41,11 @@ def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int
 
 
 def _publish_batch(dest: str, finish: Callable[[DataFrame], DataFrame] | None):
+    # Versions sort by time, also across checkpoints, whose batch numbers start anew.
+    publisher = Publisher(dest)
+
     def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        result = finish(batch) if finish else batch
-        # Versions sort by time, also across checkpoints, whose batch numbers start anew.
-        version = new_version()
-        result.write.mode("errorifexists").parquet(f"{data_path(dest, version)}/{RESULT}")
-        publish(spark, dest, version)
+        publisher.write(finish(batch) if finish else batch, RESULT)
 
     return write
 

@@ -11,6 +11,7 @@ from agora.sources.csv import WRITE_OPTIONS
 from agora.streaming import live
 from agora.streaming.daily import start_daily_counts
 from agora.streaming.dedup import start_line_dedup, stored_lines
+from agora.streaming.enriched import enriched_lines, start_enriched_lines
 from agora.streaming.ingest import ingest_summary, start_file_ingest
 
 
@@ -76,6 +77,54 @@ def test_file_ingest_quarantines_bad_lines(spark, data_root, scratch):
     assert stored.exceptAll(t.items).count() == 0 and t.items.exceptAll(stored).count() == 0
 
 
+def test_file_ingest_counts_empty_files_and_keeps_raw_lines(spark, scratch):
+    header = ",".join(f.name for f in SCHEMAS["order_items"].fields)
+    # Made-up lines for the test: a quoted empty key, too few fields, and a good line with a quoted comma.
+    bad = ['"",003,"a,b",s,2017-01-01 00:00:00,1.0,1.00', "x1,1,p"]
+    good = 'x2,001,"p,1",,2017-01-01 00:00:00,1.5,'
+    files = {"header": [header], "lines": [header, *bad, good]}
+    for name, lines in files.items():
+        os.makedirs(f"{scratch}/landing/{name}")
+        with open(f"{scratch}/landing/{name}/a.csv", "w", encoding="utf-8", newline="") as f:
+            f.write("\r\n".join(lines) + "\r\n")
+    for q in start_file_ingest(spark, f"{scratch}/landing/*", f"{scratch}/store", f"{scratch}/quarantine", f"{scratch}/ck"):
+        q.awaitTermination()
+    assert tuple(ingest_summary(spark, f"{scratch}/store", f"{scratch}/quarantine").first()) == (2, 1, 2)
+    assert sorted(r["raw_line"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == sorted(bad)
+    stored = spark.read.parquet(f"{scratch}/store").first()
+    assert (stored["order_item_id"], stored["product_id"], stored["seller_id"], stored["freight_value"]) == (1, "p,1", None, None)
+
+
+def test_a_new_checkpoint_replaces_the_result_of_the_old_one(spark, data_root, scratch):
+    t = small(data_root, spark)
+    t.items.write.parquet(f"{scratch}/landing/a")
+    t.items.limit(5).write.parquet(f"{scratch}/landing/b")
+    for name in "ab":
+        lines = live.read_stream(spark, "order_items", f"{scratch}/landing/{name}")
+        got = live.live_state_gmv(t, lines, f"{scratch}/result", f"{scratch}/checkpoint-{name}")
+        again = spark.read.parquet(f"{scratch}/landing/{name}")
+        per_state = live.state_gmv_aggregate(again, t)
+        assert {r["state"]: r["gmv"] for r in got.collect()} == {r["state"]: r["gmv"] for r in per_state.collect()}
+
+
+def test_lines_wait_for_their_order_and_orders_for_their_lines(spark, data_root, scratch):
+    t = small(data_root, spark)
+    first = t.orders.where("order_id < '8'")
+    arrivals = [(t.items.where("order_id >= '4'"), first), (t.items.where("order_id < '4'"), t.orders.where("order_id >= '8'"))]
+    for i, (lines, orders) in enumerate(arrivals):
+        lines.write.parquet(f"{scratch}/lines/{i}")
+        orders.write.parquet(f"{scratch}/orders/{i}")
+        start_enriched_lines(
+            live.read_stream(spark, "order_items", f"{scratch}/lines/*"),
+            live.read_stream(spark, "order_headers", f"{scratch}/orders/*"),
+            f"{scratch}/store",
+            f"{scratch}/checkpoint",
+        ).awaitTermination()
+    got = enriched_lines(spark, f"{scratch}/store")
+    want = t.items.join(t.orders, "order_id").select(*got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_daily_counts_drop_rows_later_than_the_allowance(spark, scratch):
     schema = SCHEMAS["order_headers"]
 
