@@ -16,7 +16,7 @@ import struct
 from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +29,23 @@ DICTIONARY_BYTES = 112 * 1024
 # Pages whose records make the dictionary (about; at most twice as many), and how much of each is used.
 SAMPLE_PAGES = 1000
 SAMPLE_CHARS = 16_000
+# Records held in memory at a time, so that a task needs little beyond its longest pages.
+ROWS_AT_ONCE = 256
+FRAME = pa.schema([("frame", pa.binary())])
+RECORD = pa.schema(
+    [(c, pa.string()) for c in ("page_id", "refers_to", "url", "record_type", "payload_digest")]
+    + [("payload_bytes", pa.int64()), ("html", pa.string())]
+)
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict[str, object]]]:
+    """The rows of ``batches``, a few at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE).to_pylist()
+
+
 def base32_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -126,18 +140,17 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     pages = pages.select("page_id", "url", "html")
     dictionary = record_dictionary(pages)
 
-    def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = _compressor(dictionary)
         if dictionary:
-            yield pd.DataFrame({"frame": [DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary]})
-        for batch in batches:
-            rows = zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"], strict=True)
-            yield pd.DataFrame({"frame": [compressed(record(*row), compressor) for row in rows]})
+            yield pa.record_batch([[DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary]], schema=FRAME)
+        for rows in in_parts(batches):
+            yield pa.record_batch([[compressed(record(**row), compressor) for row in rows]], schema=FRAME)
 
     texts = with_revisits(pages, min_bytes).select(
         F.col("page_id").cast("string").alias("page_id"), "url", "html", F.col("refers_to").cast("string").alias("refers_to")
     )
-    texts.mapInPandas(frames, "frame binary").select(F.col("frame").cast("string")).write.text(path, lineSep=BREAK.decode("latin-1"))
+    texts.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.text(path, lineSep=BREAK.decode("latin-1"))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -151,16 +164,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     first = frames.where(is_dictionary).first()
     dictionary = bytes(first["frame"][8:]) if first else b""
 
-    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-        for batch in batches:
-            rows = []
-            for frame in batch["frame"]:
-                r = parsed(reader.decompressobj().decompress(frame))
+        for rows in in_parts(batches):
+            found = []
+            for row in rows:
+                r = parsed(reader.decompressobj().decompress(row["frame"]))
                 ids = [None if r.get(k) in (None, page_urn(None)) else unquote(r[k][10:-1]) for k in ("WARC-Record-ID", "WARC-Refers-To")]
                 html = r["payload"].decode() if "payload" in r else None
-                rows.append((*ids, r.get("WARC-Target-URI"), r["WARC-Type"], r["WARC-Payload-Digest"][5:], r["payload_bytes"], html))
-            yield pd.DataFrame(rows, columns=["page_id", "refers_to", "url", "record_type", "payload_digest", "payload_bytes", "html"])
+                found.append((*ids, r.get("WARC-Target-URI"), r["WARC-Type"], r["WARC-Payload-Digest"][5:], r["payload_bytes"], html))
+            yield pa.record_batch([list(column) for column in zip(*found, strict=True)], schema=RECORD)
 
     schema = "page_id string, refers_to string, url string, record_type string, payload_digest string, payload_bytes long, html string"
-    return frames.where(~is_dictionary).mapInPandas(records, schema)
+    return frames.where(~is_dictionary).mapInArrow(records, schema)
