@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from agora.llm.text import NON_BLANK, chars_of, other_columns, settled, spaced, words
 
-# The last characters of a line that ends like a sentence, possibly in quotes or brackets.
+# The end of a line that ends like a sentence, possibly in quotes or brackets and padded with blanks.
 SENTENCE_END = r"[.!?…。！？؟।][\"')\]»”’\x20\x09-\x0D]*$"
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|»›•·"
@@ -45,7 +45,7 @@ def line_passes(line: Column) -> Column:
     separators = chars_of(line, SEPARATORS)
     lowered = F.lower(line)
     return (
-        F.substring(line, -8, 8).rlike(SENTENCE_END)
+        line.rlike(SENTENCE_END)
         & (chars_of(line, SYMBOLS + "!") * 10 < F.length(line))
         & ~((separators >= 3) & (separators * 40 >= F.length(line)))
         & ~reduce(or_, [F.contains(lowered, F.lit(phrase)) for phrase in BOILERPLATE])

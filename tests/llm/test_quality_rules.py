@@ -42,6 +42,12 @@ def test_lines_that_are_no_prose_go_and_mostly_junk_documents_too(spark):
     assert rows[3].clean_text == good
 
 
+def test_lines_padded_to_a_fixed_width_stay(spark):
+    padded = "\n".join(line.ljust(120) for line in prose(8, 90).split("\n"))
+    row = clean_documents(documents(spark, [padded])).first()
+    assert row.kept and row.clean_text == padded
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = documents(spark, [prose(7, 60)] * 2, [None, None])
     assert clean_documents(docs.limit(0)).count() == 0
