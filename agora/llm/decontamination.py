@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.text import text_key, words
+from agora.llm.text import settled, text_key, words
 
 WINDOW = 5
 UNITS = (
@@ -33,16 +33,66 @@ def slot_type(word: Column) -> Column:
     )
 
 
-def template_windows(rows: DataFrame, key: list[str]) -> DataFrame:
-    """One row per window of five template words: ``key``, ``at`` and the hash ``w``."""
-    template = rows.select(
-        *key, F.transform(plain_words(F.col("text")), lambda x: F.xxhash64(F.coalesce(slot_type(x), x))).alias("h")
-    )
+def template(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``words`` of their text, the ``types`` of these, and of every slot or other word its first word in ``starts`` and a hash in ``h``.
+
+    Neighbouring words of one type are one slot, so a value may have any number of words.
+    """
+    typed = rows.withColumn("words", plain_words(F.col("text"))).withColumn("types", F.transform("words", slot_type))
+    first = F.transform("types", lambda t, i: F.when(t.isNull() | ~t.eqNullSafe(F.get("types", i - 1)), i))
+    starts = typed.withColumn("starts", F.filter(first, lambda i: i.isNotNull()))
+    return starts.withColumn("h", F.transform("starts", lambda i: F.xxhash64(F.coalesce(F.get("types", i), F.get("words", i)))))
+
+
+def template_windows(templates: DataFrame, key: list[str]) -> DataFrame:
+    """One row per window of five slots or other words: ``key``, ``at`` (its first word) and the hash ``w``."""
     windows = F.transform(
-        "h", lambda x, i: F.struct(i.alias("at"), F.xxhash64(x, *[F.get("h", i + k) for k in range(1, WINDOW)]).alias("w"))
+        "h",
+        lambda x, i: F.struct(F.get("starts", i).alias("at"), F.xxhash64(x, *[F.get("h", i + k) for k in range(1, WINDOW)]).alias("w")),
     )
     whole = F.slice(windows, 1, F.greatest(F.size("h") - (WINDOW - 1), F.lit(0)))
-    return template.select(*key, F.inline(whole))
+    return templates.select(*key, F.inline(whole))
+
+
+def covered_windows(places: Column) -> Column:
+    """How many windows have all their words in the matched ones, which start at ``places`` (sorted)."""
+    following = F.slice(places, 2, F.greatest(F.size(places), F.lit(1)))
+    steps = F.zip_with(places, following, lambda a, b: F.when(b - a <= WINDOW, b - a).otherwise(1))
+    return F.aggregate(steps, F.lit(0), lambda n, x: n + x)
+
+
+def value_pairs(asked: Column, given: Column) -> Column:
+    """The values that differ or agree between two slots: word by word, or what is left without common words at the ends."""
+    both = F.concat_ws("\n", F.array_join(asked, " "), F.array_join(given, " "))
+    apart = r"^((?:.* )?)(.+?)((?: .*)?)\n\1(.+?)\3$"
+    return F.when(
+        F.size(asked) == F.size(given), F.zip_with(asked, given, lambda a, b: F.struct(a.alias("asked"), b.alias("given")))
+    ).otherwise(F.array(F.struct(F.regexp_extract(both, apart, 2).alias("asked"), F.regexp_extract(both, apart, 4).alias("given"))))
+
+
+def edge_pairs(asked: Column, given: Column, first: Column, last: Column) -> Column:
+    """:func:`value_pairs`, but at the item's ends a slot of the document may run on into the text around the item.
+
+    There, what is longer than the item's value counts as that value if it is found in its place.  If the outermost words differ too, it is bound to no other slot.
+    """
+    own = F.when(first, F.slice(given, -F.size(asked), F.size(asked))).otherwise(F.slice(given, 1, F.size(asked)))
+
+    def outer(words: Column) -> Column:
+        return F.when(first, F.get(words, F.lit(0))).otherwise(F.element_at(words, -1))
+
+    free = F.array(F.struct(F.concat(F.lit("\n"), F.array_join(asked, " ")).alias("asked"), F.array_join(given, " ").alias("given")))
+    return (
+        F.when(~(first | last) | (F.size(given) <= F.size(asked)), value_pairs(asked, given))
+        .when(own == asked, value_pairs(asked, asked))
+        .when((F.size(asked) > 1) & (outer(asked) == outer(given)), value_pairs(asked, given))
+        .otherwise(free)
+    )
+
+
+def slot_words(side: str, slot: Column) -> Column:
+    """The words of a slot in lower case."""
+    start, end = F.get(f"{side}.starts", slot), F.coalesce(F.get(f"{side}.starts", slot + 1), F.size(f"{side}.words"))
+    return F.transform(F.slice(f"{side}.words", start + 1, end - start), F.lower)
 
 
 def contaminated_documents(
@@ -56,64 +106,78 @@ def contaminated_documents(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
-    Both texts become templates: numbers, names and units give way to typed
-    placeholders, other words stay.  Windows of five template words are joined
-    by hash.  A pair counts if, at one alignment, at least ``min_share`` of the
-    item's windows match, and if the slots agree: wherever the item repeats a
+    Both texts become templates: numbers, names and units of any number of words give way to typed
+    placeholders, other words stay.  Windows of five are joined by hash.
+    Matches count together if their alignments differ by less than the item's length, so words may be put in between.
+    A pair counts if at least ``min_share`` of the item's windows lie in matched
+    ones, and if the slots agree: wherever the item repeats a
     value, the document repeats the value it has in its place.
 
     Returns ``doc_id``, ``text_key`` (tells texts under one id apart),
-    ``item_id``, ``share`` of windows matched at the best alignment and
-    ``verbatim`` (all slot values are the item's own); one row per pair.  Items and
-    documents of fewer than five words, and null texts, match nothing.
+    ``item_id``, ``share`` of windows matched at the best place and
+    ``verbatim`` (all slot values are the item's own but for letter case); one row per pair.  Items and
+    documents of fewer than five slots and other words, and null texts, match nothing.
     """
     given = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     given = given.withColumn("text_key", text_key(F.col("text")))
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).distinct()
-    items = items.withColumn("item_key", text_key(F.col("text")))
-    asked = template_windows(items, ["item_id", "item_key"]).withColumnRenamed("at", "item_at")
+    items = template(items.withColumn("item_key", text_key(F.col("text"))))
+    n_windows = (F.size("h") - (WINDOW - 1)).alias("n_windows")
+    item = ["item_id", "item_key", "n_windows", "n_words"]
+    asked = template_windows(items.select("*", n_windows, F.size("words").alias("n_words")), [*item, "starts"])
+    asked = asked.select(*item, "w", F.col("at").alias("item_at"), (F.array_position("starts", F.col("at")) - 1).cast("int").alias("place"))
+    asked = asked.where("place >= 0 and place < n_windows")
     if asked.count() <= BROADCAST_ROWS:
         asked = F.broadcast(asked)
 
-    matches = template_windows(given, ["doc_id", "text_key"]).join(asked, "w")
-    aligned = matches.groupBy("doc_id", "text_key", "item_id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    asked_words = items.select("item_id", "item_key", plain_words(F.col("text")).alias("item_words"))
+    matches = template_windows(template(given), ["doc_id", "text_key"]).join(asked, "w")
+    pair = ["doc_id", "text_key", *item]
+    aligned = matches.groupBy(*pair, (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("place").alias("places"))
+    # Two rows of ranges, each as long as the item and one set off by half of it: alignments up to half an item apart share one.
+    ranges = F.array(F.floor(F.col("shift") / F.col("n_words")) * 2, F.floor(F.col("shift") / F.col("n_words") + 0.5) * 2 + 1)
     found = (
-        aligned.alias("a")
-        .join(
-            asked_words.alias("i"),
-            F.col("a.item_id").eqNullSafe(F.col("i.item_id")) & (F.col("a.item_key") == F.col("i.item_key")),
-        )
-        .withColumn("share", F.col("n") / (F.size("item_words") - (WINDOW - 1)))
+        aligned.withColumn("range", F.explode(ranges))
+        .groupBy(*pair, "range")
+        .agg(F.sort_array(F.collect_list(F.struct(F.size("places").alias("n"), "shift", "places")), asc=False).alias("alignments"))
+        .withColumn("matched", F.sort_array(F.array_distinct(F.flatten("alignments.places"))))
+        .withColumn("share", covered_windows(F.col("matched")) / F.col("n_windows"))
         .where(F.col("share") >= min_share)
-        .select("doc_id", "text_key", "a.item_id", "shift", "share", "item_words")
     )
-    # Only documents with such an alignment are split again, to compare the words in the slots.
-    side_by_side = (
+    # Only documents with such a place are split again, to compare the words in the slots.
+    split = F.struct("words", "types", "starts", "h")
+    held = (
         found.alias("f")
-        .join(
-            given.alias("d"),
-            F.col("f.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("f.text_key") == F.col("d.text_key")),
-        )
-        .select(
-            "f.doc_id", "f.text_key", "item_id", "share", "item_words",
-            F.slice(plain_words(F.col("text")), F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("item_words")).alias("doc_words"),
-            F.greatest(-F.col("shift"), F.lit(0)).alias("skipped"),
-        )
+        .join(given.alias("d"), F.col("f.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("f.text_key") == F.col("d.text_key")))
+        .select("f.*", "text")
     )
-    own = F.slice("item_words", F.col("skipped") + 1, F.size("item_words"))
-    slots = F.array_distinct(
-        F.filter(
-            F.zip_with(own, "doc_words", lambda a, b: F.struct(a.alias("asked"), b.alias("given"))),
-            lambda p: p["given"].isNotNull() & slot_type(p["asked"]).isNotNull() & slot_type(p["asked"]).eqNullSafe(slot_type(p["given"])),
+    side_by_side = (
+        template(held)
+        .select("doc_id", "text_key", "item_id", "item_key", "share", "matched", "alignments", split.alias("d"))
+        .alias("f")
+        .join(
+            items.select("item_id", "item_key", split.alias("i")).alias("a"),
+            F.col("f.item_id").eqNullSafe(F.col("a.item_id")) & (F.col("f.item_key") == F.col("a.item_key")),
         )
+        .select("f.*", "i")
     )
-    checked = side_by_side.withColumn("slots", slots)
-    values = F.transform("slots", lambda p: p["asked"])
+
+    def window_pairs(place: Column) -> Column:
+        """Values of the slots in a matched window, at the alignment that most windows share."""
+        shift = F.get(F.filter("alignments", lambda x: F.array_contains(x["places"], place)), F.lit(0))["shift"]
+        at = (F.array_position("d.starts", (F.get("i.starts", place) + shift).cast("int")) - 1).cast("int")
+        same = (at >= 0) & (F.slice("i.h", place + 1, WINDOW) == F.slice("d.h", F.greatest(at, F.lit(0)) + 1, WINDOW))
+        slots = F.filter(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: same & F.get("i.types", F.get("i.starts", place + k)).isNotNull())
+
+        def pairs(k: Column) -> Column:
+            first, last = place + k == 0, place + k == F.size("i.h") - 1
+            return edge_pairs(slot_words("i", place + k), slot_words("d", at + k), first, last)
+
+        return F.flatten(F.transform(slots, pairs))
+
+    slots = F.array_distinct(F.flatten(F.transform("matched", window_pairs)))
+    checked = settled(side_by_side.select("doc_id", "text_key", "item_id", "share", slots.alias("slots")))
     return (
-        checked.where(F.size(F.array_distinct(values)) == F.size("slots"))
+        checked.where(F.size(F.array_distinct("slots.asked")) == F.size("slots"))
         .groupBy("doc_id", "text_key", "item_id")
         .agg(
             F.max("share").alias("share"),

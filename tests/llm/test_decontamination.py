@@ -25,3 +25,10 @@ def test_leaks_are_found_and_other_texts_left(spark):
     assert got == {(0, 1): (1.0, True), (1, 1): (1.0, False), (5, 1): (1.0, True)}
     assert contaminated_documents(documents(spark, texts), items.limit(0)).count() == 0
     assert contaminated_documents(documents(spark, texts).limit(0), items).count() == 0
+
+
+def test_values_of_other_lengths_and_added_words_are_found(spark):
+    texts = [ITEM.replace("Alice", "Mary Ann"), ITEM.replace("old mill", "old stone mill"), ITEM.replace("Alice", "Mary Ann", 1), "Bob " + ITEM]
+    items = spark.createDataFrame([(1, ITEM)], "item_id int, text string")
+    got = {r.doc_id: (r.share, r.verbatim) for r in contaminated_documents(documents(spark, texts), items).collect()}
+    assert got == {0: (1.0, False), 1: (1.0, True), 3: (1.0, True)}
