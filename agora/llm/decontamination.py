@@ -45,13 +45,26 @@ def template(rows: DataFrame) -> DataFrame:
 
 
 def template_windows(templates: DataFrame, key: list[str]) -> DataFrame:
-    """One row per window of five slots or other words: ``key``, ``at`` (its first word) and the hash ``w``."""
-    windows = F.transform(
-        "h",
-        lambda x, i: F.struct(F.get("starts", i).alias("at"), F.xxhash64(x, *[F.get("h", i + k) for k in range(1, WINDOW)]).alias("w")),
+    """One row per window of five slots or other words: ``key``, ``at`` (its first word) and the hash ``w``.
+
+    Where a window of five words holds a value, there is also a row for the words themselves in lower case.
+    """
+    lowered = templates.withColumn("lowered", F.transform("words", lambda x: F.xxhash64(F.lower(x))))
+
+    def hashed(array: str, x: Column, i: Column) -> Column:
+        return F.xxhash64(x, *[F.get(array, i + k) for k in range(1, WINDOW)]).alias("w")
+
+    def whole(array: str, windows: Column) -> Column:
+        return F.slice(windows, 1, F.greatest(F.size(array) - (WINDOW - 1), F.lit(0)))
+
+    slots = F.transform("h", lambda x, i: F.struct(F.get("starts", i).alias("at"), hashed("h", x, i)))
+    values = F.transform(
+        "lowered",
+        lambda x, i: F.when(
+            F.coalesce(*[F.get("types", i + k) for k in range(WINDOW)]).isNotNull(), F.struct(i.alias("at"), hashed("lowered", x, i))
+        ),
     )
-    whole = F.slice(windows, 1, F.greatest(F.size("h") - (WINDOW - 1), F.lit(0)))
-    return templates.select(*key, F.inline(whole))
+    return lowered.select(*key, F.inline(F.concat(whole("h", slots), F.filter(whole("lowered", values), lambda x: x.isNotNull()))))
 
 
 def covered_windows(places: Column) -> Column:
@@ -107,7 +120,8 @@ def contaminated_documents(
     """Pairs of a document and a benchmark item that it holds.
 
     Both texts become templates: numbers, names and units of any number of words give way to typed
-    placeholders, other words stay.  Windows of five are joined by hash.
+    placeholders, other words stay.  Windows of five are joined by hash, and
+    so are windows of the plain words in lower case, which finds copies in another letter case.
     Matches count together if their alignments differ by less than the item's length, so words may be put in between.
     A pair counts if at least ``min_share`` of the item's windows lie in matched
     ones, and if the slots agree: wherever the item repeats a

@@ -32,3 +32,10 @@ def test_values_of_other_lengths_and_added_words_are_found(spark):
     items = spark.createDataFrame([(1, ITEM)], "item_id int, text string")
     got = {r.doc_id: (r.share, r.verbatim) for r in contaminated_documents(documents(spark, texts), items).collect()}
     assert got == {0: (1.0, False), 1: (1.0, True), 3: (1.0, True)}
+
+
+def test_copies_in_another_letter_case_are_found(spark):
+    texts = [prose(5, 40) + " " + ITEM.lower(), ITEM.upper(), ITEM.lower().replace("alice", "robert", 1).replace("apples", "pears")]
+    items = spark.createDataFrame([(1, ITEM)], "item_id int, text string")
+    got = {r.doc_id: (r.share, r.verbatim) for r in contaminated_documents(documents(spark, texts), items).collect()}
+    assert got == {0: (1.0, True), 1: (1.0, True)}
