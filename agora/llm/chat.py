@@ -19,6 +19,10 @@ TRAINED_ROLE = "assistant"
 CONTROL = r"([<\[])(\\*)(\||/?s>|/?INST\]|</?SYS>>)"
 ESCAPED = r"([<\[])\\(\\*)(\||/?s>|/?INST\]|</?SYS>>)"
 
+# try_parse_json gives null for a record with a longer text; from_json can be told to read it.
+MAX_PARSED_CHARS = 20_000_000
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 TURNS = "array<struct<role: string, text: string>>"
 
 
@@ -58,6 +62,16 @@ LAYOUTS = (
 )
 
 
+def parsed_record(record: Column) -> Column:
+    """A JSON text as a variant, null if it is no JSON; an object that is too large for a variant raises an error."""
+    long = F.from_json(record, "variant", ANY_LENGTH)
+    too_large = F.when(
+        F.from_json(record, "map<string, string>", ANY_LENGTH).isNotNull(),
+        F.raise_error(F.concat(F.lit("A chat record is too large to be read; its length is "), F.length(record))).cast("variant"),
+    )
+    return F.coalesce(F.try_parse_json(record), F.when(F.length(record) > MAX_PARSED_CHARS, F.coalesce(long, too_large)))
+
+
 def field_paths(record: Column) -> Column:
     """The nested field names of a parsed record, without the types of plain values."""
     return F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT|ARRAY)[A-Z]+(\(\d+,\d+\))?", "")
@@ -90,8 +104,9 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[L
     """``records`` with ``layout``, ``turns`` (role and text in order) in place of ``record``.
 
     Records that are null, no JSON or of no known layout keep a row with null ``layout`` and ``turns``.
+    A record that exceeds the size of a variant (128 MiB) raises an error.
     """
-    parsed = records.withColumn(record, F.try_parse_json(record))
+    parsed = records.withColumn(record, parsed_record(F.col(record)))
     marked = parsed.withColumn("turns", fingerprint(field_paths(F.col(record))))
     is_layout = [(F.col("turns") == fingerprint(F.lit(x.paths)), x) for x in layouts]
     name = reduce(lambda rest, x: F.when(x[0], F.lit(x[1].name)).otherwise(rest), is_layout, F.lit(None).cast("string"))
