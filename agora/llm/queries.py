@@ -11,12 +11,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import compact_windows, compression_classifier, decontamination, line_dedup, mixing, quality_rules, simhash, tokens, warc
+from agora.llm import (
+    compact_windows,
+    compression_classifier,
+    decontamination,
+    line_dedup,
+    mixing,
+    quality_rules,
+    search,
+    shards,
+    simhash,
+    tokens,
+    warc,
+)
 from agora.llm.text import word_count
 from agora.sources.storage import scratch_path
 
 CONTEXT_TOKENS = 2048
 GOOD_FROM = 0.3
+N_SHARDS = 24
+# Bytes that a record takes in a shard beside its text.
+RECORD_BYTES = 8
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +110,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document holds too, or nearly so."""
     return compact_windows.repeated_passages(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in 24 shards of equal counts, each with all sources in proportion."""
+    text = F.coalesce("text", F.lit(""))
+    return shards.interleaved_shards(_table(spark, folder, "documents"), N_SHARDS).select(
+        "doc_id",
+        (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
