@@ -15,32 +15,49 @@ UNITS = (
     "second seconds minute minutes hour hours day days week weeks month months year years "
     "dollar dollars euro euros cent cents percent degrees"
 ).split()
+# Letters of the scripts that put no spaces between words.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 # Benchmark windows up to this many rows (about 64 MB) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
 
-def plain_words(text: Column) -> Column:
-    """Words of ``text`` without punctuation, letter case kept."""
-    return words(F.regexp_replace(text, r"[^\p{L}\p{N}\x20\x09-\x0D]+", ""))
+def plain_text(text: Column) -> Column:
+    """``text`` without punctuation, letter case kept; in scripts written without spaces every character is a word."""
+    letters = F.regexp_replace(text, r"[^\p{L}\p{N}\x20\x09-\x0D]+", "")
+    return F.regexp_replace(letters, f"([{UNSPACED}])", " $1 ")
 
 
-def slot_type(word: Column) -> Column:
+def slot_type(word: Column, lowered: Column) -> Column:
     """The placeholder a word stands for: number, unit or name (holds an upper-case letter); null for other words."""
     return (
         F.when((word >= "0") & (word < ":"), F.lit("<number>"))
-        .when(F.lower(word).isin(UNITS), F.lit("<unit>"))
-        .when(F.lower(word) != word, F.lit("<name>"))
+        .when(lowered.isin(UNITS), F.lit("<unit>"))
+        .when(lowered != word, F.lit("<name>"))
     )
 
 
-def template(rows: DataFrame) -> DataFrame:
-    """``rows`` with the ``words`` of their text, the ``types`` of these, and of every slot or other word its first word in ``starts`` and a hash in ``h``.
+def template(rows: DataFrame, few_slots: bool = True) -> DataFrame:
+    """``rows`` with the ``words`` of their text, also ``lowered``, the ``types`` of these, and of every slot or other word its first word in ``starts`` and a hash in ``h``.
 
     Neighbouring words of one type are one slot, so a value may have any number of words.
+    Unless ``few_slots``, a text with fewer than five slots and other words, or fewer than half as many as words, has no slots but only
+    lower-case words: a title in capitals would be a single name.
     """
-    typed = rows.withColumn("words", plain_words(F.col("text"))).withColumn("types", F.transform("words", slot_type))
+    text = plain_text(F.col("text"))
+    typed = rows.withColumns({"words": words(text), "lowered": words(F.lower(text))}).withColumn(
+        "types", F.transform("words", lambda w, i: slot_type(w, F.get("lowered", i)))
+    )
     first = F.transform("types", lambda t, i: F.when(t.isNull() | ~t.eqNullSafe(F.get("types", i - 1)), i))
     starts = typed.withColumn("starts", F.filter(first, lambda i: i.isNotNull()))
+    if not few_slots:
+        plain = F.size("starts") < F.greatest(F.lit(WINDOW), F.size("words") / 2)
+        starts = starts.withColumns(
+            {
+                "words": F.when(plain, F.col("lowered")).otherwise(F.col("words")),
+                "types": F.when(plain, F.transform("words", lambda w: F.lit(None).cast("string"))).otherwise(F.col("types")),
+                "starts": F.when(plain, F.transform("words", lambda w, i: i)).otherwise(F.col("starts")),
+            }
+        )
     return starts.withColumn("h", F.transform("starts", lambda i: F.xxhash64(F.coalesce(F.get("types", i), F.get("words", i)))))
 
 
@@ -49,7 +66,7 @@ def template_windows(templates: DataFrame, key: list[str]) -> DataFrame:
 
     Where a window of five words holds a value, there is also a row for the words themselves in lower case.
     """
-    lowered = templates.withColumn("lowered", F.transform("words", lambda x: F.xxhash64(F.lower(x))))
+    lowered = templates.withColumn("lowered", F.transform("lowered", lambda x: F.xxhash64(x)))
 
     def hashed(array: str, x: Column, i: Column) -> Column:
         return F.xxhash64(x, *[F.get(array, i + k) for k in range(1, WINDOW)]).alias("w")
@@ -129,13 +146,13 @@ def contaminated_documents(
 
     Returns ``doc_id``, ``text_key`` (tells texts under one id apart),
     ``item_id``, ``share`` of windows matched at the best place and
-    ``verbatim`` (all slot values are the item's own but for letter case); one row per pair.  Items and
-    documents of fewer than five slots and other words, and null texts, match nothing.
+    ``verbatim`` (all slot values are the item's own but for letter case); one row per pair.  Items of few slots are compared by
+    their lower-case words alone.  Items and documents of fewer than five words, and null texts, match nothing.
     """
     given = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     given = given.withColumn("text_key", text_key(F.col("text")))
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).distinct()
-    items = template(items.withColumn("item_key", text_key(F.col("text"))))
+    items = template(items.withColumn("item_key", text_key(F.col("text"))), few_slots=False)
     n_windows = (F.size("h") - (WINDOW - 1)).alias("n_windows")
     item = ["item_id", "item_key", "n_windows", "n_words"]
     asked = template_windows(items.select("*", n_windows, F.size("words").alias("n_words")), [*item, "starts"])

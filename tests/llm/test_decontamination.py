@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from agora.llm.decontamination import contaminated_documents
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -39,3 +41,31 @@ def test_copies_in_another_letter_case_are_found(spark):
     items = spark.createDataFrame([(1, ITEM)], "item_id int, text string")
     got = {r.doc_id: (r.share, r.verbatim) for r in contaminated_documents(documents(spark, texts), items).collect()}
     assert got == {0: (1.0, True), 1: (1.0, True)}
+
+
+def plain_words(text):
+    return "".join(c for c in text if c.isalnum() or c.isspace()).lower().split()
+
+
+def test_every_verbatim_copy_is_found(spark):
+    rng = random.Random(5)
+    items = [ITEM, "What Is The Name Of The Longest River In South America?", "WHO WROTE THE FIRST NOVEL EVER PRINTED", "Sort 3 7 12 5 9 1", prose(50, 25)]
+    items += [" ".join(rng.choice([str.title, str.lower, str.upper])(w) for w in prose(i, 5 + i).split()) for i in range(12)]
+    said = [(i, text) for i, text in enumerate(items)]
+    forms = (str, str.lower, str.upper, str.title, lambda t: t.replace(" ", "\n  "), lambda t: t.replace("?", "").replace(".", ""))
+    texts = [f"{prose(100 + n, rng.randint(0, 60))} {form(text)} {prose(200 + n, rng.randint(0, 60))}" for n, (form, text) in enumerate((f, t) for f in forms for t in items)]
+    held = {
+        (d, i)
+        for d, words in enumerate(map(plain_words, texts))
+        for i, item in enumerate(map(plain_words, items))
+        if any(words[at : at + len(item)] == item for at in range(len(words)))
+    }
+    assert len(held) >= len(texts)
+    found = contaminated_documents(documents(spark, texts), spark.createDataFrame(said, "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == held
+
+
+def test_copies_in_scripts_without_spaces_are_found(spark):
+    items = spark.createDataFrame([(1, "日本で一番高い山の名前は何ですか。"), (2, "เมืองหลวงของประเทศไทยชื่ออะไร")], "item_id int, text string")
+    texts = ["質問：日本で一番高い山の名前は何ですか？答えは富士山です。", "日本で一番長い川を知っていますか。", "ถาม เมืองหลวงของประเทศไทยชื่ออะไร ตอบ"]
+    assert {(r.doc_id, r.item_id) for r in contaminated_documents(documents(spark, texts), items).collect()} == {(0, 1), (2, 2)}
