@@ -10,6 +10,7 @@ frame is a line and the short frame the line break.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import re
 import struct
@@ -33,9 +34,10 @@ SAMPLE_CHARS = 16_000
 ROWS_AT_ONCE = 256
 FRAME = pa.schema([("frame", pa.binary())])
 RECORD = pa.schema(
-    [(c, pa.string()) for c in ("page_id", "refers_to", "url", "record_type", "payload_digest")]
+    [(c, pa.string()) for c in ("page_id", "refers_to", "url", "date", "record_type", "payload_digest")]
     + [("payload_bytes", pa.int64()), ("html", pa.string())]
 )
+DATE_FORMAT = "%Y-%m-%dT%H:%M:%SZ"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -54,15 +56,19 @@ def page_urn(page_id: object) -> str:
     return f"<urn:page:{quote(str(page_id), safe='')}>"
 
 
-def record(page_id: object, url: str | None, html: str | None, refers_to: object = None) -> bytes:
-    """One WARC record: a response with its page, or a revisit that names the response with the same payload."""
+def record(page_id: object, url: str | None, html: str | None, date: str, refers_to: object = None) -> bytes:
+    """One WARC record: a response with its page, or a revisit that names the response with the same payload.
+
+    Every record needs a target, so a page without a url names itself.
+    """
     payload = (html or "").encode("utf-8", "replace")
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": page_urn(page_id),
-        "WARC-Target-URI": None if url is None else quote(url, safe=";/?:@&=+$,#%[]!'()*~"),
+        "WARC-Date": date,
+        "WARC-Target-URI": page_urn(page_id)[1:-1] if url is None else quote(url, safe=";/?:@&=+$,#%[]!'()*~"),
         "WARC-Payload-Digest": f"sha1:{base32_digest(payload)}",
         "WARC-Refers-To": None if refers_to is None else page_urn(refers_to),
         "WARC-Profile": None if refers_to is None else REVISIT,
@@ -111,7 +117,7 @@ def record_dictionary(pages: DataFrame) -> bytes:
     sample = pages.where(place < SAMPLE_PAGES / max(1, pages.count())).limit(2 * SAMPLE_PAGES)
     drawn = sample.select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS)).collect()
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [record(*r) for r in sorted(drawn, key=str)]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [record(*r, "2000-01-01T00:00:00Z") for r in sorted(drawn, key=str)]).as_bytes()
     except zstandard.ZstdError:
         return b""
 
@@ -131,13 +137,17 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     return pages.join(revisits, "page_id", "left")
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, captured: str | None = None) -> None:
     """Write a record for every row of ``pages`` (``page_id``, ``url``, ``html``) below ``path``.
 
+    ``captured`` names a column with the time (a timestamp) at which a page was fetched; without it, and where it is
+    null, records carry the time of this call.
     Every task writes one file.  A null html is an empty payload.  Page ids are unique; a row
     without one is always a response.
     """
-    pages = pages.select("page_id", "url", "html")
+    now = F.lit(dt.datetime.now(dt.timezone.utc).strftime(DATE_FORMAT))
+    fetched = F.date_format(F.to_utc_timestamp(captured, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'") if captured else now
+    pages = pages.select("page_id", "url", "html", F.coalesce(fetched, now).alias("date"))
     dictionary = record_dictionary(pages)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +158,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
             yield pa.record_batch([[compressed(record(**row), compressor) for row in rows]], schema=FRAME)
 
     texts = with_revisits(pages, min_bytes).select(
-        F.col("page_id").cast("string").alias("page_id"), "url", "html", F.col("refers_to").cast("string").alias("refers_to")
+        F.col("page_id").cast("string").alias("page_id"), "url", "html", "date", F.col("refers_to").cast("string").alias("refers_to")
     )
     texts.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.text(path, lineSep=BREAK.decode("latin-1"))
 
@@ -156,7 +166,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the archives that one call of :func:`write_archives` left in ``path``.
 
-    One row per record: ``page_id`` and ``refers_to`` (as text), ``url``, ``record_type``,
+    One row per record: ``page_id`` and ``refers_to`` (as text), ``url``, ``date``, ``record_type``,
     ``payload_digest``, ``payload_bytes`` and ``html`` (null for revisits).
     """
     frames = spark.read.text(path, lineSep=BREAK.decode("latin-1")).select(F.col("value").cast("binary").alias("frame"))
@@ -172,8 +182,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 r = parsed(reader.decompressobj().decompress(row["frame"]))
                 ids = [None if r.get(k) in (None, page_urn(None)) else unquote(r[k][10:-1]) for k in ("WARC-Record-ID", "WARC-Refers-To")]
                 html = r["payload"].decode() if "payload" in r else None
-                found.append((*ids, r.get("WARC-Target-URI"), r["WARC-Type"], r["WARC-Payload-Digest"][5:], r["payload_bytes"], html))
+                url = None if r["WARC-Target-URI"] == r["WARC-Record-ID"][1:-1] else r["WARC-Target-URI"]
+                found.append((*ids, url, r["WARC-Date"], r["WARC-Type"], r["WARC-Payload-Digest"][5:], r["payload_bytes"], html))
             yield pa.record_batch([list(column) for column in zip(*found, strict=True)], schema=RECORD)
 
-    schema = "page_id string, refers_to string, url string, record_type string, payload_digest string, payload_bytes long, html string"
+    schema = "page_id string, refers_to string, url string, date string, record_type string, payload_digest string, payload_bytes long, html string"
     return frames.where(~is_dictionary).mapInArrow(records, schema)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
+import re
 
 import zstandard
 from pyspark.sql import functions as F
@@ -44,3 +46,29 @@ def test_files_start_with_their_dictionary(spark, scratch):
 def test_empty_table(spark, scratch):
     warc.write_archives(spark.createDataFrame([], PAGES), scratch + "/none")
     assert warc.read_archives(spark, scratch + "/none").count() == 0
+
+
+def test_records_have_all_fields_that_the_format_requires(spark, scratch):
+    fetched = dt.datetime(2024, 2, 29, 23, 59, 58)
+    rows = [(1, "http://e.x/", "same page", fetched), (2, None, "same page", None), (None, None, None, fetched)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, at timestamp")
+    start = dt.datetime.now(dt.timezone.utc).strftime(warc.DATE_FORMAT)
+    warc.write_archives(pages.coalesce(1), scratch + "/warc", captured="at")
+    data = b"".join(r.content for r in spark.read.format("binaryFile").load(scratch + "/warc/part-*").collect())
+    found = []
+    for frame in data.split(warc.BREAK)[:-1]:
+        if frame[:4] == warc.DICTIONARY_MAGIC:
+            continue
+        head, _, block = zstandard.ZstdDecompressor().decompressobj().decompress(frame).partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and len(block) == int(fields["Content-Length"]) + 4
+        assert re.fullmatch(r"<urn:[^<> ]+>", fields["WARC-Record-ID"]) and re.fullmatch(r"[a-z]+:[^<> ]+", fields["WARC-Target-URI"])
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        if fields["WARC-Type"] == "revisit":
+            assert fields["WARC-Profile"] == warc.REVISIT
+        found.append((fields["WARC-Type"], fields["WARC-Date"]))
+    assert sorted(t for t, _ in found) == ["response", "response", "revisit"]
+    dates = {r.page_id: (r.date, r.url) for r in warc.read_archives(spark, scratch + "/warc").collect()}
+    assert dates["1"] == ("2024-02-29T23:59:58Z", "http://e.x/") and dates["2"][0] >= start and dates["2"][1] is None
+    assert dates[None] == ("2024-02-29T23:59:58Z", None)
