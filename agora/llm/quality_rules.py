@@ -14,7 +14,7 @@ from agora.llm.text import NON_BLANK, chars_of, other_columns, settled, spaced,
 SENTENCE_END = r"[.!?…。！？؟।][\"')\]»”’\x20\x09-\x0D]*$"
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|»›•·"
-# Phrases of page furniture and licence notices, in lower case.
+# Phrases of page furniture and licence notices in English, German, Spanish and French, in lower case.
 BOILERPLATE = (
     "all rights reserved",
     "licensed under",
@@ -31,21 +31,65 @@ BOILERPLATE = (
     "permission is hereby granted",
     "without warranty",
     "spdx-license-identifier",
+    "alle rechte vorbehalten",
+    "nutzungsbedingungen",
+    "datenschutzerklärung",
+    "cookies akzeptieren",
+    "newsletter abonnieren",
+    "hier klicken",
+    "todos los derechos reservados",
+    "condiciones de uso",
+    "política de privacidad",
+    "aceptar cookies",
+    "suscríbete a",
+    "haga clic aquí",
+    "tous droits réservés",
+    "conditions d'utilisation",
+    "politique de confidentialité",
+    "accepter les cookies",
+    "abonnez-vous",
+    "cliquez ici",
 )
 MIN_WORDS = 50
+# How far the full lines of a text wrapped to a fixed width stay below that width.
+RAGGED_CHARS = 12
 
 
-def line_passes(line: Column) -> Column:
+def with_sentence_ends(split: DataFrame) -> DataFrame:
+    """``split`` with the array ``ended``: "E" for each of its ``lines`` that ends like a sentence or is wrapped within one.
+
+    A text wrapped to a fixed width, as at least half of it lies in full lines, breaks a line where the next word would not fit.
+    Such a line belongs to the sentence that ends up to 50 lines further down.
+    """
+    lengths = settled(split.withColumn("lengths", F.transform("lines", lambda x: F.length(F.rtrim(x)))))
+    written = F.sort_array(F.filter("lengths", lambda n: n > 0))
+    width = settled(lengths.withColumn("width", F.get(written, (F.size(written) * 0.9).cast("int"))))
+
+    def chars(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0), lambda n, x: n + x)
+
+    full = F.filter("lengths", lambda n: F.abs(n - F.col("width")) <= RAGGED_CHARS)
+    fixed = settled(width.withColumn("fixed", F.when(2 * chars(full) >= chars(F.col("lengths")), F.col("width"))))
+
+    def mark(line: Column, i: Column) -> Column:
+        length, next_word = F.get("lengths", i), F.length(F.substring_index(F.ltrim(F.get("lines", i + 1)), " ", 1))
+        wrapped = (next_word > 0) & (length + 1 + next_word > F.col("fixed")) & (length <= F.col("fixed") + RAGGED_CHARS)
+        return F.when(line.rlike(SENTENCE_END), "E").when(wrapped, "W").otherwise("-")
+
+    marks = F.regexp_replace(F.array_join(F.transform("lines", mark), ""), "W(?=W{0,49}E)", "E")
+    return settled(fixed.withColumn("ended", F.split(marks, "")).drop("lengths", "width", "fixed"))
+
+
+def line_passes(line: Column, lowered: Column, ended: Column) -> Column:
     """Whether a line reads like prose.
 
-    It ends like a sentence, fewer than a tenth of its characters are symbols
+    It is the end or part of a sentence (``ended``), fewer than a tenth of its characters are symbols
     or exclamation marks, it is no row of links (three or more separators, one
     in 40 characters at least) and it holds no boilerplate phrase.
     """
     separators = chars_of(line, SEPARATORS)
-    lowered = F.lower(line)
     return (
-        line.rlike(SENTENCE_END)
+        ended
         & (chars_of(line, SYMBOLS + "!") * 10 < F.length(line))
         & ~((separators >= 3) & (separators * 40 >= F.length(line)))
         & ~reduce(or_, [F.contains(lowered, F.lit(phrase)) for phrase in BOILERPLATE])
@@ -88,10 +132,11 @@ def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.length(F.replace(spaced(F.col(text)), F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
         chars_of(body, SYMBOLS).cast("long").alias("n_symbols"),
         F.split(body, "\n").alias("lines"),
+        F.split(F.lower(body), "\n").alias("lowered"),
         other_columns(docs, doc_id, text).alias("others"),
     )
     written = F.filter("lines", lambda x: x.rlike(NON_BLANK))
-    measured = split.select(
+    measured = with_sentence_ends(split).select(
         "doc_id",
         "others",
         "word_chars",
@@ -100,7 +145,7 @@ def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         hashed_windows(F.col("hashes")).alias("windows"),
         (F.size(written) - F.size(F.array_distinct(written))).cast("long").alias("n_dup_lines"),
         F.aggregate(written, F.lit(0), lambda n, x: n + F.length(x)).alias("line_chars"),
-        F.filter("lines", lambda x: ~x.rlike(NON_BLANK) | line_passes(x)).alias("passed"),
+        F.filter("lines", lambda x, i: ~x.rlike(NON_BLANK) | line_passes(x, F.get("lowered", i), F.get("ended", i) == "E")).alias("passed"),
     )
     # Equal windows are neighbours now.  Their positions, sorted, each cover the words up to the next one, three at most.
     same = F.zip_with("windows", _following(F.col("windows")), lambda a, b: F.when(a["w"] == b["w"], F.array(a["i"], b["i"])))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 from agora.llm.quality_rules import clean_documents
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -52,3 +53,22 @@ def test_empty_table_and_repeated_rows(spark):
     docs = documents(spark, [prose(7, 60)] * 2, [None, None])
     assert clean_documents(docs.limit(0)).count() == 0
     assert [r.kept for r in clean_documents(docs).collect()] == [True, True]
+
+
+def test_prose_is_kept_whatever_its_line_width(spark):
+    paragraphs = [" ".join(prose(10 * k + i, n).replace("\n", " ").replace(".", "") + "." for i, n in enumerate((25, 8, 31, 14))) for k in range(5)]
+    widths = (30, 45, 60, 72, 100, 5_000)
+    texts = ["\n\n".join(textwrap.fill(p, width) for p in paragraphs) for width in widths]
+    texts += ["\n".join(textwrap.fill(p, width) for p in paragraphs) for width in widths]
+    rows = sorted(clean_documents(documents(spark, texts)).collect())
+    assert all(r.kept and r.lost_share < 0.1 for r in rows)
+
+
+def test_menus_and_link_rows_go_from_wrapped_text(spark):
+    wrapped, other = (textwrap.fill(" ".join(prose(i, 20).replace("\n", " ") for i in range(first, first + 9)), 72) for first in (0, 20))
+    menu = "\n".join(["Home", "Products and services", "About us", "Contact", "Jobs"] * 12)
+    links = " | ".join(prose(5, 30).split())
+    texts = [menu, f"{menu}\n\n{wrapped}", f"{wrapped}\n{links}\n\n{other}\nAlle Rechte vorbehalten."]
+    rows = sorted(clean_documents(documents(spark, texts)).collect())
+    assert [r.kept for r in rows] == [False, True, True]
+    assert "Products" not in rows[1].clean_text and "|" not in rows[2].clean_text and "Rechte" not in rows[2].clean_text
