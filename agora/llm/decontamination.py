@@ -15,8 +15,8 @@ UNITS = (
     "second seconds minute minutes hour hours day days week weeks month months year years "
     "dollar dollars euro euros cent cents percent degrees"
 ).split()
-# Letters of the scripts that put no spaces between words.
-UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+# Letters of scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana, Chinese characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 # Benchmark windows up to this many rows (about 64 MB) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -28,60 +28,61 @@ def plain_text(text: Column) -> Column:
 
 
 def slot_type(word: Column, lowered: Column) -> Column:
-    """The placeholder a word stands for: number, unit or name (holds an upper-case letter); null for other words."""
-    return (
-        F.when((word >= "0") & (word < ":"), F.lit("<number>"))
-        .when(lowered.isin(UNITS), F.lit("<unit>"))
-        .when(lowered != word, F.lit("<name>"))
-    )
+    """The hash of the placeholder a word stands for: number, unit or name (holds an upper-case letter); null for other words."""
+    number, unit, name = (F.xxhash64(F.lit(f"<{kind}>")) for kind in ("number", "unit", "name"))
+    return F.when((word >= "0") & (word < ":"), number).when(lowered != word, F.when(lowered.isin(UNITS), unit).otherwise(name)).when(lowered.isin(UNITS), unit)
 
 
 def template(rows: DataFrame, few_slots: bool = True) -> DataFrame:
-    """``rows`` with the ``words`` of their text, also ``lowered``, the ``types`` of these, and of every slot or other word its first word in ``starts`` and a hash in ``h``.
+    """``rows`` with the ``words`` of their text, hashes of these in lower case in ``plain``, their ``types``, and of every slot or other word its first word in ``starts`` and a hash in ``h``.
 
     Neighbouring words of one type are one slot, so a value may have any number of words.
     Unless ``few_slots``, a text with fewer than five slots and other words, or fewer than half as many as words, has no slots but only
     lower-case words: a title in capitals would be a single name.
     """
     text = plain_text(F.col("text"))
-    typed = rows.withColumns({"words": words(text), "lowered": words(F.lower(text))}).withColumn(
-        "types", F.transform("words", lambda w, i: slot_type(w, F.get("lowered", i)))
+    split = rows.withColumns({"words": words(text), "lowered": words(F.lower(text))})
+    typed = split.withColumns(
+        {
+            "types": F.transform("words", lambda w, i: slot_type(w, F.get("lowered", i))),
+            "plain": F.transform("lowered", lambda w: F.xxhash64(w)),
+        }
     )
     first = F.transform("types", lambda t, i: F.when(t.isNull() | ~t.eqNullSafe(F.get("types", i - 1)), i))
     starts = typed.withColumn("starts", F.filter(first, lambda i: i.isNotNull()))
     if not few_slots:
-        plain = F.size("starts") < F.greatest(F.lit(WINDOW), F.size("words") / 2)
+        untyped = F.size("starts") < F.greatest(F.lit(WINDOW), F.size("words") / 2)
         starts = starts.withColumns(
             {
-                "words": F.when(plain, F.col("lowered")).otherwise(F.col("words")),
-                "types": F.when(plain, F.transform("words", lambda w: F.lit(None).cast("string"))).otherwise(F.col("types")),
-                "starts": F.when(plain, F.transform("words", lambda w, i: i)).otherwise(F.col("starts")),
+                "types": F.when(untyped, F.transform("words", lambda w: F.lit(None).cast("long"))).otherwise(F.col("types")),
+                "starts": F.when(untyped, F.transform("words", lambda w, i: i)).otherwise(F.col("starts")),
             }
         )
-    return starts.withColumn("h", F.transform("starts", lambda i: F.xxhash64(F.coalesce(F.get("types", i), F.get("words", i)))))
+    return starts.drop("lowered").withColumn("h", F.transform("starts", lambda i: F.coalesce(F.get("types", i), F.get("plain", i))))
 
 
 def template_windows(templates: DataFrame, key: list[str]) -> DataFrame:
     """One row per window of five slots or other words: ``key``, ``at`` (its first word) and the hash ``w``.
 
     Where a window of five words holds a value, there is also a row for the words themselves in lower case.
+    Places without a window have a hash of 0.  They are numbered through, slots first, and looked up one by one,
+    because Spark compiles that but not functions of whole arrays.
     """
-    lowered = templates.withColumn("lowered", F.transform("lowered", lambda x: F.xxhash64(x)))
-
-    def hashed(array: str, x: Column, i: Column) -> Column:
-        return F.xxhash64(x, *[F.get(array, i + k) for k in range(1, WINDOW)]).alias("w")
-
-    def whole(array: str, windows: Column) -> Column:
-        return F.slice(windows, 1, F.greatest(F.size(array) - (WINDOW - 1), F.lit(0)))
-
-    slots = F.transform("h", lambda x, i: F.struct(F.get("starts", i).alias("at"), hashed("h", x, i)))
-    values = F.transform(
-        "lowered",
-        lambda x, i: F.when(
-            F.coalesce(*[F.get("types", i + k) for k in range(WINDOW)]).isNotNull(), F.struct(i.alias("at"), hashed("lowered", x, i))
-        ),
+    used = dict.fromkeys([*key, "starts", "types", "plain", "h"])
+    n_slots, n_places = F.size("h"), F.size("h") + F.size("plain")
+    placed = templates.select(*used, F.explode(F.sequence(F.lit(0), F.greatest(n_places - 1, F.lit(0)))).alias("place"))
+    word = F.col("place") - n_slots
+
+    def window(array: str, i: Column) -> Column:
+        return F.xxhash64(*[F.get(array, i + k) for k in range(WINDOW)])
+
+    holds_value = F.coalesce(*[F.get("types", word + k) for k in range(WINDOW)]).isNotNull()
+    w = (
+        F.when(F.col("place") <= n_slots - WINDOW, window("h", F.col("place")))
+        .when((word >= 0) & (word <= F.size("plain") - WINDOW) & holds_value, window("plain", word))
+        .otherwise(F.lit(0))
     )
-    return lowered.select(*key, F.inline(F.concat(whole("h", slots), F.filter(whole("lowered", values), lambda x: x.isNotNull()))))
+    return placed.select(*key, F.coalesce(F.when(word < 0, F.get("starts", F.col("place"))), word).alias("at"), w.alias("w"))
 
 
 def covered_windows(places: Column) -> Column:
@@ -157,7 +158,7 @@ def contaminated_documents(
     item = ["item_id", "item_key", "n_windows", "n_words"]
     asked = template_windows(items.select("*", n_windows, F.size("words").alias("n_words")), [*item, "starts"])
     asked = asked.select(*item, "w", F.col("at").alias("item_at"), (F.array_position("starts", F.col("at")) - 1).cast("int").alias("place"))
-    asked = asked.where("place >= 0 and place < n_windows")
+    asked = asked.where("w <> 0 and place >= 0 and place < n_windows")
     if asked.count() <= BROADCAST_ROWS:
         asked = F.broadcast(asked)
 
