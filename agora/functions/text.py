@@ -39,6 +39,6 @@ def fold_city(city: str | Column) -> Column:
 
 
 def fold_state(state: str | Column) -> Column:
-    """State code trimmed and upper-cased."""
+    """State code upper-cased, without white space of any kind around it."""
     s = F.col(state) if isinstance(state, str) else state
-    return F.upper(F.trim(s))
+    return F.upper(F.regexp_replace(s, r"^\s+|\s+$", ""))

@@ -13,7 +13,8 @@ from agora.jobs.export import CHART_DATASETS
 from agora.jobs.seed import seed_orders
 from agora.model import APPENDED, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, Tables
 from agora.plans.charts import line_monthly_gmv
-from agora.sources.storage import Publisher, data_path, discard, new_version, publish, read_current_parquet
+from agora.sources.commits import commit, committed_versions
+from agora.sources.storage import Publisher, data_path, discard, new_version, read_current_parquet
 
 
 def _repeated_keys(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,19 +63,24 @@ def append_orders(
     seller that does not exist.
 
     The three tables of a batch are written to a folder of their own, where
-    no reader looks yet, and checked there.  Publishing that folder is a single
+    no reader looks yet, and checked there.  Committing that folder is a single
     step, so readers (:meth:`~agora.model.Tables.folder`) see the whole batch or nothing, and after a failure the job can simply
-    run again.  Returns one row per batch order with ``accepted``.
+    run again.  If another writer commits during the check, the commit fails and the batch is
+    checked again with the other one in the store, so two batches with a common key are never both accepted.
+    Returns one row per batch order with ``accepted``.
     """
     appended, version = f"{store.rstrip('/')}/appended", new_version()
     root = data_path(appended, version)
     for name, rows in zip(APPENDED, (orders, items, payments), strict=True):
         _conform(rows, name).write.mode("errorifexists").parquet(f"{root}/{name}")
-    accepted = batch_violations(Tables.folder(spark, store), Tables.folder(spark, root)) == 0
-    if accepted:
-        publish(spark, appended, version)
-    else:
-        discard(spark, appended, version)
+    accepted = committed = False
+    while not committed:
+        seen = len(committed_versions(spark, appended))
+        accepted = batch_violations(Tables.folder(spark, store), Tables.folder(spark, root)) == 0
+        if not accepted:
+            discard(spark, appended, version)
+            break
+        committed = commit(spark, appended, version, seen)
     return orders.select("order_id", F.lit(accepted).alias("accepted"))
 
 

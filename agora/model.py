@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from agora.sources.commits import committed_versions
 from agora.sources.storage import data_path, published_versions
 
 _S = T.StringType()
@@ -171,7 +172,8 @@ class Tables:
         Orders, lines and payments include the batches appended under ``{root}/appended``.
         """
         appended = f"{root.rstrip('/')}/appended"
-        batches = published_versions(spark, appended)
+        # Batches of stores written before there was a commit log are published instead.
+        batches = [*published_versions(spark, appended), *committed_versions(spark, appended)]
 
         def load(name: str) -> DataFrame:
             more = [f"{data_path(appended, v)}/{name}" for v in batches] if name in APPENDED else []

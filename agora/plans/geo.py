@@ -16,7 +16,7 @@ def normalized_city_orders(t: Tables) -> DataFrame:
     """Orders per folded (city, state): spellings of one place merge, same names in other states don't.
 
     Orders are counted per customer and then per stored (city, state) pair
-    before folding, so the accent-stripping UDF only sees distinct spellings.
+    before folding, so accents are stripped once per spelling.
     """
     per_spelling = (
         orders_per_customer(t.orders)

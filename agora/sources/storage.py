@@ -52,7 +52,7 @@ def data_path(dest: str, version: str) -> str:
     return f"{dest.rstrip('/')}/data/{version}"
 
 
-def _at(spark: SparkSession, path: str):
+def file_at(spark: SparkSession, path: str):
     """The file system that holds ``path``, and ``path`` as it knows it."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
@@ -60,13 +60,13 @@ def _at(spark: SparkSession, path: str):
 
 def publish(spark: SparkSession, dest: str, version: str) -> None:
     """Make ``version`` the current one under ``dest`` (after its data has committed)."""
-    files, pointer = _at(spark, f"{dest.rstrip('/')}/published/{version}")
+    files, pointer = file_at(spark, f"{dest.rstrip('/')}/published/{version}")
     files.create(pointer, False).close()
 
 
 def published_versions(spark: SparkSession, dest: str) -> list[str]:
     """All published versions under ``dest``, oldest first; found by one listing, without reading a file."""
-    files, folder = _at(spark, f"{dest.rstrip('/')}/published")
+    files, folder = file_at(spark, f"{dest.rstrip('/')}/published")
     if not files.exists(folder):
         return []
     return sorted(name for name in (f.getPath().getName() for f in files.listStatus(folder)) if name.startswith("v"))
@@ -106,7 +106,7 @@ class Publisher:
 def discard(spark: SparkSession, dest: str, version: str) -> None:
     """Remove a ``version`` that the calling run has made itself: first from the list, then its data."""
     for path in (f"{dest.rstrip('/')}/published/{version}", data_path(dest, version)):
-        files, where = _at(spark, path)
+        files, where = file_at(spark, path)
         files.delete(where, True)
 
 

@@ -20,6 +20,7 @@ from agora.jobs.load import ingest_table_csv
 from agora.model import LOAD_ORDER, TABLE_NAMES, Tables
 from agora.plans import charts, reports
 from agora.plans.quality import validation_summary
+from agora.sources.commits import UnfinishedCommitError, commit, committed_versions
 from agora.sources.csv import write_csv
 from agora.sources.storage import Publisher, current_version, published_versions, read_current_parquet, replaced_versions
 from tests.edge_tables import edge_tables, empty_tables, ts
@@ -52,7 +53,7 @@ def test_a_failed_append_leaves_nothing_and_can_run_again(spark, scratch, monkey
         raise OSError("storage is away")
 
     with monkeypatch.context() as m:
-        m.setattr(append, "publish", fails)
+        m.setattr(append, "commit", fails)
         with pytest.raises(OSError):
             append_orders(spark, store, *batch)
     assert rows(Tables.folder(spark, store).items) == rows(t.items)
@@ -61,6 +62,37 @@ def test_a_failed_append_leaves_nothing_and_can_run_again(spark, scratch, monkey
     assert Tables.folder(spark, store).payments.count() == t.payments.count() + 2
 
 
+def test_one_of_two_clashing_batches_is_rejected(spark, scratch, monkeypatch):
+    t = edge_tables(spark)
+    store = store_of(t, f"{scratch}/store")
+    batch = [t.table(n).where("order_id = 'o1'").withColumn("order_id", F.lit("new")) for n in append.APPENDED]
+    other = [rows.withColumn("order_id", F.lit("other")) for rows in batch]
+    check, during = append.batch_violations, [batch, other]
+
+    def check_while_others_write(stored, checked):
+        found = check(stored, checked)
+        if during:  # another writer appends after this check and before its commit
+            assert append_orders(spark, store, *during.pop()).first()["accepted"]
+        return found
+
+    monkeypatch.setattr(append, "batch_violations", check_while_others_write)
+    third = [rows.withColumn("order_id", F.lit("third")) for rows in batch]
+    assert append_orders(spark, store, *third).first()["accepted"]  # no clash: accepted at the second try
+    last = [rows.withColumn("order_id", F.lit("last")) for rows in batch]
+    during[:] = [last]
+    assert not append_orders(spark, store, *last).first()["accepted"]  # both were free of errors when checked
+    added = Tables.folder(spark, store).orders.where("order_id in ('new', 'other', 'third', 'last')")
+    assert sorted(r["order_id"] for r in added.collect()) == ["last", "new", "other", "third"]
+
+
+def test_an_unfinished_commit_is_not_passed(spark, scratch):
+    assert commit(spark, scratch, "v1", 0) and not commit(spark, scratch, "v2", 0)
+    open(f"{scratch}/log/{2:012d}", "w").close()  # a writer that died before it wrote the version
+    assert committed_versions(spark, scratch) == ["v1"]
+    with pytest.raises(UnfinishedCommitError):
+        commit(spark, scratch, "v2", 1)
+
+
 def test_a_small_batch_does_not_shuffle_the_stored_keys(spark, scratch, capsys):
     spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("order_id")).write.parquet(f"{scratch}/stored")
     spark.range(5).select(F.md5(F.col("id").cast("string")).alias("order_id")).write.parquet(f"{scratch}/batch")
