@@ -25,8 +25,8 @@ def load_dataset(spark: SparkSession, sources: Mapping[str, str], dest: str, mul
     previously published set stays current otherwise.  Returns one row per
     table with its row count, bad-row count and whether the set was published.
 
-    Quoted fields may hold line breaks.  Spark then reads each file in one task; pass
-    ``multiline=False`` for very large files known to have none.
+    Quoted fields may hold line breaks.  Pass ``multiline=False`` for files known to have none:
+    that saves counting their quotes first.
     """
     missing = [name for name in LOAD_ORDER if name not in sources]
     if missing:

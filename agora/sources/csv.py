@@ -10,9 +10,11 @@ and accent.  Writing mirrors it: null is an empty field, the empty string is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agora.model import SCHEMAS
+from agora.sources.records import read_quoted_csv
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -71,10 +73,25 @@ def read_csv(
 
 
 def read_table_csv(spark: SparkSession, table: str, path: str, multiline: bool = False) -> DataFrame:
-    """Read one marketplace table from CSV with its fixed schema."""
+    """Read one marketplace table from CSV with its fixed schema.
+
+    With ``multiline``, quoted fields may hold line breaks.  Files larger than a
+    split are then read by :func:`~agora.sources.records.read_quoted_csv` in many tasks, smaller ones in one task each.
+    """
+    if multiline and _largest_file(spark, path) > _split_bytes(spark):
+        return read_quoted_csv(spark, path, SCHEMAS[table], READ_OPTIONS)
     return read_csv(spark, path, table, multiline)
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    # Only the files' lengths are read, not their content.
+    return spark.read.format("binaryFile").load(path).agg(F.coalesce(F.max("length"), F.lit(0))).first()[0]
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header into the new folder ``path`` (which must not exist).
 
