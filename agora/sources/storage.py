@@ -99,7 +99,11 @@ class Publisher:
         df.write.mode("errorifexists").parquet(f"{data_path(self.dest, version)}/{name}")
         publish(spark, self.dest, version)
         self._own.append(version)
-        while len(self._own) > self.keep:
+        self.retire(spark, self.keep)
+
+    def retire(self, spark: SparkSession, keep: int = 0) -> None:
+        """Remove all but the ``keep`` newest versions that this publisher has written."""
+        while len(self._own) > keep:
             discard(spark, self.dest, self._own.pop(0))
 
 

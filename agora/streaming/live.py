@@ -1,17 +1,18 @@
 """Running totals kept current as rows stream in.
 
-Each job reads an append-only stream of one table, joins it to the other
-tables read as static DataFrames (stream-static joins, re-read when the job
-restarts), and keeps a grouped aggregate in Spark's state store.  The
-checkpoint records which input files were processed and the aggregate
-state, so a stop and restart neither loses nor double-counts a row.  After
-every micro-batch the complete result is written as a new published version
-(see :mod:`agora.sources.storage`); readers always see a whole result.
-
-State holds one row per group (month, label, state, payment type or status),
-so it stays small however much data flows through.  A stream-static join
-sees the static tables as of the (re)start: lines whose order arrives later
-are not revisited, so these jobs are meant for orders written before their
+Each job reads an append-only stream of one table and keeps a grouped
+aggregate.  After every micro-batch the complete result is written as a new
+published version (see :mod:`agora.sources.storage`); readers always see a whole result.
+
+Payment and status counts live in Spark's state store.  The GMV totals look up the orders of
+each micro-batch, and with tables stored in buckets (:func:`stored_lookups`) they read only
+those that the batch's keys fall into.  Their totals after batch n are those after batch n - 1
+plus the batch's own sums, and lie in the checkpoint by batch number.  A batch that
+runs again after a failure starts from the same totals, so nothing is lost or counted twice.
+
+Totals hold one row per group (month, label, state, payment type or status),
+so they stay small however much data flows through.  Lines whose order arrives in a later
+batch are not revisited, so these jobs are meant for orders written before their
 lines, as :func:`agora.jobs.append.append_orders` does.
 """
 
@@ -27,9 +28,11 @@ from agora.functions.measures import DELIVERED, MONEY, month_of
 from agora.model import SCHEMAS, Tables
 from agora.operators.shares import share_of_total
 from agora.plans.common import labeled_products
+from agora.sources.buckets import ROWS_PER_BUCKET, BucketedTable
 from agora.sources.storage import Publisher, read_current_parquet
 
 RESULT = "result"
+Lookups = dict[str, BucketedTable]
 
 
 def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -105,26 +108,84 @@ def state_gmv_aggregate(lines: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def _money(key: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda df: df.select(key, F.col("gmv").cast(MONEY).alias("gmv")).orderBy(F.asc_nulls_last(key))
+def stored_lookups(t: Tables, dest: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Lookups:
+    """The tables that GMV totals look lines up in, stored in buckets under ``dest``; done once, not at every start."""
+    names = ("order_headers", "customers", "products")
+    return {name: BucketedTable.create(t.table(name), name, dest, rows_per_bucket) for name in names}
 
 
-def live_monthly_gmv(t: Tables, lines: DataFrame, dest: str, checkpoint: str) -> DataFrame:
+def tables_for(lines: DataFrame, t: Tables, lookups: Lookups, names: tuple[str, ...]) -> Tables:
+    """``t`` with the tables in ``names`` cut down to the buckets that ``lines`` need; tables without buckets stay whole."""
+    for name in names:
+        if name in lookups:
+            keys = t.orders.join(lines.select("order_id"), "order_id", "left_semi") if name == "customers" else lines
+            t = t.replace(**{name: lookups[name].matching(keys)})
+    return t
+
+
+def run_totals(
+    lines: DataFrame,
+    key: str,
+    batch_gmv: Callable[[DataFrame], DataFrame],
+    dest: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start a query that adds each batch's GMV per ``key`` to the totals and republishes these.
+
+    ``batch_gmv`` gives ``key`` and ``gmv`` of a batch of lines.
+    """
+    published = Publisher(dest)
+    kept: list[Publisher] = []
+
+    def totals_after(batch_id: int) -> str:
+        return f"{checkpoint.rstrip('/')}/totals/{batch_id}"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        gmv = batch_gmv(batch).select(key, F.col("gmv").cast(MONEY).alias("gmv"))
+        if batch_id > 0:
+            gmv = gmv.unionByName(read_current_parquet(spark, totals_after(batch_id - 1), RESULT))
+        own = Publisher(totals_after(batch_id))
+        own.write(gmv.groupBy(key).agg(F.sum("gmv").cast(MONEY).alias("gmv")), RESULT)
+        batch.unpersist()
+        published.write(read_current_parquet(spark, own.dest, RESULT).orderBy(F.asc_nulls_last(key)), RESULT)
+        # The next batch needs these totals, and this one if it has to run again those before.
+        kept.append(own)
+        if len(kept) > 2:
+            kept.pop(0).retire(spark)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def live_monthly_gmv(t: Tables, lines: DataFrame, dest: str, checkpoint: str, lookups: Lookups | None = None) -> DataFrame:
     """Delivered GMV per purchase month over the streamed lines; returns the published result."""
-    q = run_complete(monthly_gmv_aggregate(lines, t), dest, checkpoint, _money("month"))
-    return _finish_and_read(q, lines.sparkSession, dest)
+
+    def batch_gmv(batch: DataFrame) -> DataFrame:
+        return monthly_gmv_aggregate(batch, tables_for(batch, t, lookups or {}, ("order_headers",)))
+
+    return _finish_and_read(run_totals(lines, "month", batch_gmv, dest, checkpoint), lines.sparkSession, dest)
 
 
-def live_category_gmv(t: Tables, lines: DataFrame, dest: str, checkpoint: str) -> DataFrame:
+def live_category_gmv(t: Tables, lines: DataFrame, dest: str, checkpoint: str, lookups: Lookups | None = None) -> DataFrame:
     """Delivered GMV per category label over the streamed lines."""
-    q = run_complete(category_gmv_aggregate(lines, t), dest, checkpoint, _money("category"))
-    return _finish_and_read(q, lines.sparkSession, dest)
 
+    def batch_gmv(batch: DataFrame) -> DataFrame:
+        return category_gmv_aggregate(batch, tables_for(batch, t, lookups or {}, ("order_headers", "products")))
 
-def live_state_gmv(t: Tables, lines: DataFrame, dest: str, checkpoint: str) -> DataFrame:
+    return _finish_and_read(run_totals(lines, "category", batch_gmv, dest, checkpoint), lines.sparkSession, dest)
+
+
+def live_state_gmv(t: Tables, lines: DataFrame, dest: str, checkpoint: str, lookups: Lookups | None = None) -> DataFrame:
     """Delivered GMV per customer state over the streamed lines."""
-    q = run_complete(state_gmv_aggregate(lines, t), dest, checkpoint, _money("state"))
-    return _finish_and_read(q, lines.sparkSession, dest)
+
+    def batch_gmv(batch: DataFrame) -> DataFrame:
+        return state_gmv_aggregate(batch, tables_for(batch, t, lookups or {}, ("order_headers", "customers")))
+
+    return _finish_and_read(run_totals(lines, "state", batch_gmv, dest, checkpoint), lines.sparkSession, dest)
 
 
 def live_payment_mix(payments: DataFrame, dest: str, checkpoint: str) -> DataFrame:

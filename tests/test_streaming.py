@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from agora.model import SCHEMAS, Tables
 from agora.plans import charts, reports
+from agora.sources.buckets import BucketedTable
 from agora.sources.csv import WRITE_OPTIONS
 from agora.streaming import live
 from agora.streaming.daily import start_daily_counts
@@ -33,6 +36,58 @@ def test_live_monthly_gmv_equals_batch_after_restart(spark, data_root, scratch):
     assert rows(result, 0) == rows(charts.line_monthly_gmv(t), 0)
 
 
+def test_live_totals_read_only_the_buckets_of_a_batch(spark, data_root, scratch):
+    t = small(data_root, spark)
+    lookups = live.stored_lookups(t, f"{scratch}/lookups", rows_per_bucket=10)
+    stored = t.orders.count()
+    for n_lines in (1, 3):
+        batch = t.items.orderBy("order_id", "order_item_id").limit(n_lines)
+        needed = live.tables_for(batch, t, lookups, ("order_headers", "customers", "products"))
+        for name in ("order_headers", "customers", "products"):
+            assert needed.table(name).count() <= n_lines * 40 < stored
+        assert rows(live.state_gmv_aggregate(batch, needed), 0) == rows(live.state_gmv_aggregate(batch, t), 0)
+    wanted = {
+        "monthly": (live.live_monthly_gmv, live.monthly_gmv_aggregate),
+        "category": (live.live_category_gmv, live.category_gmv_aggregate),
+        "state": (live.live_state_gmv, live.state_gmv_aggregate),
+    }
+    for i, part in enumerate(t.items.randomSplit([1.0, 1.0], 3)):
+        part.coalesce(2).write.parquet(f"{scratch}/landing/wave-{i}")
+        got = {}
+        for name, (job, _) in wanted.items():
+            stream = live.read_stream(spark, "order_items", f"{scratch}/landing/*", files_per_batch=1)
+            got[name] = job(t, stream, f"{scratch}/{name}", f"{scratch}/checkpoint-{name}", lookups)
+    for name, (_, aggregate) in wanted.items():
+        assert rows(got[name], 0) == rows(aggregate(t.items, t), 0)
+
+
+def test_a_batch_that_runs_again_is_counted_once(spark, data_root, scratch):
+    t = small(data_root, spark)
+    checkpoint = f"{scratch}/checkpoint"
+    for i, part in enumerate(t.items.randomSplit([1.0, 1.0], 3)):
+        part.coalesce(1).write.parquet(f"{scratch}/landing/wave-{i}")
+        stream = live.read_stream(spark, "order_items", f"{scratch}/landing/*")
+        live.live_monthly_gmv(t, stream, f"{scratch}/result", checkpoint)
+    # As if the job had stopped after publishing the last batch and before noting that it was done.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    stream = live.read_stream(spark, "order_items", f"{scratch}/landing/*")
+    again = live.live_monthly_gmv(t, stream, f"{scratch}/result", checkpoint)
+    assert rows(again, 0) == rows(charts.line_monthly_gmv(t), 0)
+
+
+def test_orders_added_to_the_buckets_are_found(spark, data_root, scratch):
+    t = small(data_root, spark)
+    early, late = t.orders.where("order_id < '8'"), t.orders.where("order_id >= '8'")
+    stored = BucketedTable.create(early, "order_headers", scratch, rows_per_bucket=50)
+    stored.add(late)
+    stored.add(late.limit(0))
+    assert sorted(stored.matching(t.orders).collect(), key=str) == sorted(t.orders.collect(), key=str)
+    assert stored.matching(t.orders.limit(0)).count() == 0
+    with pytest.raises(FileNotFoundError):
+        BucketedTable(spark, "order_headers", scratch, stored.n_buckets + 1).matching(t.orders)
+
+
 def test_live_payment_mix_equals_batch(spark, data_root, scratch):
     t = small(data_root, spark)
     landing = f"{scratch}/landing"
