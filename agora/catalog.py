@@ -14,9 +14,9 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.jobs import clean, export, seed
+from agora.jobs import clean, export, report_files as files, seed
 from agora.model import Tables
-from agora.plans import baskets, breakdowns, charts, customers, delivery, geo, quality, reports, reviews, sketches
+from agora.plans import baskets, breakdowns, charts, customers, delivery, geo, payments, quality, reports, reviews, sketches
 from agora.sources.storage import scratch_path
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -36,13 +36,18 @@ def writing_to_scratch(fn: Callable[..., DataFrame], purpose: str) -> Query:
     """Wrap ``fn(tables, dest)`` as ``query(spark, folder)`` writing under the shared folder.
 
     The destination is a fresh path under ``spark.checkpoint.dir``, which the
-    cluster names for data every executor can reach.
+    cluster names for data every executor can reach.  ``query.writes_to``
+    takes the destination as its third argument.
     """
 
+    def writes_to(spark: SparkSession, folder: str, dest: str) -> DataFrame:
+        return fn(Tables.parquet(spark, folder), dest)
+
     @wraps(fn)
     def query(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(Tables.parquet(spark, folder), scratch_path(spark, purpose))
+        return writes_to(spark, folder, scratch_path(spark, purpose))
 
+    query.writes_to = writes_to
     return query
 
 
@@ -104,6 +109,10 @@ order_lifecycle_durations = on_folder(delivery.order_lifecycle_durations)
 seller_handoff_lateness = on_folder(delivery.seller_handoff_lateness)
 freight_share_by_category = on_folder(delivery.freight_share_by_category)
 late_delivery_by_seller_state = on_folder(delivery.late_delivery_by_seller_state)
+daily_order_backlog = on_folder(delivery.daily_order_backlog)
+
+# Payments.
+instalments_due_by_month = on_folder(payments.instalments_due_by_month)
 
 # Customer loyalty.
 repeat_buyer_share_by_month = on_folder(customers.repeat_buyer_share_by_month)
@@ -138,6 +147,7 @@ payment_reconciliation = on_folder(quality.payment_reconciliation)
 # Jobs that write their results and return what was written.
 csv_export = writing_to_scratch(export.monthly_revenue_csv, "csv_export")
 report_exports = writing_to_scratch(export.export_reports, "report_exports")
+report_files = writing_to_scratch(files.write_report_files, "report_files")
 report_bundle = writing_to_scratch(export.export_bundle, "report_bundle")
 partitioned_order_lines_export = writing_to_scratch(export.export_order_lines_by_month, "order_lines_by_month")
 clean_fact_tables = writing_to_scratch(clean.clean_fact_tables, "clean_fact_tables")

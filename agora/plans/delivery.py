@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -392,3 +392,49 @@ def seller_gmv_concentration(t: Tables, workdir: str, top_pct: int = 1) -> DataF
         )
         .orderBy(F.asc_nulls_last("month"))
     )
+
+
+def daily_order_backlog(t: Tables) -> DataFrame:
+    """Orders waiting for hand-over, on their way, and overdue in either stage, for every calendar day.
+
+    A stage lasts from its start date to the day before its end date.  Without an end it is still open if
+    the order's status says so, and else covers no day.  An order is overdue on days after its promised date.
+
+    Every order gives a few changes of the counts, summed per day; only the calendar itself is then added up in order.
+    """
+    steps = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
+    approved, handed_over, arrived = (F.to_date(c) for c in steps)
+    overdue_from = F.date_add(F.to_date("order_estimated_delivery_date"), 1)
+
+    def stage(count: str, start: Column, end: Column, open_statuses: tuple[str, ...]) -> list[Column]:
+        still_open = end.isNull() & F.col("order_status").isin(*open_statuses)
+        late = F.when(start.isNotNull() & overdue_from.isNotNull(), F.greatest(start, overdue_from))
+        changes = []
+        for name, begin in ((count, start), ("n_overdue", late)):
+            counted = still_open | (begin < end)
+            changes += [
+                F.struct(F.when(counted, day).alias("day"), F.lit(name).alias("count"), F.lit(change).alias("change"))
+                for day, change in ((begin, 1), (end, -1))
+            ]
+        return changes
+
+    changes = F.array(
+        *stage("n_to_ship", approved, handed_over, ("approved", "invoiced", "processing")),
+        *stage("n_in_transit", handed_over, arrived, ("shipped",)),
+    )
+    counts = ("n_to_ship", "n_in_transit", "n_overdue")
+    per_day = (
+        t.orders.select(F.inline(changes))
+        .where("day IS NOT NULL")
+        .groupBy("day")
+        .agg(*[F.sum(F.when(F.col("count") == c, F.col("change"))).alias(c) for c in counts])
+    )
+    dates = t.orders.select(F.explode(F.array(approved, handed_over, arrived)).alias("day"))
+    calendar = dates.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = calendar.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        calendar.join(per_day, "day", "left")
+        .select("day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in counts])
+        .orderBy("day")
+    )

@@ -34,6 +34,8 @@ ORDERED = {
     "repeat_buyer_share_by_month",
     "first_purchase_cohorts",
     "seller_gmv_concentration",
+    "daily_order_backlog",
+    "instalments_due_by_month",
 }
 
 NAMES = check_sql_names()
