@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agora.operators.quantiles import exact_quantile
+from agora.operators.quantiles import exact_quantiles
 
 # Relative rank error 1/APPROX_ACCURACY of percentile_approx.
 APPROX_ACCURACY = 10_000
@@ -37,11 +37,9 @@ def numeric_profile(
     """Minimum, median and maximum of each numeric column, as doubles.
 
     Columns are picked by type unless given.  The exact median interpolates
-    linearly between the two middle values and is found by distributed
-    selection (:func:`~agora.operators.quantiles.exact_quantile`): a few
-    aggregation rounds into a bounded number of buckets, so no task or the
-    driver ever holds a column's values.  The numeric columns are persisted
-    for those rounds.  With ``approx=True`` the median comes from
+    linearly between the two middle values; all columns together take two passes over
+    the data (:func:`~agora.operators.quantiles.exact_quantiles`), and no task or the
+    driver ever holds a column's values.  With ``approx=True`` the median comes from
     ``percentile_approx`` (a fixed-size mergeable sketch with relative rank
     error ``1/accuracy``) in a single lazy aggregate.  A column with no
     values gives nulls.
@@ -58,20 +56,7 @@ def numeric_profile(
             ]
         return _stack(df.agg(*aggs), cols, ["min", "median", "max"])
 
-    data = df.select(*cols).persist()
-    try:
-        bounds = data.agg(
-            *[F.count(F.col(c)).alias(f"{c}__n") for c in cols],
-            *[F.min(F.col(c).cast("double")).alias(f"{c}__min") for c in cols],
-            *[F.max(F.col(c).cast("double")).alias(f"{c}__max") for c in cols],
-        ).first()
-        rows = []
-        for c in cols:
-            lo, hi = bounds[f"{c}__min"], bounds[f"{c}__max"]
-            median = exact_quantile(data, c, 0.5, (bounds[f"{c}__n"], lo, hi))
-            rows.append((c, lo, median, hi))
-    finally:
-        data.unpersist()
+    rows = [(c, x.low, x.quantile, x.high) for c, x in exact_quantiles(df, cols).items()]
     return df.sparkSession.createDataFrame(rows, "column_name string, min double, median double, max double")
 
 

@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from agora.operators import (
     share_of_total,
     top_ranks_with_other,
 )
+from agora.operators.quantiles import exact_quantiles
 
 LABELS = [("a", 9), ("b", 9), ("c", 5), ("d", 2), ("e", 1)]
 
@@ -203,3 +205,18 @@ def test_row_number_within_spreads_a_hot_group_and_numbers_it_exactly(spark, scr
         want = sorted((v for gg, v in rows if gg == g), reverse=True)
         assert [n for n, _ in numbered] == list(range(1, len(want) + 1)), g
         assert [v for _, v in numbered] == want, g
+
+
+def test_exact_quantiles_agree_with_percentile(spark):
+    big = spark.range(30_000).select(
+        (F.xxhash64("id") % 1_000_003).alias("spread"),
+        F.when(F.col("id") % 3 > 0, F.lit(7)).otherwise(F.col("id")).alias("repeated"),
+        F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.lit(5)).alias("halves"),
+        F.when(F.col("id") % 5 == 0, F.col("id") / 7).alias("with.nulls"),
+        F.lit(None).cast("double").alias("empty"),
+    )
+    for df in (big, big.limit(2), big.limit(1), big.limit(0)):
+        for p in (0.0, 0.25, 0.5, 0.999, 1.0):
+            want = df.agg(*[F.percentile(F.col(f"`{c}`").cast("double"), p) for c in df.columns]).first()
+            got = exact_quantiles(df, df.columns, p)
+            assert [got[c].quantile for c in df.columns] == pytest.approx(list(want)), p
