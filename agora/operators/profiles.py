@@ -39,7 +39,7 @@ def numeric_profile(
     Columns are picked by type unless given.  The exact median interpolates
     linearly between the two middle values; all columns together take two passes over
     the data (:func:`~agora.operators.quantiles.exact_quantiles`), and no task or the
-    driver ever holds a column's values.  With ``approx=True`` the median comes from
+    driver ever holds a column's values.  The numeric columns are persisted between the passes.  With ``approx=True`` the median comes from
     ``percentile_approx`` (a fixed-size mergeable sketch with relative rank
     error ``1/accuracy``) in a single lazy aggregate.  A column with no
     values gives nulls.
@@ -56,7 +56,11 @@ def numeric_profile(
             ]
         return _stack(df.agg(*aggs), cols, ["min", "median", "max"])
 
-    rows = [(c, x.low, x.quantile, x.high) for c, x in exact_quantiles(df, cols).items()]
+    data = df.select(*[F.col(f"`{c}`") for c in cols]).persist()
+    try:
+        rows = [(c, x.low, x.quantile, x.high) for c, x in exact_quantiles(data, cols).items()]
+    finally:
+        data.unpersist()
     return df.sparkSession.createDataFrame(rows, "column_name string, min double, median double, max double")
 
 

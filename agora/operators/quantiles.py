@@ -120,6 +120,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], p: float = 0.5) -> di
             if skipped > below or rest[i]["n"] <= above:
                 # The bracket misses the rank: search the whole column.
                 quantile = exact_quantile(df.select(F.col(f"`{columns[i]}`").alias("v")), "v", p, (m["n"], m["low"], m["high"]))
+            elif m["bracket"][0] == m["bracket"][1]:
+                quantile = m["bracket"][0]
             else:
                 near = counts.where((F.col("i") == i) & F.col("v").isNotNull())
                 low_value, reached = value_at_rank(near, below - skipped, *m["bracket"], F.sum("n"))

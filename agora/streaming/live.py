@@ -108,9 +108,16 @@ def state_gmv_aggregate(lines: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def stored_lookups(t: Tables, dest: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Lookups:
-    """The tables that GMV totals look lines up in, stored in buckets under ``dest``; done once, not at every start."""
-    names = ("order_headers", "customers", "products")
+def stored_lookups(
+    t: Tables,
+    dest: str,
+    names: tuple[str, ...] = ("order_headers", "customers", "products"),
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> Lookups:
+    """The tables that GMV totals look lines up in, stored in buckets under ``dest``; done once, not at every start.
+
+    Monthly totals need ``order_headers`` alone, those by category also ``products`` and those by state ``customers``.
+    """
     return {name: BucketedTable.create(t.table(name), name, dest, rows_per_bucket) for name in names}
 
 
@@ -148,9 +155,11 @@ def run_totals(
         if batch_id > 0:
             gmv = gmv.unionByName(read_current_parquet(spark, totals_after(batch_id - 1), RESULT))
         own = Publisher(totals_after(batch_id))
-        own.write(gmv.groupBy(key).agg(F.sum("gmv").cast(MONEY).alias("gmv")), RESULT)
+        # One row per group fits one sorted file, which is then published as it is.
+        totals = gmv.groupBy(key).agg(F.sum("gmv").cast(MONEY).alias("gmv")).coalesce(1)
+        own.write(totals.sortWithinPartitions(F.asc_nulls_last(key)), RESULT)
         batch.unpersist()
-        published.write(read_current_parquet(spark, own.dest, RESULT).orderBy(F.asc_nulls_last(key)), RESULT)
+        published.write(read_current_parquet(spark, own.dest, RESULT), RESULT)
         # The next batch needs these totals, and this one if it has to run again those before.
         kept.append(own)
         if len(kept) > 2:
