@@ -47,8 +47,12 @@ def _blocks(rows: DataFrame, n_blocks: int, width: int, prefix: str, *more: str)
 
 
 def _compared(anchors: DataFrame, blocks: DataFrame, n_blocks: int) -> DataFrame:
-    """Every block of anchors beside every block of rows."""
-    return anchors.drop("block").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(blocks, "block")
+    """Every block of anchors beside every block of rows.
+
+    Spark takes the repeated anchors for as small as the anchors themselves; the hint keeps it from sending them all through the driver.
+    """
+    repeated = anchors.drop("block").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    return repeated.join(blocks.hint("merge"), "block")
 
 
 def _scores(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -59,14 +63,14 @@ def _scores(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return anchors @ rows.T
 
 
-def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-    """Per anchor and block of rows: the anchor's id, its limits if it has any, which rows have its label, and the rows' ids and scores."""
+def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[Iterator[tuple]]:
+    """Per block of anchors and block of rows, for each anchor: its id, its limits if it has any, which rows have its label, and the rows' ids and scores."""
     for batch in batches:
         for r in batch.itertuples(index=False):
             anchors, rows = (np.asarray(v).reshape(len(ids), -1) for v, ids in ((r.a_v, r.a_id), (r.v, r.id)))
             scores, limits = _scores(anchors, rows), getattr(r, "a_limits", [None] * len(anchors))
-            for anchor, label, limit, found in zip(r.a_id, r.a_label, limits, scores, strict=True):
-                yield anchor, limit, r.label == label, r.id, found
+            each = zip(r.a_id, r.a_label, limits, scores, strict=True)
+            yield ((anchor, limit, r.label == label, r.id, found) for anchor, label, limit, found in each)
 
 
 def _found(parts: list[tuple]) -> pd.DataFrame:
@@ -77,20 +81,24 @@ def _found(parts: list[tuple]) -> pd.DataFrame:
 
 
 def _best_positives(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    for anchor, _, same, ids, scores in _pairs(batches):
-        others = np.flatnonzero(same & (ids != anchor))
-        best = others[best_places(scores[others], k)]
-        yield _found([(anchor, 0, ids[best], scores[best])])
+    for pairs in _pairs(batches):
+        parts = []
+        for anchor, _, same, ids, scores in pairs:
+            others = np.flatnonzero(same & (ids != anchor))
+            best = others[best_places(scores[others], k)]
+            parts.append((anchor, 0, ids[best], scores[best]))
+        yield _found(parts)
 
 
 def _best_in_slots(batches: Iterator[pd.DataFrame], k: int, min_percent: int) -> Iterator[pd.DataFrame]:
-    for anchor, limits, same, ids, scores in _pairs(batches):
+    for pairs in _pairs(batches):
         parts = []
-        for slot, (limit, below) in enumerate(zip(limits, [*limits[1:], None], strict=True)):
-            floor = 100 * scores >= min_percent * limits[-1] if below is None else scores > below
-            inside = np.flatnonzero(~same & (scores <= limit) & floor)
-            best = inside[best_places(scores[inside], k)]
-            parts.append((anchor, slot, ids[best], scores[best]))
+        for anchor, limits, same, ids, scores in pairs:
+            for slot, (limit, below) in enumerate(zip(limits, [*limits[1:], None], strict=True)):
+                floor = 100 * scores >= min_percent * limits[-1] if below is None else scores > below
+                inside = np.flatnonzero(~same & (scores <= limit) & floor)
+                best = inside[best_places(scores[inside], k)]
+                parts.append((anchor, slot, ids[best], scores[best]))
         yield _found(parts)
 
 

@@ -64,3 +64,10 @@ def test_tables_without_anchors_or_rows(spark):
     for rows in (df, df.limit(0)):
         assert hard_negatives(rows, F.col("vec_id") == 5).count() == 0
     assert hard_negatives(df, F.col("vec_id") == 1).count() == 0
+
+
+def test_repeated_anchors_are_not_sent_through_the_driver(spark, capsys):
+    blocks = spark.range(20).selectExpr("id % 4 AS block", "id")
+    mining._compared(blocks.withColumnRenamed("id", "a_id"), blocks, 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
