@@ -16,6 +16,8 @@ from agora.model import PRIMARY_KEYS, SCHEMAS
 from agora.sources.storage import new_version, publish, published_versions
 
 ROWS_PER_BUCKET = 100_000
+# Keys looked up are marked in this many words of 64 bits, which bounds what every task gets to know about them.
+WORDS = 1 << 19
 
 
 class BucketedTable:
@@ -47,14 +49,24 @@ class BucketedTable:
         publish(self.spark, self.dest, version)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of all buckets that a key in ``rows`` falls into; other buckets are not read.
+        """The stored rows whose key is in ``rows``, and few others, for a join with ``rows``.
 
-        Only bucket numbers reach the driver, at most ``n_buckets``.
+        Buckets that no key falls into are not read.  Keys that are spread over all buckets need all of
+        them, so each key also marks one bit by its hash, and rows without a mark are left out
+        where they are read.  A join then moves about as many rows as ``rows`` has, however large the table is.
+        Bucket numbers and at most ``WORDS`` words of marks reach the driver.
         """
         versions = published_versions(self.spark, self.dest)
         if not versions:
             raise FileNotFoundError(f"no buckets stored under {self.dest}")
-        wanted = [r[0] for r in rows.where(F.col(self.key).isNotNull()).select(self._bucket()).distinct().collect()]
+        keys = rows.where(F.col(self.key).isNotNull())
+        wanted = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+        # Seeded, so that the marks of one bucket's keys are spread over all words.
+        place = F.pmod(F.xxhash64(F.lit("mark"), self.key), F.lit(64 * WORDS))
+        word, bit = F.floor(place / 64), (place % 64).cast("int")
+        marks = keys.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark")).groupBy("word").agg(F.bit_or("mark").alias("marks"))
+        marked = (word == F.col("word")) & (F.getbit("marks", bit) == 1)
         schema = SCHEMAS[self.name]
         stored = self.spark.read.schema(f"{schema.toDDL()}, added string, bucket int").parquet(f"{self.dest}/data")
-        return stored.where(F.col("bucket").isin(wanted) & F.col("added").isin(versions)).select(*schema.names)
+        needed = stored.where(F.col("bucket").isin(wanted) & F.col("added").isin(versions))
+        return needed.join(F.broadcast(marks), marked, "left_semi").select(*schema.names)

@@ -6,7 +6,7 @@ published version (see :mod:`agora.sources.storage`); readers always see a whole
 
 Payment and status counts live in Spark's state store.  The GMV totals look up the orders of
 each micro-batch, and with tables stored in buckets (:func:`stored_lookups`) they read only
-those that the batch's keys fall into.  Their totals after batch n are those after batch n - 1
+the buckets that the batch's keys fall into, and move only about as many rows as the batch has.  Their totals after batch n are those after batch n - 1
 plus the batch's own sums, and lie in the checkpoint by batch number.  A batch that
 runs again after a failure starts from the same totals, so nothing is lost or counted twice.
 
@@ -122,10 +122,16 @@ def stored_lookups(
 
 
 def tables_for(lines: DataFrame, t: Tables, lookups: Lookups, names: tuple[str, ...]) -> Tables:
-    """``t`` with the tables in ``names`` cut down to the buckets that ``lines`` need; tables without buckets stay whole."""
+    """``t`` with the tables in ``names`` cut down to about the rows that ``lines`` need; tables without buckets stay whole.
+
+    Customers are found through the orders, so ``order_headers`` comes before them in ``names``.
+    """
     for name in names:
         if name in lookups:
-            keys = t.orders.join(lines.select("order_id"), "order_id", "left_semi") if name == "customers" else lines
+            keys = lines
+            if name == "customers":
+                is_cut = "order_headers" in lookups and "order_headers" in names
+                keys = t.orders if is_cut else t.orders.join(lines.select("order_id"), "order_id", "left_semi")
             t = t.replace(**{name: lookups[name].matching(keys)})
     return t
 

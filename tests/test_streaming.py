@@ -88,6 +88,16 @@ def test_orders_added_to_the_buckets_are_found(spark, data_root, scratch):
         BucketedTable(spark, "order_headers", scratch, stored.n_buckets + 1).matching(t.orders)
 
 
+def test_keys_in_every_bucket_bring_only_their_own_rows(spark, data_root, scratch):
+    t = small(data_root, spark)
+    stored = BucketedTable.create(t.orders, "order_headers", scratch, rows_per_bucket=100)
+    batch = t.orders.where("order_id < '4'").select("order_id")
+    found, wanted = stored.matching(batch), t.orders.where("order_id < '4'")
+    assert batch.select(stored._bucket()).distinct().count() == stored.n_buckets > 1
+    assert wanted.exceptAll(found).count() == 0
+    assert found.count() <= wanted.count() + 2 < t.orders.count()
+
+
 def test_live_payment_mix_equals_batch(spark, data_root, scratch):
     t = small(data_root, spark)
     landing = f"{scratch}/landing"
