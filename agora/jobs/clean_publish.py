@@ -11,8 +11,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from agora.model import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, SCHEMAS, Tables
 from agora.sources.csv import read_table_csv
-from agora.sources.storage import current_path, data_path, new_version, publish, scratch_path
+from agora.sources.storage import current_path, data_path, new_version, publish, scratch_path, written_once
 
+# Ids are random hex digits, which this codec halves.
+PACKED = {"compression": "zstd"}
 RESULT_SCHEMA = "table_name string, n_rows bigint, n_copies bigint, n_quarantined bigint, n_published bigint"
 COPIES = "__copies"
 
@@ -23,18 +25,19 @@ def with_reason(rows: DataFrame, table: str, published: Tables) -> DataFrame:
     Otherwise it is ``null_key``, ``key_conflict`` (another distinct row has the
     same key) or ``no_`` and the column whose parent is not among the ``published`` tables.
     Only conflicting keys and missing parents are joined back to the rows, so
-    clean data meets two or three nearly empty tables.
+    clean data meets two or three nearly empty tables.  These are written first: Spark then
+    knows how small they are and leaves the rows where they lie.
     """
-    keys = list(PRIMARY_KEYS[table])
-    conflicts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys, F.lit(True).alias("__conflict"))
-    marked = rows.join(conflicts, keys, "left")
+    spark, keys = rows.sparkSession, list(PRIMARY_KEYS[table])
+    conflicts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys)
+    marked = rows.join(written_once(spark, conflicts, "key_conflicts").withColumn("__conflict", F.lit(True)), keys, "left")
     reason = F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]), F.lit("null_key"))
     reason = reason.when(F.col("__conflict"), F.lit("key_conflict"))
     for fk in (fk for fk in FOREIGN_KEYS if fk.child == table):
         parents = published.table(fk.parent).select(F.col(fk.parent_column).alias(fk.column))
         named = rows.where(F.col(fk.column).isNotNull()).select(fk.column).distinct()
-        missing = named.join(parents, fk.column, "left_anti").withColumn(f"__no_{fk.column}", F.lit(True))
-        marked = marked.join(missing, fk.column, "left")
+        missing = written_once(spark, named.join(parents, fk.column, "left_anti"), "missing_parents")
+        marked = marked.join(missing.withColumn(f"__no_{fk.column}", F.lit(True)), fk.column, "left")
         reason = reason.when(F.col(f"__no_{fk.column}"), F.lit(f"no_{fk.column}"))
     return marked.select(*rows.columns, reason.alias("reason"))
 
@@ -63,15 +66,15 @@ def clean_and_publish(spark: SparkSession, sources: Mapping[str, str], dest: str
     for name in LOAD_ORDER:
         given = read_table_csv(spark, name, sources[name], multiline)
         if name not in PRIMARY_KEYS:
-            given.withColumn("reason", F.lit(None).cast("string")).write.partitionBy("reason").parquet(f"{root}/{name}")
+            given.withColumn("reason", F.lit(None).cast("string")).write.partitionBy("reason").parquet(f"{root}/{name}", **PACKED)
             n_rows = n_distinct = _written(spark, root, name).count()
         else:
             # One row per distinct row, with how often it came: parses and shuffles the file once.
-            given.groupBy(*given.columns).agg(F.count(F.lit(1)).alias(COPIES)).write.parquet(f"{staged}/{name}")
+            given.groupBy(*given.columns).agg(F.count(F.lit(1)).alias(COPIES)).write.parquet(f"{staged}/{name}", **PACKED)
             once = spark.read.schema(StructType([*given.schema.fields, StructField(COPIES, LongType())])).parquet(f"{staged}/{name}")
             n_rows, n_distinct = once.agg(F.coalesce(F.sum(COPIES), F.lit(0)), F.count(F.lit(1))).first()
             classified = with_reason(once.drop(COPIES), name, _published(spark, root))
-            classified.write.partitionBy("reason").parquet(f"{root}/{name}")
+            classified.write.partitionBy("reason").parquet(f"{root}/{name}", **PACKED)
         n_published = _published(spark, root).table(name).count()
         results.append((name, n_rows, n_rows - n_distinct, n_distinct - n_published, n_published))
     publish(spark, dest, version)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from agora.jobs import append, export
 from agora.jobs.append import append_orders, insert_order_and_refresh, republish_charts_after_insert
-from agora.jobs.clean_publish import clean_and_publish, published_tables, quarantined_rows
+from agora.jobs.clean_publish import clean_and_publish, published_tables, quarantined_rows, with_reason
 from agora.jobs.export import export_bundle, export_reports
 from agora.jobs.load import ingest_table_csv
 from agora.model import LOAD_ORDER, TABLE_NAMES, Tables
@@ -204,6 +204,21 @@ def test_clean_publish_drops_copies_and_quarantines_whole_orders(spark, scratch)
     assert reasons == {("o2", "key_conflict"), ("o4", "no_customer_id")}
 
 
+def test_rows_stay_where_they_are_when_few_keys_are_broken(spark, scratch, capsys):
+    id = F.md5(F.greatest(F.col("id"), F.lit(1)).cast("string")).alias("seller_id")  # the first two rows share a key
+    spark.range(20_000).select(id, F.col("id").cast("int").alias("seller_zip_code_prefix")).write.parquet(f"{scratch}/sellers")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100kb")
+    try:
+        marked = with_reason(spark.read.parquet(f"{scratch}/sellers"), "sellers", empty_tables(spark))
+        marked.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows(marked.where("reason is not null").select("seller_zip_code_prefix", "reason")) == [(0, "key_conflict"), (1, "key_conflict")]
+
+
 def test_clean_publish_of_empty_tables(spark, scratch):
     got = clean_and_publish(spark, _csv(empty_tables(spark), f"{scratch}/csv"), f"{scratch}/published").collect()
     assert [tuple(r)[1:] for r in got] == [(0, 0, 0, 0)] * 8
