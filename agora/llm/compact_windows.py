@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache, partial
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -177,6 +178,62 @@ def _spans(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFram
         yield found.astype({"in_doubt": bool})
 
 
+def shared_run(length: int, similarity: float) -> int:
+    """How many tokens in a row two similar passages of at least ``length`` tokens share at the least.
+
+    Where two common runs are parted, either passage has ``SHINGLE_WORDS - 1`` tokens or more that the other lacks.
+    So few of those are allowed that the longest run cannot be short.
+    """
+    if similarity >= 1:
+        return length
+    common = 2 * length * similarity / (1 + similarity)
+    per_gap = 2 * (SHINGLE_WORDS - 1) * similarity / (1 - similarity)
+    gaps = int(common / per_gap)
+    return ceil(min(common / (gaps + 1), per_gap * (gaps + 1) / (gaps + 2)) - 1e-9)
+
+
+def picked_runs(tokens: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of runs of two thirds of ``run`` tokens, picked so that texts which share ``run`` tokens in a row share a picked one."""
+    size = _picked_size(run)
+    if len(tokens) < run:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    hashes = stretch_hashes(tokens, np.arange(len(tokens) - size + 1), size)
+    smallest = np.lib.stride_tricks.sliding_window_view(hashes, run - size + 1).argmin(axis=1)
+    at = np.unique(smallest + np.arange(len(smallest)))
+    return hashes[at], at
+
+
+def _picked_size(run: int) -> int:
+    return -(-2 * run // 3)
+
+
+def _runs(batches: Iterator[pd.DataFrame], run: int, reach: int) -> Iterator[pd.DataFrame]:
+    """The picked runs in a text's ``windows``, at most ``reach`` tokens from their centers; ``in_doubt`` if one of those windows is.
+
+    ``around`` is a hash of the run and ``reach`` tokens on either side.  A run is ``varied`` if half its tokens or more differ.
+    """
+    size = _picked_size(run)
+    for batch in batches:
+        parts = [np.zeros((7, 0), np.int64)]
+        for doc_id, text, windows in zip(batch["doc_id"], batch["text"], batch["windows"], strict=True):
+            tokens = shingle_tokens(text)
+            hashes, at = picked_runs(tokens, run)
+            wanted = np.zeros((2, len(at) + 1), np.int64)
+            for w in windows:
+                first, last = max(w["first"], w["center"] - reach), min(w["last"], w["center"] + reach)
+                start, end = np.searchsorted(at, [first, max(first, last - size + 2)])
+                wanted[: 1 + w["in_doubt"], start] += 1
+                wanted[: 1 + w["in_doubt"], end] -= 1
+            held, in_doubt = np.cumsum(wanted, axis=1)[:, :-1] > 0
+            hashes, at, in_doubt = hashes[held], at[held], in_doubt[held]
+            around = stretch_hashes(np.concatenate([np.zeros(reach, np.uint64), tokens]), at, size + 2 * reach)
+            inside = np.sort(tokens[at[:, None] + np.arange(size)], axis=1)
+            varied = 2 * (1 + np.count_nonzero(inside[:, 1:] != inside[:, :-1], axis=1)) >= size
+            parts.append(np.vstack([hashes.view(np.int64), np.full(len(at), doc_id, np.int64), at, in_doubt, around.view(np.int64), varied, np.full(len(at), len(tokens))]))
+        found = pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["span", "doc_id", "at", "in_doubt", "around", "varied", "n_tokens"])
+        yield found.astype({"in_doubt": bool, "varied": bool})
+
+
 def longest_match(found: np.ndarray, share: float) -> tuple[int, int]:
     """Start and end of the longest stretch of ``found`` in which at least ``share`` of the values are true, without false ones at its ends."""
     above = np.concatenate(([0.0], np.cumsum(found - share)))
@@ -268,6 +325,52 @@ def _other_candidates(given: DataFrame, windows: DataFrame, length: int) -> Data
     )
 
 
+def _shared_runs(given: DataFrame, windows: DataFrame, length: int, similarity: float) -> DataFrame:
+    """Runs of tokens in and around ``windows`` that any two similar passages there share, of texts that share one with a window ``in_doubt``."""
+    run = shared_run(length, similarity)
+    by_document = windows.groupBy("doc_id").agg(F.collect_set(F.struct("center", "first", "last", "in_doubt")).alias("windows"))
+    columns = "span long, doc_id long, at int, in_doubt boolean, around long, varied boolean, n_tokens int"
+    return stored(
+        given.sparkSession, given.join(by_document, "doc_id").mapInPandas(partial(_runs, run=run, reach=2 * length), columns), "passage_runs"
+    )
+
+
+def _run_candidates(runs: DataFrame, earlier: DataFrame, length: int, similarity: float) -> DataFrame:
+    """Candidates around each of ``runs`` and the ``earlier`` places (``o``) of the same run."""
+    reach = 2 * length
+    return (
+        runs.join(earlier, "span")
+        .where("doc_id > o.doc_id")
+        .groupBy("doc_id", F.col("o.doc_id").alias("other_id"), (F.col("at") - F.col("o.at")).alias("shift"))
+        .agg(F.min("at").alias("start"), F.max("at").alias("end"))
+        .select(
+            "doc_id",
+            "other_id",
+            "shift",
+            F.greatest(F.col("start") - reach, F.lit(0)).alias("first"),
+            (F.col("end") + _picked_size(shared_run(length, similarity)) + 2 * reach).alias("last"),
+            F.greatest(F.col("start") - F.col("shift") - reach, F.lit(0)).alias("other_first"),
+        )
+    )
+
+
+def _open_runs(runs: DataFrame, passages: DataFrame, length: int) -> DataFrame:
+    """Those of ``runs`` that lie between a text's ``passages``, where another one of ``length`` tokens has room."""
+    place = ["span", "doc_id", "at", "varied", "n_tokens"]
+    end = F.expr("start_word + n_words")
+    return (
+        runs.select(*place)
+        .join(passages.select("doc_id", "start_word", "n_words").distinct(), "doc_id", "left")
+        .groupBy(*place)
+        .agg(
+            F.coalesce(F.max(F.when(F.expr("start_word <= at"), end)), F.lit(0)).alias("from"),
+            F.coalesce(F.min(F.when(F.expr("start_word > at"), F.col("start_word"))), F.col("n_tokens") + SHINGLE_WORDS - 1).alias("to"),
+        )
+        .where((F.col("from") <= F.col("at")) & (F.col("to") - F.col("from") >= length + SHINGLE_WORDS - 1))
+        .select(*place)
+    )
+
+
 def repeated_passages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 50, similarity: float = 0.8
 ) -> DataFrame:
@@ -279,7 +382,10 @@ def repeated_passages(
     distance are joined to one candidate.  Each of its matching stretches counts
     that is at least ``min_words`` long on both sides with a Jaccard
     similarity of five-word shingles of ``similarity`` or more.
-    Where that one holds too little of a passage, the others are compared among each other.
+    Where that one holds too little of a passage, the others are compared among each other: first with the earliest that
+    shares a run of words as long as any two similar passages must share, then, where that fails, with every other text
+    around such a run.  This last step grows with the square of the different texts around one run.  It leaves out runs
+    that mostly repeat a few words.
     Identical passages always share their smallest tokens; passages at the
     similarity limit do so for each of three orders with that probability, and longer ones have several windows.
 
@@ -321,14 +427,32 @@ def repeated_passages(
     )
 
     inside = (F.col("w.doc_id") == F.col("f.doc_id")) & F.expr("w.center >= f.start_word and w.center < f.start_word + f.n_words")
-    doubtful = met.where((F.col("kind") != OTHER_ORDER) & (F.col("n") > 2))
-    in_doubt = stored(spark, doubtful.alias("w").join(found.union(own).alias("f"), inside, "left_anti").select(*windows.columns), "windows_in_doubt")
+    doubtful = met.where("n > 2").alias("w").join(found.union(own).alias("f"), inside, "left_anti")
+    in_doubt = stored(spark, doubtful.select(*windows.columns), "windows_in_doubt")
     keys = stored(spark, in_doubt.select("key").distinct(), "keys_in_doubt")
-    alike = windows.where(F.col("kind").isin(FIRST_ORDER, SAME_KEY)).join(keys, "key").select(*windows.columns, F.lit(False).alias("in_doubt"))
-    others = stored(spark, _other_candidates(given, alike.union(in_doubt.withColumn("in_doubt", F.lit(True))), length), "other_candidates")
+    alike = windows.where(F.col("kind") != OWN_REPEAT).join(keys, "key").select(*windows.columns, F.lit(False).alias("in_doubt"))
+    alike = stored(spark, alike.union(in_doubt.withColumn("in_doubt", F.lit(True))), "windows_alike")
+    runs = _shared_runs(given, alike, length, similarity)
+    shared = runs.groupBy("span").agg(F.min(F.struct("doc_id", "at")).alias("o"), F.max(F.when(F.col("in_doubt"), F.col("doc_id"))).alias("latest"))
+    shared = stored(spark, shared.where("latest > o.doc_id").select("span", "o"), "earliest_runs")
+    runs_in_doubt = runs.where("in_doubt")
+    others = _other_candidates(given, alike.where(F.col("kind") != OTHER_ORDER), length).unionByName(_run_candidates(runs_in_doubt, shared, length, similarity))
+    more = stored(spark, _passages(given, stored(spark, others, "other_candidates"), length, similarity), "other_passages")
+
+    # What is left is compared with the first of its kind, then with every other text around the same run, of equal ones with the first.
+    left = stored(spark, _open_runs(runs_in_doubt, found.union(own).union(more), length), "runs_in_doubt")
+    leaders = left.groupBy("span").agg(F.min(F.struct("doc_id", "at")).alias("o"), F.max("doc_id").alias("latest")).where("latest > o.doc_id")
+    led = stored(spark, _run_candidates(left, stored(spark, leaders.select("span", "o"), "leading_runs"), length, similarity), "led_candidates")
+    again = stored(spark, _passages(given, led, length, similarity), "led_passages")
+    left = stored(spark, _open_runs(left.where("varied"), found.union(own).union(more).union(again), length), "last_runs_in_doubt")
+    texts = runs.join(left.select("span").distinct(), "span").groupBy("span", "around").agg(F.min(F.struct("doc_id", "at")).alias("o"))
+    rest = stored(spark, _run_candidates(left, stored(spark, texts, "texts_around_runs"), length, similarity), "last_candidates")
+    # One earlier text is enough for each passage.
+    best = F.max_by(F.struct(*found.columns), F.struct("n_words", -F.col("first_doc_id")))
+    last = _passages(given, rest, length, similarity).groupBy("doc_id", "start_word").agg(best.alias("p"))
     longest = F.max(F.struct("n_words", "similarity", "first_start_word"))
     return (
-        found.union(own).union(_passages(given, others, length, similarity))
+        found.union(own).union(more).union(again).union(last.select("p.*"))
         .groupBy("doc_id", "start_word", "first_doc_id")
         .agg(longest.alias("m"))
         .select("doc_id", "start_word", "m.n_words", "first_doc_id", "m.first_start_word", "m.similarity")

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from agora.llm.compact_windows import compact_windows, repeated_passages
+from agora.llm.compact_windows import compact_windows, picked_runs, repeated_passages, shared_run
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -63,6 +63,30 @@ def test_later_documents_that_share_more_than_the_first_are_found(spark):
     assert set(pairs) <= found
 
 
+def test_near_copies_in_later_documents_are_found(spark):
+    """The first document holds half of a passage, the next one all of it, the third all but for one word."""
+    texts, pairs = [], []
+    for i in range(40):
+        passage = prose(5000 + i, 60, 60).rstrip(".").split()
+        edited = passage.copy()
+        edited[5 + 7 * i % 50] = "changed"
+        first = len(texts)
+        quoted = passage[:35] if i % 2 else passage[25:]
+        texts += [f"{prose(3 * first + k + 9000, 60)} {' '.join(part)} {prose(3 * first + k + 19000, 40)}" for k, part in enumerate((quoted, passage, edited))]
+        pairs.append((first + 2, first + 1))
+    found = {(r.doc_id, r.first_doc_id) for r in repeated_passages(documents(spark, texts)).collect()}
+    assert found == set(pairs)
+
+
+def test_similar_passages_share_a_picked_run():
+    assert shared_run(46, 0.8) == 21 and shared_run(46, 1.0) == 46
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        common = rng.integers(1, 1 << 63, 21).astype(np.uint64)
+        one, two = (np.concatenate([rng.integers(1, 1 << 63, n).astype(np.uint64), common, rng.integers(1, 1 << 63, n).astype(np.uint64)]) for n in (0, 30))
+        assert set(picked_runs(one, 21)[0]) & set(picked_runs(two, 21)[0])
+
+
 def test_passages_repeated_in_one_document_are_found(spark):
     passage = prose(21, 60, 60)
     texts = [f"{prose(22, 30)} {passage} {prose(23, 100)} {passage} {prose(24, 20)}", f"{prose(25, 10)} {passage} {passage}", "over and over again " * 100]
