@@ -25,6 +25,8 @@ from agora.llm.text import stored
 SHINGLE_WORDS = 5
 # Stretches hashed at once: 24 MB.
 BLOCK = 1 << 16
+# Tokens in a row of which the smallest is picked to stand for them.
+PICKED_OF = 8
 ODD = np.uint64(0x9E3779B97F4A7C15)
 # Per random order: its seed, and how many tokens beside the smallest one another token must agree as well, which
 # keeps apart unrelated texts that share one common phrase.
@@ -160,24 +162,6 @@ def _windows(batches: Iterator[pd.DataFrame], length: int, similarity: float) ->
         yield pd.DataFrame(np.concatenate(parts, axis=1).T, columns=columns)
 
 
-def _spans(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """A hash of every ``length`` tokens that lie in one of a text's ``windows`` and hold its center; ``in_doubt`` if one of those windows is."""
-    for batch in batches:
-        parts = [np.zeros((4, 0), np.int64)]
-        for doc_id, text, windows in zip(batch["doc_id"], batch["text"], batch["windows"], strict=True):
-            tokens = shingle_tokens(text)
-            wanted = np.zeros((2, len(tokens) - length + 2), np.int64)
-            for w in windows:
-                for row in range(1 + w["in_doubt"]):
-                    wanted[row, max(w["first"], w["center"] - length + 1)] += 1
-                    wanted[row, min(w["center"], w["last"] - length + 1) + 1] -= 1
-            held, in_doubt = np.cumsum(wanted, axis=1) > 0
-            at = np.flatnonzero(held)
-            parts.append(np.vstack([stretch_hashes(tokens, at, length).view(np.int64), np.full(len(at), doc_id, np.int64), at, in_doubt[at]]))
-        found = pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["span", "doc_id", "at", "in_doubt"])
-        yield found.astype({"in_doubt": bool})
-
-
 def shared_run(length: int, similarity: float) -> int:
     """How many tokens in a row two similar passages of at least ``length`` tokens share at the least.
 
@@ -207,31 +191,82 @@ def _picked_size(run: int) -> int:
     return -(-2 * run // 3)
 
 
-def _runs(batches: Iterator[pd.DataFrame], run: int, reach: int) -> Iterator[pd.DataFrame]:
-    """The picked runs in a text's ``windows``, at most ``reach`` tokens from their centers; ``in_doubt`` if one of those windows is.
+def inside_repetition(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Whether the same hash stands less than ``size`` tokens before and after, as in a text that says one thing over and over."""
+    order = np.lexsort((at, hashes))
+    near = (hashes[order][1:] == hashes[order][:-1]) & (np.diff(at[order]) < size)
+    found = np.zeros(len(at), bool)
+    found[order[1:-1]] = near[1:] & near[:-1]
+    return found
 
-    ``around`` is a hash of the run and ``reach`` tokens on either side.  A run is ``varied`` if half its tokens or more differ.
-    """
+
+def _runs(batches: Iterator[pd.DataFrame], run: int, reach: int) -> Iterator[pd.DataFrame]:
+    """The picked runs in a text's ``windows``, at most ``reach`` tokens from their centers; ``in_doubt`` if one of those windows is."""
     size = _picked_size(run)
     for batch in batches:
-        parts = [np.zeros((7, 0), np.int64)]
+        parts = [np.zeros((4, 0), np.int64)]
         for doc_id, text, windows in zip(batch["doc_id"], batch["text"], batch["windows"], strict=True):
-            tokens = shingle_tokens(text)
-            hashes, at = picked_runs(tokens, run)
+            hashes, at = picked_runs(shingle_tokens(text), run)
+            places = np.array([(w["center"], w["first"], w["last"], w["in_doubt"]) for w in windows], np.int64).T
+            first, last = np.maximum(places[1], places[0] - reach), np.minimum(places[2], places[0] + reach)
+            start, end = np.searchsorted(at, first), np.searchsorted(at, np.maximum(first, last - size + 2))
             wanted = np.zeros((2, len(at) + 1), np.int64)
-            for w in windows:
-                first, last = max(w["first"], w["center"] - reach), min(w["last"], w["center"] + reach)
-                start, end = np.searchsorted(at, [first, max(first, last - size + 2)])
-                wanted[: 1 + w["in_doubt"], start] += 1
-                wanted[: 1 + w["in_doubt"], end] -= 1
+            for row, of in enumerate((slice(None), places[3] > 0)):
+                np.add.at(wanted[row], start[of], 1)
+                np.add.at(wanted[row], end[of], -1)
             held, in_doubt = np.cumsum(wanted, axis=1)[:, :-1] > 0
-            hashes, at, in_doubt = hashes[held], at[held], in_doubt[held]
-            around = stretch_hashes(np.concatenate([np.zeros(reach, np.uint64), tokens]), at, size + 2 * reach)
-            inside = np.sort(tokens[at[:, None] + np.arange(size)], axis=1)
-            varied = 2 * (1 + np.count_nonzero(inside[:, 1:] != inside[:, :-1], axis=1)) >= size
-            parts.append(np.vstack([hashes.view(np.int64), np.full(len(at), doc_id, np.int64), at, in_doubt, around.view(np.int64), varied, np.full(len(at), len(tokens))]))
-        found = pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["span", "doc_id", "at", "in_doubt", "around", "varied", "n_tokens"])
-        yield found.astype({"in_doubt": bool, "varied": bool})
+            held &= ~inside_repetition(hashes, at, size)
+            parts.append(np.vstack([hashes[held].view(np.int64), np.full(np.count_nonzero(held), doc_id, np.int64), at[held], in_doubt[held]]))
+        yield pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["mark", "doc_id", "at", "in_doubt"]).astype({"in_doubt": bool})
+
+
+def picked_pairs(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last places of pairs of tokens that lie half a passage to a whole one apart.
+
+    Of every ``PICKED_OF`` tokens in a row the smallest is picked, so that texts which share a stretch pick the same ones there.
+    """
+    if len(tokens) < PICKED_OF:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    smallest = np.lib.stride_tricks.sliding_window_view(tokens, PICKED_OF).argmin(axis=1)
+    at = np.unique(smallest + np.arange(len(smallest)))
+    low, high = np.searchsorted(at, at + length // 2), np.searchsorted(at, at + length, side="right")
+    count = high - low
+    one = np.repeat(np.arange(len(at)), count)
+    other = np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count) + low[one]
+    return at[one], at[other]
+
+
+def _marks(batches: Iterator[pd.DataFrame], length: int, size: int) -> Iterator[pd.DataFrame]:
+    """What copies of a passage have in common around one of a text's ``runs`` of ``size`` tokens; ``in_doubt`` if it holds a run that is.
+
+    Equal copies share a hash of ``length`` tokens, near copies pairs of tokens on either side of the run's start.
+    """
+    for batch in batches:
+        parts = [np.zeros((5, 0), np.int64)]
+        for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
+            tokens = shingle_tokens(text)
+            # Rows may share an id: a run may be of another one's text.
+            places = np.array([(r["at"], r["in_doubt"]) for r in runs if r["at"] < len(tokens)], np.int64).reshape(-1, 2).T
+            before = np.zeros((2, len(tokens) + 1), np.int64)
+            np.add.at(before[0], places[0] + 1, 1)
+            np.add.at(before[1], places[0] + 1, places[1])
+            before = np.cumsum(before, axis=1)
+            start, end = picked_pairs(tokens, length)
+            held = before[0, end + 1] > before[0, start]
+            start, end = start[held], end[held]
+            whole = np.arange(max(0, len(tokens) - length + 1))
+            whole = whole[before[0, whole + length - size + 1] > before[0, whole]]
+            marks = np.concatenate([_mixed(tokens[start] + _mixed(tokens[end])), stretch_hashes(tokens, whole, length)])
+            start, end = np.concatenate([start, whole]), np.concatenate([end, whole + length - size])
+            in_doubt = before[1, end + 1] > before[1, start]
+            # The first place of a mark is enough to look it up.
+            kept = in_doubt & ~inside_repetition(marks, start, length)
+            kept[np.unique(marks, return_index=True)[1]] = True
+            once = np.flatnonzero(kept)
+            equal = once >= len(marks) - len(whole)
+            parts.append(np.vstack([marks[once].view(np.int64), np.full(len(once), doc_id, np.int64), start[once], in_doubt[once], equal]))
+        found = pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["mark", "doc_id", "at", "in_doubt", "equal"])
+        yield found.astype({"in_doubt": bool, "equal": bool})
 
 
 def longest_match(found: np.ndarray, share: float) -> tuple[int, int]:
@@ -298,79 +333,49 @@ def _passages(given: DataFrame, candidates: DataFrame, length: int, similarity:
     return pairs.mapInPandas(partial(_verified, length=length, similarity=similarity), FOUND)
 
 
-def _other_candidates(given: DataFrame, windows: DataFrame, length: int) -> DataFrame:
-    """Candidates where the first window under a key holds a passage only in part, and others hold it whole.
+def _first_of(marks: DataFrame) -> DataFrame:
+    """The first text and place (``o``) of each of ``marks`` that a later text ``in_doubt`` has too, and how many places have it."""
+    latest = F.max(F.when(F.col("in_doubt"), F.col("doc_id"))).alias("latest")
+    first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "at")).alias("o"), latest, F.count(F.lit(1)).alias("n"))
+    return stored(marks.sparkSession, first.where("latest > o.doc_id").select("mark", "o", "n"), "first_marks")
 
-    ``windows`` are those of the first order; the ones ``in_doubt`` got no passage yet.
-    Two copies of a passage agree in half a passage before or after their center.  Where such neighbours exist, all stretches of
-    ``length`` tokens are hashed, which any two copies share.  So an equality join finds them, however many other windows have the same key.
-    """
-    spark = given.sparkSession
-    side = F.explode(F.array(F.xxhash64("key", "before"), F.xxhash64("after", "key"))).alias("side")
-    sides = stored(spark, windows.select("doc_id", "center", "first", "last", "in_doubt", side), "window_sides")
-    shared = sides.groupBy("side").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("in_doubt").alias("any")).where("low < high and any")
-    neighbours = sides.join(stored(spark, shared.select("side"), "shared_sides"), "side")
-    by_document = neighbours.groupBy("doc_id").agg(F.collect_set(F.struct("center", "first", "last", "in_doubt")).alias("windows"))
-    spans = stored(
-        spark, given.join(by_document, "doc_id").mapInPandas(partial(_spans, length=length), "span long, doc_id long, at int, in_doubt boolean"), "passage_spans"
-    )
-    first = spans.groupBy("span").agg(F.min(F.struct("doc_id", "at")).alias("o"), F.max("doc_id").alias("latest")).where("latest > o.doc_id")
-    return (
-        spans.where("in_doubt")
-        .join(stored(spark, first.select("span", "o"), "first_spans"), "span")
-        .where("doc_id > o.doc_id")
-        .groupBy("doc_id", F.col("o.doc_id").alias("other_id"), (F.col("at") - F.col("o.at")).alias("shift"))
-        .agg(F.min("at").alias("first"), (F.max("at") + length - 1).alias("last"))
-        .withColumn("other_first", F.col("first") - F.col("shift"))
-    )
 
+def _other_candidates(given: DataFrame, windows: DataFrame, length: int, similarity: float) -> DataFrame:
+    """Candidates where the first window under a key holds a passage only in part, and others hold it whole.
 
-def _shared_runs(given: DataFrame, windows: DataFrame, length: int, similarity: float) -> DataFrame:
-    """Runs of tokens in and around ``windows`` that any two similar passages there share, of texts that share one with a window ``in_doubt``."""
-    run = shared_run(length, similarity)
+    ``windows`` are those with such a key; the ones ``in_doubt`` got no passage yet.
+    Any two similar passages share a run of tokens.  Where more than two texts do, the first of them may again hold only a part.
+    There all stretches of ``length`` tokens are compared, which equal copies share, and pairs of tokens so far apart that a text
+    with a part of the passage lacks some of them.  Each of these marks is looked up in the first text that has it, so the
+    work grows with the number of marks, however many texts share one.
+    """
+    spark, run = given.sparkSession, shared_run(length, similarity)
+    columns = "mark long, doc_id long, at int, in_doubt boolean"
     by_document = windows.groupBy("doc_id").agg(F.collect_set(F.struct("center", "first", "last", "in_doubt")).alias("windows"))
-    columns = "span long, doc_id long, at int, in_doubt boolean, around long, varied boolean, n_tokens int"
-    return stored(
-        given.sparkSession, given.join(by_document, "doc_id").mapInPandas(partial(_runs, run=run, reach=2 * length), columns), "passage_runs"
-    )
-
-
-def _run_candidates(runs: DataFrame, earlier: DataFrame, length: int, similarity: float) -> DataFrame:
-    """Candidates around each of ``runs`` and the ``earlier`` places (``o``) of the same run."""
-    reach = 2 * length
+    runs = stored(spark, given.join(by_document, "doc_id").mapInPandas(partial(_runs, run=run, reach=2 * length), columns), "passage_runs")
+    first_runs = _first_of(runs)
+    several = runs.join(first_runs.where("n > 2"), "mark", "left_semi").groupBy("doc_id").agg(F.collect_set(F.struct("at", "in_doubt")).alias("runs"))
+    marks = given.join(several, "doc_id").mapInPandas(partial(_marks, length=length, size=_picked_size(run)), f"{columns}, equal boolean")
+    marks = stored(spark, marks, "passage_marks")
+    place = ["doc_id", "at", "o", "equal"]
+    met = runs.where("in_doubt").join(first_runs, "mark").withColumn("equal", F.lit(False)).select(*place)
+    met = met.union(marks.where("in_doubt").join(_first_of(marks), "mark").select(*place)).where("doc_id > o.doc_id")
+    # Equal stretches are compared as they are, others with a passage's length on either side.
+    reach = F.when(F.col("equal"), 0).otherwise(length)
+    first = F.greatest(F.col("start") - reach, F.lit(0))
     return (
-        runs.join(earlier, "span")
-        .where("doc_id > o.doc_id")
-        .groupBy("doc_id", F.col("o.doc_id").alias("other_id"), (F.col("at") - F.col("o.at")).alias("shift"))
+        met.groupBy("doc_id", F.col("o.doc_id").alias("other_id"), (F.col("at") - F.col("o.at")).alias("shift"), "equal")
         .agg(F.min("at").alias("start"), F.max("at").alias("end"))
         .select(
             "doc_id",
             "other_id",
-            "shift",
-            F.greatest(F.col("start") - reach, F.lit(0)).alias("first"),
-            (F.col("end") + _picked_size(shared_run(length, similarity)) + 2 * reach).alias("last"),
+            first.alias("first"),
+            (first + F.col("end") - F.col("start") + length - 1 + 2 * reach).alias("last"),
             F.greatest(F.col("start") - F.col("shift") - reach, F.lit(0)).alias("other_first"),
         )
     )
 
 
-def _open_runs(runs: DataFrame, passages: DataFrame, length: int) -> DataFrame:
-    """Those of ``runs`` that lie between a text's ``passages``, where another one of ``length`` tokens has room."""
-    place = ["span", "doc_id", "at", "varied", "n_tokens"]
-    end = F.expr("start_word + n_words")
-    return (
-        runs.select(*place)
-        .join(passages.select("doc_id", "start_word", "n_words").distinct(), "doc_id", "left")
-        .groupBy(*place)
-        .agg(
-            F.coalesce(F.max(F.when(F.expr("start_word <= at"), end)), F.lit(0)).alias("from"),
-            F.coalesce(F.min(F.when(F.expr("start_word > at"), F.col("start_word"))), F.col("n_tokens") + SHINGLE_WORDS - 1).alias("to"),
-        )
-        .where((F.col("from") <= F.col("at")) & (F.col("to") - F.col("from") >= length + SHINGLE_WORDS - 1))
-        .select(*place)
-    )
-
-
 def repeated_passages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 50, similarity: float = 0.8
 ) -> DataFrame:
@@ -382,10 +387,9 @@ def repeated_passages(
     distance are joined to one candidate.  Each of its matching stretches counts
     that is at least ``min_words`` long on both sides with a Jaccard
     similarity of five-word shingles of ``similarity`` or more.
-    Where that one holds too little of a passage, the others are compared among each other: first with the earliest that
-    shares a run of words as long as any two similar passages must share, then, where that fails, with every other text
-    around such a run.  This last step grows with the square of the different texts around one run.  It leaves out runs
-    that mostly repeat a few words.
+    Where that one holds too little of a passage, the others are compared with the first document that shares a stretch
+    of ``min_words`` with them, a run of words as long as any two similar passages share, or two shingles half a passage
+    or more apart.  Near copies close to the limit can still be missed where earlier documents hold parts of the same passage.
     Identical passages always share their smallest tokens; passages at the
     similarity limit do so for each of three orders with that probability, and longer ones have several windows.
 
@@ -397,17 +401,20 @@ def repeated_passages(
     spark, length = docs.sparkSession, min_words - SHINGLE_WORDS + 1
     given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     windows = stored(spark, given.mapInPandas(partial(_windows, length=length, similarity=similarity), WINDOWS), "compact_windows")
-    # Stored, so that Spark can split the tasks of a passage that very many documents share.
-    earliest = stored(
-        spark,
-        windows.where(F.col("kind") != OWN_REPEAT)
-        .groupBy("key")
-        .agg(F.min(F.struct("doc_id", "center", "first", "last")).alias("o"), F.max("doc_id").alias("latest"), F.count(F.lit(1)).alias("n"))
-        .where("latest > o.doc_id")
-        .select("key", "o", "n"),
-        "earliest_windows",
+    own = windows.where(F.col("kind") == OWN_REPEAT).select(
+        "doc_id",
+        F.col("first").alias("start_word"),
+        (F.col("last") - F.col("first") + SHINGLE_WORDS).alias("n_words"),
+        F.col("doc_id").alias("first_doc_id"),
+        F.col("center").alias("first_start_word"),
+        (F.col("key") / 1e9).alias("similarity"),
     )
-    met = windows.where(F.col("kind") != OWN_REPEAT).join(earliest, "key").where("doc_id > o.doc_id")
+    # Most windows are of one document only.  Keys are stored, so that Spark can split the tasks of a passage that very many documents share.
+    windows = windows.where(F.col("kind") != OWN_REPEAT)
+    several = windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    windows = stored(spark, windows.join(stored(spark, several.select("key"), "shared_keys"), "key", "left_semi"), "shared_windows")
+    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "center", "first", "last")).alias("o"), F.count(F.lit(1)).alias("n"))
+    met = windows.join(stored(spark, earliest, "earliest_windows"), "key").where("doc_id > o.doc_id")
     before, after = F.least(F.expr("center - first"), F.expr("o.center - o.first")), F.least(F.expr("last - center"), F.expr("o.last - o.center"))
     between = (
         met.where(F.col("kind") != SAME_KEY)
@@ -417,42 +424,18 @@ def repeated_passages(
     )
     candidates = stored(spark, between.withColumn("other_first", F.col("first") - F.col("shift")), "passage_candidates")
     found = stored(spark, _passages(given, candidates, length, similarity), "passages")
-    own = windows.where(F.col("kind") == OWN_REPEAT).select(
-        "doc_id",
-        F.col("first").alias("start_word"),
-        (F.col("last") - F.col("first") + SHINGLE_WORDS).alias("n_words"),
-        F.col("doc_id").alias("first_doc_id"),
-        F.col("center").alias("first_start_word"),
-        (F.col("key") / 1e9).alias("similarity"),
-    )
-
     inside = (F.col("w.doc_id") == F.col("f.doc_id")) & F.expr("w.center >= f.start_word and w.center < f.start_word + f.n_words")
     doubtful = met.where("n > 2").alias("w").join(found.union(own).alias("f"), inside, "left_anti")
     in_doubt = stored(spark, doubtful.select(*windows.columns), "windows_in_doubt")
     keys = stored(spark, in_doubt.select("key").distinct(), "keys_in_doubt")
-    alike = windows.where(F.col("kind") != OWN_REPEAT).join(keys, "key").select(*windows.columns, F.lit(False).alias("in_doubt"))
+    alike = windows.join(keys, "key").select(*windows.columns, F.lit(False).alias("in_doubt"))
     alike = stored(spark, alike.union(in_doubt.withColumn("in_doubt", F.lit(True))), "windows_alike")
-    runs = _shared_runs(given, alike, length, similarity)
-    shared = runs.groupBy("span").agg(F.min(F.struct("doc_id", "at")).alias("o"), F.max(F.when(F.col("in_doubt"), F.col("doc_id"))).alias("latest"))
-    shared = stored(spark, shared.where("latest > o.doc_id").select("span", "o"), "earliest_runs")
-    runs_in_doubt = runs.where("in_doubt")
-    others = _other_candidates(given, alike.where(F.col("kind") != OTHER_ORDER), length).unionByName(_run_candidates(runs_in_doubt, shared, length, similarity))
-    more = stored(spark, _passages(given, stored(spark, others, "other_candidates"), length, similarity), "other_passages")
-
-    # What is left is compared with the first of its kind, then with every other text around the same run, of equal ones with the first.
-    left = stored(spark, _open_runs(runs_in_doubt, found.union(own).union(more), length), "runs_in_doubt")
-    leaders = left.groupBy("span").agg(F.min(F.struct("doc_id", "at")).alias("o"), F.max("doc_id").alias("latest")).where("latest > o.doc_id")
-    led = stored(spark, _run_candidates(left, stored(spark, leaders.select("span", "o"), "leading_runs"), length, similarity), "led_candidates")
-    again = stored(spark, _passages(given, led, length, similarity), "led_passages")
-    left = stored(spark, _open_runs(left.where("varied"), found.union(own).union(more).union(again), length), "last_runs_in_doubt")
-    texts = runs.join(left.select("span").distinct(), "span").groupBy("span", "around").agg(F.min(F.struct("doc_id", "at")).alias("o"))
-    rest = stored(spark, _run_candidates(left, stored(spark, texts, "texts_around_runs"), length, similarity), "last_candidates")
-    # One earlier text is enough for each passage.
-    best = F.max_by(F.struct(*found.columns), F.struct("n_words", -F.col("first_doc_id")))
-    last = _passages(given, rest, length, similarity).groupBy("doc_id", "start_word").agg(best.alias("p"))
+    others = stored(spark, _other_candidates(given, alike, length, similarity), "other_candidates")
+    more = _passages(given, others, length, similarity)
     longest = F.max(F.struct("n_words", "similarity", "first_start_word"))
     return (
-        found.union(own).union(more).union(again).union(last.select("p.*"))
+        found.union(own)
+        .union(more)
         .groupBy("doc_id", "start_word", "first_doc_id")
         .agg(longest.alias("m"))
         .select("doc_id", "start_word", "m.n_words", "first_doc_id", "m.first_start_word", "m.similarity")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from agora.llm.compact_windows import compact_windows, picked_runs, repeated_passages, shared_run
+from agora.llm.compact_windows import WINDOWS, _other_candidates, _windows, compact_windows, picked_runs, repeated_passages, shared_run
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -78,6 +80,15 @@ def test_near_copies_in_later_documents_are_found(spark):
     assert found == set(pairs)
 
 
+def test_comparisons_do_not_grow_with_the_square_of_a_common_phrase(spark):
+    phrase = prose(31, 40, 40)
+    docs = documents(spark, [f"{prose(100 + i, 60)} {phrase} {prose(200 + i, 60)}" for i in range(60)]).select("doc_id", "text")
+    windows = docs.mapInPandas(partial(_windows, length=46, similarity=0.8), WINDOWS).withColumn("in_doubt", F.lit(True))
+    compared = _other_candidates(docs, windows, 46, 0.8).select("doc_id", "other_id").distinct().count()
+    # All pairs would be 1,770; a few marks of each text lead to one other text each.
+    assert 59 <= compared <= 5 * 60
+
+
 def test_similar_passages_share_a_picked_run():
     assert shared_run(46, 0.8) == 21 and shared_run(46, 1.0) == 46
     rng = np.random.default_rng(2)
