live_payment_mix: update the state of a batch once, not three times

Symptom: Each micro-batch of live_payment_mix and live_order_status_counts ran its stateful stage again for the total, for the sort and for the write.
Evidence: On the larger input, a run took 582 CPU seconds a GB, and per GB 2025 s in tasks, 509 s JVM CPU and 45 s GC; every batch had three stages that restored and saved state.
Fix: A batch's groups, one row each, are gathered in one partition and kept until the result is published, so totals, sorting and writing read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1531 -> 735 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2543 -> 1124 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1644 -> 767 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -48,7 +48,13 @@ def _publish_batch(dest: str, finish: Callable[[DataFrame], DataFrame] | None):
     publisher = Publisher(dest)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        publisher.write(finish(batch) if finish else batch, RESULT)
+        # Each pass over ``batch`` restores and saves the state of every group again, so it is read once.
+        # One row per group fits one partition, which ``finish`` can sort and sum up without a shuffle.
+        groups = batch.repartition(1).persist()
+        try:
+            publisher.write(finish(groups) if finish else groups, RESULT)
+        finally:
+            groups.unpersist()
 
     return write
 

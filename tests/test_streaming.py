@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
 from agora.model import SCHEMAS, Tables
+from agora.operators.shares import share_of_total
 from agora.plans import charts, reports
 from agora.sources.buckets import BucketedTable
 from agora.sources.csv import WRITE_OPTIONS
+from agora.sources.storage import read_current_parquet
 from agora.streaming import live
 from agora.streaming.daily import start_daily_counts
 from agora.streaming.dedup import start_line_dedup, stored_lines
@@ -108,6 +111,23 @@ def test_live_payment_mix_equals_batch(spark, data_root, scratch):
     assert rows(result, 0) == rows(reports.payment_mix(t), 0)
 
 
+def test_each_batch_updates_the_state_of_its_groups_once(spark, scratch):
+    # Made-up payments: a missing type is a group of its own.
+    types = ["voucher", "boleto", None, "voucher"]
+    for i in range(2):
+        payments = [(f"o{i}", n, kind, 1, None) for n, kind in enumerate(types)]
+        spark.createDataFrame(payments, SCHEMAS["order_payments"]).write.parquet(f"{scratch}/landing/wave-{i}")
+        counts = live.read_stream(spark, "order_payments", f"{scratch}/landing/*").groupBy("payment_type").count()
+        query = live.run_complete(
+            counts, f"{scratch}/result", f"{scratch}/checkpoint", lambda groups: share_of_total(groups, "count").orderBy("count")
+        )
+        query.awaitTermination()
+        updated = [p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]]
+        assert updated == [3]
+    got = {tuple(r) for r in read_current_parquet(spark, f"{scratch}/result", live.RESULT).collect()}
+    assert got == {("voucher", 4, Decimal("50.00")), ("boleto", 2, Decimal("25.00")), (None, 2, Decimal("25.00"))}
+
+
 def test_dedup_stores_each_distinct_line_once(spark, data_root, scratch):
     t = small(data_root, spark)
     landing = f"{scratch}/landing"
