live_state_gmv: read the stored orders once per batch

Symptom: Each batch of live_state_gmv read the stored orders three times: twice to find the customers it needs, and again to join the lines.
Evidence: On the larger input, a run read 10,948,546 rows, shuffled 143 MB and took 340 CPU seconds a GB (396 s in tasks a GB).
Fix: The orders found for a batch are persisted until it is done, with only the columns that the totals use. Of the streamed lines only order and price are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 849 -> 639 s, shuffle 1.44 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 17.14 -> 8.42 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3739 -> 2821 s, shuffle 10.53 -> 10.13 GB, spill 0.00 -> 0.00 GB, read 173.38 -> 82.85 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 736 -> 693 s, shuffle 1.45 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 17.00 -> 8.41 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -33,6 +33,7 @@ from agora.sources.storage import Publisher, read_current_parquet
 
 RESULT = "result"
 Lookups = dict[str, BucketedTable]
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -127,16 +128,19 @@ def stored_lookups(
     return {name: BucketedTable.create(t.table(name), name, dest, rows_per_bucket) for name in names}
 
 
-def tables_for(lines: DataFrame, t: Tables, lookups: Lookups, names: tuple[str, ...]) -> Tables:
+def tables_for(lines: DataFrame, t: Tables, lookups: Lookups, names: tuple[str, ...], keep: Keep | None = None) -> Tables:
     """``t`` with the tables in ``names`` cut down to about the rows that ``lines`` need; tables without buckets stay whole.
 
-    Customers are found through the orders, so ``order_headers`` comes before them in ``names``.
+    Customers are found through the orders, so ``order_headers`` comes before them in ``names``.  That
+    takes several passes over the orders found; ``keep`` may persist them, so that the stored orders are read once.
     """
     for name in names:
         if name in lookups:
             keys = lines
             if name == "customers":
                 is_cut = "order_headers" in lookups and "order_headers" in names
+                if is_cut and keep:
+                    t = t.replace(order_headers=keep(t.orders))
                 keys = t.orders if is_cut else t.orders.join(lines.select("order_id"), "order_id", "left_semi")
             t = t.replace(**{name: lookups[name].matching(keys)})
     return t
@@ -145,14 +149,15 @@ def tables_for(lines: DataFrame, t: Tables, lookups: Lookups, names: tuple[str,
 def run_totals(
     lines: DataFrame,
     key: str,
-    batch_gmv: Callable[[DataFrame], DataFrame],
+    batch_gmv: Callable[[DataFrame, Keep], DataFrame],
     dest: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start a query that adds each batch's GMV per ``key`` to the totals and republishes these.
 
-    ``batch_gmv`` gives ``key`` and ``gmv`` of a batch of lines.
+    ``batch_gmv`` gives ``key`` and ``gmv`` of a batch of lines.  What it reads several times it can
+    pass to the function that it gets as well, which persists a DataFrame until the batch is done.
     """
     published = Publisher(dest)
     kept: list[Publisher] = []
@@ -162,15 +167,21 @@ def run_totals(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        gmv = batch_gmv(batch).select(key, F.col("gmv").cast(MONEY).alias("gmv"))
+        persisted: list[DataFrame] = []
+
+        def keep(rows: DataFrame) -> DataFrame:
+            persisted.append(rows.persist())
+            return persisted[-1]
+
+        gmv = batch_gmv(keep(batch), keep).select(key, F.col("gmv").cast(MONEY).alias("gmv"))
         if batch_id > 0:
             gmv = gmv.unionByName(read_current_parquet(spark, totals_after(batch_id - 1), RESULT))
         own = Publisher(totals_after(batch_id))
         # One row per group fits one sorted file, which is then published as it is.
         totals = gmv.groupBy(key).agg(F.sum("gmv").cast(MONEY).alias("gmv")).coalesce(1)
         own.write(totals.sortWithinPartitions(F.asc_nulls_last(key)), RESULT)
-        batch.unpersist()
+        while persisted:
+            persisted.pop().unpersist()
         published.write(read_current_parquet(spark, own.dest, RESULT), RESULT)
         # The next batch needs these totals, and this one if it has to run again those before.
         kept.append(own)
@@ -185,7 +196,7 @@ def run_totals(
 def live_monthly_gmv(t: Tables, lines: DataFrame, dest: str, checkpoint: str, lookups: Lookups | None = None) -> DataFrame:
     """Delivered GMV per purchase month over the streamed lines; returns the published result."""
 
-    def batch_gmv(batch: DataFrame) -> DataFrame:
+    def batch_gmv(batch: DataFrame, keep: Keep) -> DataFrame:
         return monthly_gmv_aggregate(batch, tables_for(batch, t, lookups or {}, ("order_headers",)))
 
     return _finish_and_read(run_totals(lines, "month", batch_gmv, dest, checkpoint), lines.sparkSession, dest)
@@ -194,7 +205,7 @@ def live_monthly_gmv(t: Tables, lines: DataFrame, dest: str, checkpoint: str, lo
 def live_category_gmv(t: Tables, lines: DataFrame, dest: str, checkpoint: str, lookups: Lookups | None = None) -> DataFrame:
     """Delivered GMV per category label over the streamed lines."""
 
-    def batch_gmv(batch: DataFrame) -> DataFrame:
+    def batch_gmv(batch: DataFrame, keep: Keep) -> DataFrame:
         return category_gmv_aggregate(batch, tables_for(batch, t, lookups or {}, ("order_headers", "products")))
 
     return _finish_and_read(run_totals(lines, "category", batch_gmv, dest, checkpoint), lines.sparkSession, dest)
@@ -203,10 +214,15 @@ def live_category_gmv(t: Tables, lines: DataFrame, dest: str, checkpoint: str, l
 def live_state_gmv(t: Tables, lines: DataFrame, dest: str, checkpoint: str, lookups: Lookups | None = None) -> DataFrame:
     """Delivered GMV per customer state over the streamed lines."""
 
-    def batch_gmv(batch: DataFrame) -> DataFrame:
-        return state_gmv_aggregate(batch, tables_for(batch, t, lookups or {}, ("order_headers", "customers")))
+    def batch_gmv(batch: DataFrame, keep: Keep) -> DataFrame:
+        def keep_orders(orders: DataFrame) -> DataFrame:
+            return keep(orders.select("order_id", "customer_id", "order_status"))
+
+        needed = tables_for(batch, t, lookups or {}, ("order_headers", "customers"), keep_orders)
+        return state_gmv_aggregate(batch, needed)
 
-    return _finish_and_read(run_totals(lines, "state", batch_gmv, dest, checkpoint), lines.sparkSession, dest)
+    sold = lines.select("order_id", "price")
+    return _finish_and_read(run_totals(sold, "state", batch_gmv, dest, checkpoint), lines.sparkSession, dest)
 
 
 def live_payment_mix(payments: DataFrame, dest: str, checkpoint: str) -> DataFrame:

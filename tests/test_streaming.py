@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from agora.model import SCHEMAS, Tables
 from agora.operators.shares import share_of_total
@@ -64,6 +65,33 @@ def test_live_totals_read_only_the_buckets_of_a_batch(spark, data_root, scratch)
         assert rows(got[name], 0) == rows(aggregate(t.items, t), 0)
 
 
+def test_totals_by_state_read_the_orders_of_a_batch_once(spark, data_root, scratch, monkeypatch):
+    t = small(data_root, spark)
+    lookups = live.stored_lookups(t, f"{scratch}/lookups", ("order_headers", "customers"))
+    matching, n_read = BucketedTable.matching, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def matching_counted(table, rows):
+        found = matching(table, rows)
+        return found.mapInArrow(counted, found.schema) if table.name == "order_headers" else found
+
+    monkeypatch.setattr(BucketedTable, "matching", matching_counted)
+    # Lines without an order, without an order's id and sent twice.
+    lines = t.items.limit(50).unionByName(t.items.limit(20))
+    for made_up in (F.lit("no such order"), F.lit(None)):
+        lines = lines.unionByName(t.items.limit(3).withColumn("order_id", made_up.cast("string")))
+    lines.coalesce(1).write.parquet(f"{scratch}/landing")
+    stream = live.read_stream(spark, "order_items", f"{scratch}/landing")
+    got = live.live_state_gmv(t, stream, f"{scratch}/result", f"{scratch}/checkpoint", lookups)
+    landed = spark.read.parquet(f"{scratch}/landing")
+    assert rows(got, 0) == rows(live.state_gmv_aggregate(landed, t), 0)
+    assert n_read.value == matching(lookups["order_headers"], landed).count() > 0
+
+
 def test_a_batch_that_runs_again_is_counted_once(spark, data_root, scratch):
     t = small(data_root, spark)
     checkpoint = f"{scratch}/checkpoint"
