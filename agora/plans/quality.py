@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.measures import MONEY, gross
@@ -144,42 +144,49 @@ def payment_reconciliation(t: Tables) -> DataFrame:
     return joined.where(F.abs(F.col("diff")) > F.lit(0.01).cast("decimal(3,2)")).orderBy("order_id")
 
 
+def _with_parents(rows: DataFrame, t: Tables, fk: ForeignKey) -> DataFrame:
+    """``rows`` with the number of parent rows for ``fk``, null where there is none.
+
+    Parents are counted the same way as for their own key check, so Spark reads and shuffles them once for both.
+    """
+    parents = t.table(fk.parent).groupBy(F.col(fk.parent_column).alias("__key")).agg(F.count(F.lit(1)).alias(f"__{fk.parent}"))
+    return rows.join(parents, F.col(fk.column) == F.col("__key"), "left").drop("__key")
+
+
+def _is_orphan(fk: ForeignKey) -> Column:
+    return F.col(fk.column).isNotNull() & F.col(f"__{fk.parent}").isNull()
+
+
 def bad_row_counts(t: Tables, name: str) -> DataFrame:
     """One row for table ``name``: its rows, and rows breaking a key rule.
 
     A row is bad when a primary-key part is null, its key is shared with
-    another row, or a non-null foreign key has no parent.  Rows are first
-    combined per distinct key tuple, so repeated keys are counted map-side
-    and each rule is checked once per tuple rather than once per row.
+    another row, or a non-null foreign key has no parent.  Rows with a null in
+    their key are counted where they are read.  The others are counted per key, together with
+    those that lack a parent; foreign keys that are part of the primary key are checked once per key after that.
     """
-    df = t.table(name)
+    rows = t.table(name)
     keys = PRIMARY_KEYS.get(name, ())
     fks = [fk for fk in FOREIGN_KEYS if fk.child == name]
-    cols = list(dict.fromkeys([*keys, *[fk.column for fk in fks]]))
-    if not cols:
-        return df.agg(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-            F.lit(0).cast("bigint").alias("n_bad_rows"),
-        )
-    g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    bad = F.lit(False)
     if keys:
-        per_key = g.groupBy(*keys).agg(F.sum("__n").alias("__key_rows"))
-        per_key = per_key.select(*[F.col(k).alias(f"__pk_{k}") for k in keys], "__key_rows")
-        g = g.join(per_key, [g[k].eqNullSafe(per_key[f"__pk_{k}"]) for k in keys], "left")
-        bad = bad | reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]) | (F.col("__key_rows") > 1)
-    for i, fk in enumerate(fks):
-        parent = (
-            t.table(fk.parent)
-            .select(F.col(fk.parent_column).alias(f"__parent_{i}"))
-            .distinct()
-            .withColumn(f"__found_{i}", F.lit(True))
-        )
-        g = g.join(parent, g[fk.column] == parent[f"__parent_{i}"], "left")
-        bad = bad | (F.col(fk.column).isNotNull() & F.col(f"__found_{i}").isNull())
-    return g.agg(
+        no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        keyed, orphan = rows.where(~no_key), F.lit(False)
+        for fk in fks:
+            if fk.column not in keys:
+                keyed = _with_parents(keyed, t, fk)
+                orphan = orphan | _is_orphan(fk)
+        per_key = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.count_if(orphan).alias("__orphans"))
+        broken = F.col("__n") > 1
+        for fk in fks:
+            if fk.column in keys:
+                per_key = _with_parents(per_key, t, fk)
+                broken = broken | _is_orphan(fk)
+        per_key = per_key.select("__n", F.when(broken, F.col("__n")).otherwise(F.col("__orphans")).alias("__bad"))
+        counts = per_key.union(rows.where(no_key).agg(F.count(F.lit(1)), F.count(F.lit(1))))
+    else:  # then there are no foreign keys either
+        counts = rows.agg(F.count(F.lit(1)).alias("__n"), F.lit(0).alias("__bad"))
+    return counts.agg(
         F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.when(bad, F.col("__n"))), F.lit(0)).cast("bigint").alias("n_bad_rows"),
+        F.sum("__n").cast("bigint").alias("n_rows"),
+        F.sum("__bad").cast("bigint").alias("n_bad_rows"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pytest
@@ -15,11 +16,12 @@ from agora.jobs.export import export_csv, export_order_lines_by_month
 from agora.jobs.load import ingest_table_csv, load_dataset
 from agora.jobs.merge import merge_orders, publish_orders
 from agora.jobs.seed import seed_orders
-from agora.model import LOAD_ORDER, SCHEMAS, TABLE_NAMES, Tables
+from agora.model import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES, Tables
 from agora.plans.charts import line_monthly_gmv
+from agora.plans.quality import bad_row_counts
 from agora.sources.csv import read_csv, write_csv
 from agora.sources.storage import current_version
-from tests.edge_tables import edge_tables
+from tests.edge_tables import edge_tables, empty_tables
 
 
 def write_text(path: str, text: str) -> str:
@@ -89,6 +91,48 @@ def test_load_publishes_all_or_nothing(spark, scratch):
     assert current_version(spark, dest) == good_version
 
 
+def _random_keys(spark) -> Tables:
+    """Made-up tables with keys that are null, shared or without a parent; all other columns are null."""
+    rng, frames = random.Random(4), {}
+    for name in LOAD_ORDER:
+        columns = [*dict.fromkeys([*PRIMARY_KEYS.get(name, ()), *(fk.column for fk in FOREIGN_KEYS if fk.child == name)])]
+        made = []
+        for _ in range(60):
+            ids = {c: rng.randint(1, 3) if c in ("order_item_id", "payment_sequential") else f"id{rng.randint(1, 60)}" for c in columns}
+            made.append(tuple(None if rng.random() < 0.1 else ids.get(f.name) for f in SCHEMAS[name].fields))
+        frames[name] = spark.createDataFrame(made, SCHEMAS[name])
+    return Tables.of(spark, **frames)
+
+
+def test_each_row_that_breaks_key_rules_counts_once(spark):
+    t = _random_keys(spark)
+    stored = {name: [r.asDict() for r in t.table(name).collect()] for name in LOAD_ORDER}
+    for name, rows in stored.items():
+        keys = [tuple(r[k] for k in PRIMARY_KEYS.get(name, ())) for r in rows]
+        bad = [bool(key) and (None in key or keys.count(key) > 1) for key in keys]
+        for fk in (fk for fk in FOREIGN_KEYS if fk.child == name):
+            known = {None, *(r[fk.parent_column] for r in stored[fk.parent])}
+            bad = [b or r[fk.column] not in known for b, r in zip(bad, rows, strict=True)]
+        assert tuple(bad_row_counts(t, name).first()) == (name, 60, sum(bad))
+        assert tuple(bad_row_counts(empty_tables(spark), name).first()) == (name, 0, 0)
+
+
+def test_keys_of_parents_are_shuffled_once_for_all_checks(spark, scratch, capsys):
+    stored = Tables.folder(spark, _store(spark, edge_tables(spark), scratch))
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        bad_row_counts(stored, "customers").union(bad_row_counts(stored, "order_headers")).explain()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    plan = capsys.readouterr().out
+    # Customers by id, orders by customer and orders by id.
+    assert plan.count("- Exchange hashpartitioning") == 3
+
+
 def _store(spark, t: Tables, root: str) -> str:
     for name in TABLE_NAMES:
         t.table(name).write.parquet(f"{root}/{name}")
