@@ -3,6 +3,7 @@
 A line break ends a record only if an even number of quotes stands before it in
 the file.  So the quotes of every split of a file are counted first, and each split then knows from
 the sum of those before it whether it begins inside a quoted field.  Records that reach over a split's end are put together afterwards.
+Where the count finds that every line is a record, Spark's own reader takes the lines.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ WHOLE, REST, BEGIN = 0, 1, 2
 # A record in which every quote opens, closes or is doubled within a quoted field.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\n]*+)'
 WELL_QUOTED = rf"^{FIELD}(?:,{FIELD})*+\r?$"
+# Spark's reader of single lines passes over blank ones, also before the header, and ends a line at a carriage return too.
+BLANK = r"^[\x00-\x20]*$"
 
 
 class _Split:
@@ -88,10 +91,14 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType, option
     Lines end with LF or CR LF; empty lines are passed over.
     """
     lines = spark.read.text(path, lineSep="\n").select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
-    quotes = F.sum(F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit(""))))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    is_record = (quotes % 2 == 0) & ~F.contains("value", F.lit("\r")) & ~F.col("value").rlike(BLANK)
     before = F.coalesce(F.sum("n").over(Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    counted = lines.groupBy("file", "split").agg(quotes.alias("n")).select("file", "split", (before % 2 == 1).alias("inside"))
-    inside = {(r["file"], r["split"]): r["inside"] for r in counted.collect()}  # one row per split
+    counted = lines.groupBy("file", "split").agg(F.sum(quotes).alias("n"), F.bool_and(is_record).alias("by_line"))
+    splits = counted.select("file", "split", "by_line", (before % 2 == 1).alias("inside")).collect()  # one row per split
+    if all(r["by_line"] for r in splits):
+        return spark.read.schema(schema).options(**{**options, "mode": "FAILFAST", "multiLine": "false"}).csv(path)
+    inside = {(r["file"], r["split"]): r["inside"] for r in splits}
 
     pieces = lines.mapInArrow(lambda batches: _pieces(batches, inside), PIECE)
     begun = F.sum((F.col("place") == BEGIN).cast("int")).over(Window.partitionBy("file").orderBy("split", "place"))

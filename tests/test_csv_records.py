@@ -50,6 +50,18 @@ def test_one_file_is_read_by_many_tasks(spark, scratch, small_splits):
     assert rows(read_table_csv(spark, "order_reviews", f"{scratch}/csv", multiline=True)) == rows(given)
 
 
+def test_lines_that_are_records_are_parsed_where_they_are_read(spark, scratch, small_splits, capsys):
+    texts = [None, "", " ", 'a "b", c', "\t", "não", '"', "\u2028", "x" * 40]
+    given = spark.createDataFrame([(f"s{i}", i, texts[i % 9], "SP") for i in range(400)], SCHEMAS["sellers"]).repartition(2)
+    write_csv(given, f"{scratch}/csv")
+    read = read_table_csv(spark, "sellers", f"{scratch}/csv", multiline=True)
+    read.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan csv" in plan and "Exchange" not in plan and "MapInArrow" not in plan
+    assert read.rdd.getNumPartitions() > 5
+    assert rows(read) == rows(read_csv(spark, f"{scratch}/csv", "sellers", multiline=True)) == rows(given)
+
+
 def test_several_files_and_line_ends(spark, scratch, small_splits):
     folder = f"{scratch}/csv"
     write_csv(reviews(spark, 90).repartition(3), folder)
@@ -62,7 +74,7 @@ def test_several_files_and_line_ends(spark, scratch, small_splits):
     assert sellers == [("s1", 1, "São\r\nPaulo", "SP"), ("s2", 2, "", None), ("s3", 3, 'a "b" c', "RJ")]
 
 
-@pytest.mark.parametrize("record", ["s9,1,x", "s9,1,x,SP,more", "s9,one,x,SP", 's9,1,5" x,SP\ns8,1,6" y,SP', 's9,1,"x,SP'])
+@pytest.mark.parametrize("record", ["s9,1,x", "s9,1,x,SP,more", "s9,one,x,SP", " \t", 's9,1,5" x,SP\ns8,1,6" y,SP', 's9,1,"x,SP'])
 def test_malformed_records_fail(spark, scratch, record):
     with open(f"{scratch}/sellers.csv", "w", encoding="utf-8") as f:
         f.write(f"a,b,c,d\ns1,1,x,SP\n{record}\ns2,2,y,SP\n")
