@@ -175,6 +175,9 @@ def bad_row_counts(t: Tables, name: str) -> DataFrame:
             if fk.column not in keys:
                 keyed = _with_parents(keyed, t, fk)
                 orphan = orphan | _is_orphan(fk)
+        if any(fk.column not in keys for fk in fks):
+            # Most keys are unique: counting them before they are shuffled would only take memory beside the joins.
+            keyed, orphan = keyed.select(*keys, orphan.alias("__orphan")).repartition(*keys), F.col("__orphan")
         per_key = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.count_if(orphan).alias("__orphans"))
         broken = F.col("__n") > 1
         for fk in fks:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -131,6 +132,8 @@ def test_keys_of_parents_are_shuffled_once_for_all_checks(spark, scratch, capsys
     plan = capsys.readouterr().out
     # Customers by id, orders by customer and orders by id.
     assert plan.count("- Exchange hashpartitioning") == 3
+    # Orders are counted per id after they have left the task that joins them.
+    assert re.search(r"functions=\[partial_count\(1\), .*\n.*Exchange hashpartitioning\(order_id", plan)
 
 
 def _store(spark, t: Tables, root: str) -> str:
